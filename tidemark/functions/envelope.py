@@ -8,7 +8,7 @@ parse stays inside Spark's JSON reader (no Python per row).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,33 +73,43 @@ def choose_envelope(parsed: Column) -> Column:
     return F.coalesce(parsed["payload"], bare)
 
 
-def envelope_shape(value: Column) -> Column:
-    """Classifies a message value as wrapped, bare, tombstone or malformed.
+def parse_variant(value: Column) -> Column:
+    """Message bytes as a variant; NULL for NULL, invalid UTF-8 or invalid JSON."""
+    return F.try_parse_json(decode_utf8(value))
 
-    Uses Spark's variant parser so that member presence and JSON types can
-    be told apart (a ``payload`` that is JSON null is present but not an
-    object).  Invalid JSON, including binary junk, parses to NULL.
+
+def is_object(v: Column) -> Column:
+    """True when a variant holds a JSON object, never NULL.
+
+    Casting to a map is cheap and fails (to NULL) for anything but an
+    object, unlike deriving the value's full schema.
+    """
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+
+
+def envelope_shape(value: Column, parsed: Column) -> Column:
+    """Classifies a message as wrapped, bare, tombstone or malformed.
+
+    ``parsed`` is :func:`parse_variant` of ``value``.  The variant tells
+    member presence and JSON types apart (a ``payload`` that is JSON null is
+    present but not an object).
     """
-    v = F.try_parse_json(decode_utf8(value))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    payload = F.try_variant_get(v, "$.payload", "variant")
-    payload_is_object = F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
-    has_payload = payload.isNotNull()
-    has_op = F.try_variant_get(v, "$.op", "variant").isNotNull()
+    payload = F.try_variant_get(parsed, "$.payload", "variant")
+    payload_is_object = F.try_variant_get(parsed, "$.payload", "map<string,variant>").isNotNull()
+    has_op = F.try_variant_get(parsed, "$.op", "variant").isNotNull()
+    top = is_object(parsed)
     return (
         F.when(value.isNull(), F.lit(SHAPE_TOMBSTONE))
-        .when(is_object & payload_is_object, F.lit(SHAPE_WRAPPED))
-        .when(is_object & ~has_payload & has_op, F.lit(SHAPE_BARE))
+        .when(top & payload_is_object, F.lit(SHAPE_WRAPPED))
+        .when(top & payload.isNull() & has_op, F.lit(SHAPE_BARE))
         .otherwise(F.lit(SHAPE_MALFORMED))
     )
 
 
-def variant_envelope(value: Column) -> Column:
-    """The envelope of a wrapped or bare message as a variant (else NULL)."""
-    v = F.try_parse_json(decode_utf8(value))
-    payload = F.try_variant_get(v, "$.payload", "variant")
-    payload_is_object = F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
-    return F.when(payload_is_object, payload).otherwise(v)
+def variant_envelope(parsed: Column) -> Column:
+    """The envelope of a parsed message: its object ``payload``, else itself."""
+    payload = F.try_variant_get(parsed, "$.payload", "variant")
+    return F.when(is_object(payload), payload).otherwise(parsed)
 
 
 def variant_typed_member(env: Column, member: str, json_type: str, to: str) -> Column:
@@ -112,3 +122,16 @@ def variant_typed_member(env: Column, member: str, json_type: str, to: str) -> C
     return F.when(
         F.schema_of_variant(m).startswith(json_type), F.try_variant_get(env, f"$.{member}", to)
     )
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds columns that are computed exactly once per row.
+
+    Catalyst pushes a filter through a projection by inlining the projected
+    expressions, so a predicate on three parsed fields would run the JSON
+    parser three more times inside the scan's filter.  Producing the columns
+    from a one-row generator (``inline`` of a one-element array) keeps them
+    above that point: predicates on them cannot move below the generator.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

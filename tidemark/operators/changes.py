@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.conversions import parse_instant, to_money, utc_date
-from tidemark.functions.envelope import choose_envelope, decode_utf8, parse_message
+from tidemark.functions.envelope import choose_envelope, decode_utf8, evaluate_once, parse_message
 from tidemark.spec import ChangeTableSpec
 
 RAW_LOG_COLUMNS = (
@@ -55,18 +55,17 @@ def raw_log(records: DataFrame, spec: ChangeTableSpec, clock: Column | None = No
     """Decodes and parses broker records into raw-log rows.
 
     ``clock`` is the processing time (``current_timestamp()`` by default);
-    tests pass a literal.  The JSON is parsed once in its own projection so
-    the optimizer does not evaluate the parser per output field.
+    tests pass a literal.  The JSON is parsed once per record, however many
+    parsed fields later filters refer to.
     """
     now = clock if clock is not None else F.current_timestamp()
-    text = decode_utf8(F.col("value"))
-    parsed = records.select(
+    decoded = records.select(
         decode_utf8(F.col("key")).alias("kafka_key"),
-        text.alias("raw_json"),
+        decode_utf8(F.col("value")).alias("raw_json"),
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
-        choose_envelope(parse_message(text, spec.image)).alias("_env"),
     )
+    parsed = evaluate_once(decoded, _env=choose_envelope(parse_message(F.col("raw_json"), spec.image)))
     return parsed.select(
         "kafka_key",
         F.col("_env.op").alias("cdc_operation"),

@@ -18,6 +18,8 @@ from tidemark.functions.envelope import (
     SHAPE_WRAPPED,
     decode_utf8,
     envelope_shape,
+    evaluate_once,
+    parse_variant,
     variant_envelope,
     variant_typed_member,
 )
@@ -26,9 +28,15 @@ from tidemark.operators.quality import REASON
 NUMERIC_JSON = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
+def _shaped(records: DataFrame) -> DataFrame:
+    """Records with their message parsed once (``_v``) and its ``shape``."""
+    parsed = evaluate_once(records, _v=parse_variant(F.col("value")))
+    return parsed.withColumn("shape", envelope_shape(F.col("value"), F.col("_v")))
+
+
 def shape_census(records: DataFrame) -> DataFrame:
     """Records per topic and envelope shape (wrapped, bare, tombstone, malformed)."""
-    shaped = records.select("topic", "partition", "offset", envelope_shape(F.col("value")).alias("shape"))
+    shaped = _shaped(records).select("topic", "partition", "offset", "shape")
     return (
         shaped.distinct()
         .groupBy("topic", "shape")
@@ -42,12 +50,13 @@ def operation_counts(records: DataFrame) -> DataFrame:
     ``operation`` is the envelope's ``op`` when it is a JSON string;
     ``capture_date`` comes from ``ts_ms`` when it is a JSON number.
     """
-    env = variant_envelope(F.col("value"))
+    shaped = _shaped(records).filter(F.col("shape").isin(SHAPE_WRAPPED, SHAPE_BARE))
+    env = variant_envelope(F.col("_v"))
     ts_type = F.schema_of_variant(F.try_variant_get(env, "$.ts_ms", "variant"))
     is_number = F.lit(False)
     for t in NUMERIC_JSON:
         is_number = is_number | F.coalesce(ts_type.startswith(t), F.lit(False))
-    profiled = records.filter(envelope_shape(F.col("value")).isin(SHAPE_WRAPPED, SHAPE_BARE)).select(
+    profiled = shaped.select(
         "topic",
         "partition",
         "offset",

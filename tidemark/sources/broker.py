@@ -31,12 +31,23 @@ RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 def read_records(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
     """Batch read of landed broker records, optionally for some topics only.
 
-    The topic filter is pushed to the Parquet scan.
+    The topic filter is pushed to the Parquet scan.  Parsing a record costs
+    far more than reading it, so a scan with fewer splits than the cluster
+    has cores (a few large row groups) is spread round-robin first; a large
+    landing already has more splits than cores and is left as it is.
     """
     df = spark.read.schema(RECORD_SCHEMA).parquet(path)
     if topics:
         df = df.filter(F.col("topic").isin(*topics))
-    return df
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism if the input has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_topic_batch(
