@@ -17,7 +17,7 @@ def _norm(v):
     if isinstance(v, Row):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
@@ -48,9 +48,9 @@ def duckdb_rows(sql: str, tables: str, names: tuple[str, ...] = ("change_message
     return [cols[i] for i in keep], Counter(tuple(_norm(r[i]) for i in keep) for r in cur.fetchall())
 
 
-def assert_same_rows(df: DataFrame, sql: str, tables: str) -> None:
-    s_cols, s = spark_rows(df)
-    d_cols, d = duckdb_rows(sql, tables)
+def assert_same_rows(df: DataFrame, sql: str, tables: str, drop: tuple[str, ...] = ()) -> None:
+    s_cols, s = spark_rows(df, OPEN_COLUMNS + drop)
+    d_cols, d = duckdb_rows(sql, tables, drop=OPEN_COLUMNS + drop)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     only_s, only_d = s - d, d - s
     assert not only_s and not only_d, (

@@ -58,3 +58,14 @@ def test_query_matches_reference_sql(spark, name, scale):
 def test_late_change_replay_matches_ledger(spark):
     d = tables_dir("sf0.001")
     assert_same_rows(runs.late_change_replay(spark, d), R.LEDGER_SQL, d)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_raw_log_matches_reference_sql(spark, scale):
+    """raw_json is compared only where the bytes are valid UTF-8 (SQL cannot decode the rest)."""
+    d = tables_dir(scale)
+    raw = runs.bronze_ingest(spark, d)
+    assert_same_rows(raw, R.RAW_LOG_SQL, d, drop=("raw_json",))
+    valid = raw.filter("NOT contains(raw_json, '\ufffd')").select("source_partition", "source_offset", "raw_json")
+    sql = f"SELECT source_partition, source_offset, raw_json FROM ({R.RAW_LOG_SQL}) WHERE raw_json IS NOT NULL"
+    assert_same_rows(valid, sql, d)

@@ -199,6 +199,20 @@ SELECT op AS cdc_operation, a_transaction_id AS transaction_id, a_amount AS amou
   CAST(NULL AS DATE) AS ingest_date
 FROM fields"""
 
+def _image_struct(spec: ChangeTableSpec, side: str, prefix: str) -> str:
+    fields = ", ".join(f"{f} := {prefix}_{f}" for f in spec.fields)
+    return f"CASE WHEN json_type(e, '$.{side}') = 'OBJECT' THEN struct_pack({fields}) END"
+
+
+RAW_LOG_SQL = f"""WITH {changes_ctes(TRANSACTIONS)}
+SELECT try(decode(r.key)) AS kafka_key, op AS cdc_operation, ts_ms AS source_ts_ms,
+  {_image_struct(TRANSACTIONS, 'before', 'b')} AS before_image,
+  {_image_struct(TRANSACTIONS, 'after', 'a')} AS after_image,
+  try(decode(r.value)) AS raw_json,
+  CAST(NULL AS TIMESTAMPTZ) AS ingested_at, CAST(NULL AS DATE) AS ingest_date,
+  f."partition" AS source_partition, f."offset" AS source_offset
+FROM fields f JOIN envelopes r USING ("partition", "offset")"""
+
 _RECORD_SHAPES = """all_records AS (
   SELECT *, try(decode(value)) AS v
   FROM (SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM change_messages)
