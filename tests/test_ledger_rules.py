@@ -124,8 +124,8 @@ def test_copies_do_not_change_the_ledger(spark, edge):
     assert conformed_changes(copies).count() == 25
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_any_batching_order_and_replay_converges(spark, edge, seed):
+@pytest.mark.parametrize("seed,broadcast_source", [(1, False), (2, True), (3, False), (4, True)])
+def test_any_batching_order_and_replay_converges(spark, edge, seed, broadcast_source):
     """Merging random batches in random order, with replays, equals the one-shot fold."""
     rows = edge_case_records()
     rng = random.Random(seed)
@@ -137,18 +137,21 @@ def test_any_batching_order_and_replay_converges(spark, edge, seed):
     ledger = None
     for b in batches:
         latest = ledger_of(records_df(spark, b), clock)
-        ledger = latest if ledger is None else merge_upsert(ledger, latest, TRANSACTIONS.key, LEDGER_COLUMNS)
+        ledger = latest if ledger is None else merge_upsert(
+            ledger, latest, TRANSACTIONS.key, LEDGER_COLUMNS, broadcast_source=broadcast_source
+        )
         ledger = spark.createDataFrame(ledger.collect(), ledger.schema)
     expected = ledger_of(edge, clock)
     assert sorted(ledger.collect()) == sorted(expected.collect())
 
 
-def test_merge_takes_whole_rows_and_keeps_target_only_keys(spark):
+@pytest.mark.parametrize("broadcast_source", [False, True])
+def test_merge_takes_whole_rows_and_keeps_target_only_keys(spark, broadcast_source):
     schema = "transaction_id string, source_ts_ms bigint, source_offset bigint, status string, amount int"
     target = spark.createDataFrame([("a", 10, 1, "SETTLED", 5), ("b", 10, 1, "PENDING", 7), ("c", None, 4, "X", 1)], schema)
     source = spark.createDataFrame([("a", 9, 9, None, 6), ("b", 10, 2, None, 8), ("c", 1, 1, "Y", 2), ("d", 1, 1, "Z", 3)],
                                    schema)
-    got = by_key(merge_upsert(target, source, "transaction_id"))
+    got = by_key(merge_upsert(target, source, "transaction_id", broadcast_source=broadcast_source))
     assert got["a"]["status"] == "SETTLED" and got["a"]["amount"] == 5
     assert got["b"]["status"] is None and got["b"]["amount"] == 8
     assert got["c"]["status"] == "Y"

@@ -65,7 +65,8 @@ def raw_log(records: DataFrame, spec: ChangeTableSpec, clock: Column | None = No
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
-    parsed = evaluate_once(decoded, _env=choose_envelope(parse_message(F.col("raw_json"), spec.image)))
+    parsed = evaluate_once(decoded, _msg=parse_message(F.col("raw_json"), spec.image))
+    parsed = parsed.withColumn("_env", choose_envelope(F.col("_msg")))
     return parsed.select(
         "kafka_key",
         F.col("_env.op").alias("cdc_operation"),

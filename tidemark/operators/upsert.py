@@ -43,6 +43,7 @@ def merge_upsert(
     key: str,
     columns: Sequence[str] | None = None,
     with_flags: bool = False,
+    broadcast_source: bool = False,
 ) -> DataFrame:
     """Applies one-row-per-key ``source`` to ``target``.
 
@@ -54,20 +55,33 @@ def merge_upsert(
 
     Rows are chosen whole as structs, never mixed column by column.  With
     ``with_flags`` the result carries ``_inserted`` and ``_updated`` for
-    write metrics.  Both sides are unique on ``key``, so the full outer
-    join has no hot keys.
+    write metrics.  Both sides are unique on ``key``, so no join has hot keys.
+
+    By default this is one full outer join, which shuffles both sides.  With
+    ``broadcast_source`` (for a source whose size the caller has checked) the
+    target is never shuffled: it streams through a broadcast hash join with
+    the source, and the keys to insert are the source keys a broadcast
+    semi-join does not find among the target's keys.
     """
     cols = list(columns or target.columns)
     t = target.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("_t"))
     s = source.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("_s"))
-    j = t.join(s, "_k", "full_outer")
+    if broadcast_source:
+        kept = t.join(F.broadcast(s), "_k", "left_outer")
+        matched = t.select("_k").join(F.broadcast(s.select("_k")), "_k", "left_semi")
+        inserts = s.join(F.broadcast(matched), "_k", "left_anti").select(
+            "_k", F.lit(None).cast(t.schema["_t"].dataType).alias("_t"), "_s"
+        )
+        j = kept.unionByName(inserts)
+    else:
+        j = t.join(s, "_k", "full_outer")
     t_present = F.col("_t").isNotNull()
     s_present = F.col("_s").isNotNull()
     s_order = order_key(F.col(f"_s.{TS}"), F.col(f"_s.{OFFSET}"))
     t_order = order_key(F.col(f"_t.{TS}"), F.col(f"_t.{OFFSET}"))
     take_source = s_present & (~t_present | (s_order >= t_order))
     out = j.select(
-        F.when(take_source, F.col("_s")).otherwise(F.col("_t")).alias("_row"),
+        F.coalesce(F.when(take_source, F.col("_s")), F.col("_t")).alias("_row"),
         (s_present & ~t_present).alias(INSERTED),
         (t_present & take_source).alias(UPDATED),
     )

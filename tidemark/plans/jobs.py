@@ -102,6 +102,10 @@ class LedgerWrite:
     metrics: dict[str, str]
 
 
+# Largest batch (rows, one per key) merged without shuffling the ledger.
+MERGE_BROADCAST_MAX_ROWS = 500_000
+
+
 def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame, force: bool = False) -> LedgerWrite | None:
     """Merges the batch's latest valid change per key into a new ledger version.
 
@@ -109,15 +113,22 @@ def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame, force:
     readers always find one.  A batch without valid changes leaves an
     existing ledger as it is (unless ``force``).
     """
-    latest = latest_per_key(valid_changes(tagged), TRANSACTIONS.key)
-    if not force and lake.ledger.current_version(spark) is not None and latest.isEmpty():
-        return None
-    return merge_batch(spark, lake, latest)
+    latest = latest_per_key(valid_changes(tagged), TRANSACTIONS.key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = latest.count()
+        if n == 0 and not force and lake.ledger.current_version(spark) is not None:
+            return None
+        return merge_batch(spark, lake, latest, source_rows=n)
+    finally:
+        latest.unpersist()
 
 
-def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame) -> LedgerWrite:
+def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_rows: int | None = None,
+                broadcast_max_rows: int = MERGE_BROADCAST_MAX_ROWS) -> LedgerWrite:
     """Writes ``current ledger ⊕ latest`` (one row per key) as a new version.
 
+    When ``source_rows`` (the counted size of ``latest``) is within
+    ``broadcast_max_rows`` the ledger is merged without being shuffled.
     Every write checks the ledger's constraints inside the write plan: a
     violating row fails the job and the previous version stays current.
     One history row is appended per write, with counts observed during the
@@ -130,8 +141,9 @@ def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame) -> Ledg
         merged = latest.select(*LEDGER_COLUMNS, F.lit(True).alias(INSERTED), F.lit(False).alias(UPDATED))
     else:
         operation = "MERGE"
-        merged = merge_upsert(current.select(*LEDGER_COLUMNS), latest, TRANSACTIONS.key, LEDGER_COLUMNS,
-                              with_flags=True)
+        small = source_rows is not None and source_rows <= broadcast_max_rows
+        merged = merge_upsert(current.select(*LEDGER_COLUMNS), latest.select(*LEDGER_COLUMNS), TRANSACTIONS.key,
+                              LEDGER_COLUMNS, with_flags=True, broadcast_source=small)
     obs = Observation(f"ledger_write_{version}")
     observed = merged.observe(
         obs,

@@ -172,9 +172,11 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = valid_changes(tag_rejections(conform(raw, TRANSACTIONS, meta=(*META_COLUMNS, "batch_day")), TRANSACTIONS))
     per_day = latest_per_key(valid, TRANSACTIONS.key, within=("batch_day",)).persist()
     try:
-        days = [r[0] for r in per_day.select("batch_day").distinct().orderBy(F.col("batch_day").desc()).collect()]
+        sizes = {r["batch_day"]: r["n"] for r in per_day.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
+        days = sorted(sizes, reverse=True)
         for d in days + days:
-            merge_batch(spark, lake, per_day.filter(F.col("batch_day") == F.lit(d)).select(*LEDGER_COLUMNS))
+            batch = per_day.filter(F.col("batch_day") == F.lit(d)).select(*LEDGER_COLUMNS)
+            merge_batch(spark, lake, batch, source_rows=sizes[d])
     finally:
         per_day.unpersist()
     return _ledger(spark, lake)
