@@ -11,15 +11,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def tables_dir(scale: str) -> str:
-    """Folder of landed tables at a scale (``sf0.001``, ``sf0.01``, ``odd``...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

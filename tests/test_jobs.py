@@ -172,3 +172,18 @@ def test_gold_publish_replaces_emptied_groups(spark, lake):
     run_ledger(spark, lake, read_raw_log(spark, lake))
     publish_gold(spark, lake)
     assert [r["merchant_id"] for r in read_gold(spark, lake).collect()] == ["m1"]
+
+
+def test_small_batch_merge_without_ledger_shuffle_gives_the_same_ledger(spark, lake, monkeypatch):
+    import tidemark.plans.jobs as jobs
+
+    monkeypatch.setattr(jobs, "MERGE_BROADCAST_MIN_RATIO", 0)
+    monkeypatch.setattr(jobs, "MERGE_BROADCAST_MIN_LEDGER_BYTES", 0)
+    recs = edge_case_records()
+    ingest_raw_log(spark, lake, records_df(spark, recs[:12]))
+    run_ledger(spark, lake, read_raw_log(spark, lake))
+    ingest_raw_log(spark, lake, records_df(spark, recs))
+    run_ledger(spark, lake, read_raw_log(spark, lake))
+    assert rows(read_ledger(spark, lake)) == rows(ledger_of(records_df(spark, recs)))
+    hist = read_history(spark, lake).collect()
+    assert hist[0]["operationMetrics"]["numOutputRows"] == "12"

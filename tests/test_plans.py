@@ -7,7 +7,7 @@ import io
 import os
 import re
 
-from conftest import tables_dir
+from data_dirs import tables_dir
 from tidemark.operators.summary import daily_summary
 from tidemark.plans import reports, runs
 from tidemark.plans.changefeed import ledger_of, topic_records

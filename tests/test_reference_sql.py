@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables_dir
+from data_dirs import tables_dir
 from rows import assert_same_rows
 from tidemark.plans import reference_sql as R
 from tidemark.plans import reports, runs

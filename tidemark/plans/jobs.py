@@ -14,7 +14,6 @@ at any point and converges to the same tables:
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -102,8 +101,14 @@ class LedgerWrite:
     metrics: dict[str, str]
 
 
-# Largest batch (rows, one per key) merged without shuffling the ledger.
+# Largest batch (rows, one per key) merged without shuffling the ledger, and
+# how much larger the ledger must be for that to pay off.
 MERGE_BROADCAST_MAX_ROWS = 500_000
+MERGE_BROADCAST_MIN_RATIO = 8
+MERGE_BROADCAST_MIN_LEDGER_BYTES = 256 * 1024 * 1024
+# Rough bytes of one ledger row in Parquet, to compare a counted batch with
+# the ledger's size on disk.
+LEDGER_ROW_BYTES = 120
 
 
 def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame, force: bool = False) -> LedgerWrite | None:
@@ -124,17 +129,20 @@ def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame, force:
 
 
 def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_rows: int | None = None,
-                broadcast_max_rows: int = MERGE_BROADCAST_MAX_ROWS) -> LedgerWrite:
+                broadcast_max_rows: int = MERGE_BROADCAST_MAX_ROWS, record_history: bool = True) -> LedgerWrite:
     """Writes ``current ledger ⊕ latest`` (one row per key) as a new version.
 
     When ``source_rows`` (the counted size of ``latest``) is within
-    ``broadcast_max_rows`` the ledger is merged without being shuffled.
+    ``broadcast_max_rows`` and the ledger is many times larger, the ledger is
+    merged without being shuffled; otherwise both sides shuffle on the key
+    (for a small ledger that shuffle is cheaper than the broadcasts).
     Every write checks the ledger's constraints inside the write plan: a
     violating row fails the job and the previous version stays current.
     One history row is appended per write, with counts observed during the
     write itself rather than by a second pass.
     """
-    current = lake.ledger.read(spark)
+    current_version = lake.ledger.current_version(spark)
+    current = lake.ledger.read(spark, current_version) if current_version is not None else None
     version = lake.ledger.next_version(spark)
     if current is None:
         operation = "CREATE"
@@ -142,6 +150,10 @@ def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_
     else:
         operation = "MERGE"
         small = source_rows is not None and source_rows <= broadcast_max_rows
+        if small:
+            ledger_bytes = lake.ledger.size_bytes(spark, current_version)
+            small = ledger_bytes >= max(MERGE_BROADCAST_MIN_LEDGER_BYTES,
+                                        source_rows * LEDGER_ROW_BYTES * MERGE_BROADCAST_MIN_RATIO)
         merged = merge_upsert(current.select(*LEDGER_COLUMNS), latest.select(*LEDGER_COLUMNS), TRANSACTIONS.key,
                               LEDGER_COLUMNS, with_flags=True, broadcast_source=small)
     obs = Observation(f"ledger_write_{version}")
@@ -153,14 +165,21 @@ def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_
     ).select(*LEDGER_COLUMNS)
     lake.ledger.write(enforce_constraints(observed, TRANSACTIONS.constraints), version)
     metrics = {k: str(v) for k, v in obs.get.items()}
-    append_history(spark, lake, version, operation, metrics)
+    if record_history:
+        append_history(spark, lake, version, operation, metrics)
     return LedgerWrite(version, operation, metrics)
 
 
 def append_history(spark: SparkSession, lake: Lakehouse, version: int, operation: str, metrics: dict[str, str]) -> None:
-    """Appends one audit row for a ledger write."""
-    row = (version, dt.datetime.now(dt.timezone.utc), operation, metrics)
-    spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(lake.history)
+    """Appends one audit row for a ledger write (commit time from the session clock)."""
+    pairs = [F.lit(x) for kv in sorted(metrics.items()) for x in kv]
+    row = spark.range(1).select(
+        F.lit(version).cast("bigint").alias("version"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(operation).alias("operation"),
+        (F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")).alias("operationMetrics"),
+    )
+    row.write.mode("append").parquet(lake.history)
 
 
 def run_ledger(spark: SparkSession, lake: Lakehouse, raw: DataFrame, clock: Column | None = None) -> LedgerWrite | None:

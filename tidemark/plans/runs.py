@@ -159,7 +159,7 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     change per (day, key) is computed in one windowed pass and persisted;
     each step then merges one day into a new ledger version, so every step
     starts from a written table and the plan never grows with the number of
-    batches.
+    batches.  These convergence steps are not audited in the write history.
     """
     lake, (records,) = _landed(spark, tables_dir, "late_change_replay")
     ingest_raw_log(spark, lake, records)
@@ -176,7 +176,7 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         days = sorted(sizes, reverse=True)
         for d in days + days:
             batch = per_day.filter(F.col("batch_day") == F.lit(d)).select(*LEDGER_COLUMNS)
-            merge_batch(spark, lake, batch, source_rows=sizes[d])
+            merge_batch(spark, lake, batch, source_rows=sizes[d], record_history=False)
     finally:
         per_day.unpersist()
     return _ledger(spark, lake)

@@ -103,6 +103,11 @@ class VersionedTable:
         v = self.current_version(spark)
         return None if v is None else self.version_path(v)
 
+    def size_bytes(self, spark: SparkSession, version: int) -> int:
+        """Bytes on disk of one version (a single metadata call)."""
+        fs, p = _fs(spark, self.version_path(version))
+        return int(fs.getContentSummary(p).getLength())
+
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
         """The current (or a given) version, or None if there is none."""
         v = self.current_version(spark) if version is None else version
