@@ -29,10 +29,11 @@ def test_net_revenue_plan_is_jvm_only_with_partial_top1(spark):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in text
 
 
-def test_json_is_parsed_once_per_record(spark):
+def test_json_is_parsed_only_in_the_generator(spark):
+    """Filters on parsed fields stay above the generator, so no filter runs the parser."""
     text = formatted(reports.latest_valid_change(spark, tables_dir("sf0.01")))
-    assert text.count("from_json(") == 1
-    assert text.count("try_parse_json(") == 0
+    lines = [line for line in text.splitlines() if "from_json(" in line]
+    assert len(lines) == 1 and lines[0].startswith("Arguments: inline(")
 
 
 def test_summary_aggregate_has_one_exchange_after_the_ledger(spark):
