@@ -42,6 +42,8 @@ CASES = {
     "streaming_ledger_upsert": (runs.streaming_ledger_upsert, R.LEDGER_SQL),
     "scheduled_refresh": (runs.scheduled_refresh, R.DAILY_SUMMARY_SQL),
     "stale_file_cleanup": (runs.stale_file_cleanup, R.NO_STALE_FILES_SQL),
+    "change_capture_lag": (reports.change_capture_lag, R.CAPTURE_LAG_SQL),
+    "quarantine_recoveries": (reports.quarantine_recoveries, R.QUARANTINE_RECOVERIES_SQL),
 }
 
 SLOW = {"late_change_replay"}

@@ -9,10 +9,10 @@ partial aggregation so hot keys are combined before they move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.conversions import epoch_millis_date
+from tidemark.functions.conversions import epoch_millis_date, utc_date
 from tidemark.functions.envelope import (
     SHAPE_BARE,
     SHAPE_WRAPPED,
@@ -28,6 +28,18 @@ from tidemark.operators.quality import REASON
 NUMERIC_JSON = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
+def numeric_member(env: Column, member: str) -> Column:
+    """A member of a variant object as double if it is a JSON number, else NULL.
+
+    A quoted number is text, not a number, so it gives NULL.
+    """
+    t = F.schema_of_variant(F.try_variant_get(env, f"$.{member}", "variant"))
+    is_number = F.lit(False)
+    for name in NUMERIC_JSON:
+        is_number = is_number | F.coalesce(t.startswith(name), F.lit(False))
+    return F.when(is_number, F.try_variant_get(env, f"$.{member}", "double"))
+
+
 def _shaped(records: DataFrame) -> DataFrame:
     """Records with their message parsed once (``_v``) and its ``shape``."""
     parsed = evaluate_once(records, _v=parse_variant(F.col("value")))
@@ -52,17 +64,12 @@ def operation_counts(records: DataFrame) -> DataFrame:
     """
     shaped = _shaped(records).filter(F.col("shape").isin(SHAPE_WRAPPED, SHAPE_BARE))
     env = variant_envelope(F.col("_v"))
-    ts_type = F.schema_of_variant(F.try_variant_get(env, "$.ts_ms", "variant"))
-    is_number = F.lit(False)
-    for t in NUMERIC_JSON:
-        is_number = is_number | F.coalesce(ts_type.startswith(t), F.lit(False))
     profiled = shaped.select(
         "topic",
         "partition",
         "offset",
         variant_typed_member(env, "op", "STRING", "string").alias("operation"),
-        F.when(is_number, epoch_millis_date(F.floor(F.try_variant_get(env, "$.ts_ms", "double"))))
-        .alias("capture_date"),
+        epoch_millis_date(F.floor(numeric_member(env, "ts_ms"))).alias("capture_date"),
     )
     return (
         profiled.distinct()
@@ -198,3 +205,61 @@ def rejections_by_day(rejected: DataFrame) -> DataFrame:
         .groupBy("capture_date", REASON)
         .agg(F.count(F.lit(1)).alias("rejected"))
     )
+
+
+def capture_lag(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Delay from capture (envelope ``ts_ms``) to broker append, per topic and day.
+
+    Over distinct records with a numeric ``ts_ms``: count, median, 95th
+    percentile and maximum lag in milliseconds, per topic and UTC day of the
+    broker timestamp.  Percentiles come from a mergeable sketch
+    (``percentile_approx``), so each group is combined map-side and no group
+    is ever held whole.
+    """
+    shaped = _shaped(records).filter(F.col("shape").isin(SHAPE_WRAPPED, SHAPE_BARE))
+    env = variant_envelope(F.col("_v"))
+    ts = F.floor(numeric_member(env, "ts_ms"))
+    lagged = (
+        shaped.select("topic", "partition", "offset", "timestamp", ts.alias("ts_ms"))
+        .filter(F.col("ts_ms").isNotNull())
+        .distinct()
+        .select(
+            "topic",
+            utc_date(F.col("timestamp")).alias("broker_date"),
+            (F.unix_millis(F.col("timestamp")) - F.col("ts_ms")).alias("lag_ms"),
+        )
+    )
+    q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
+    return (
+        lagged.groupBy("topic", "broker_date")
+        .agg(F.count(F.lit(1)).alias("changes"), q.alias("_q"), F.max("lag_ms").alias("lag_max_ms"))
+        .select(
+            "topic", "broker_date", "changes",
+            F.col("_q")[0].alias("lag_p50_ms"), F.col("_q")[1].alias("lag_p95_ms"), "lag_max_ms",
+        )
+    )
+
+
+def recovered_rejections(ledger: DataFrame, tagged: DataFrame, key: str) -> DataFrame:
+    """Rejected changes the ledger has moved past: a newer valid change won.
+
+    One row per rejected record of a key whose ledger row is above it in the
+    change order.  The ledger side is unique per key; a hot key's rejects
+    are spread by adaptive execution's skew-join split.
+    """
+    rejected = tagged.filter(F.col(REASON).isNotNull() & F.col(key).isNotNull()).select(
+        key,
+        F.col("source_offset").alias("rejected_offset"),
+        F.col("source_ts_ms").alias("rejected_ts_ms"),
+        REASON,
+    )
+    held = ledger.select(
+        key, F.col("source_offset").alias("recovered_by_offset"), F.col("source_ts_ms").alias("recovered_by_ts_ms")
+    )
+    j = rejected.join(held, key)
+    newer = F.struct(F.col("recovered_by_ts_ms"), F.col("recovered_by_offset")) > F.struct(
+        F.col("rejected_ts_ms"), F.col("rejected_offset")
+    )
+    return j.filter(newer).select(
+        key, "rejected_offset", "rejected_ts_ms", REASON, "recovered_by_offset", "recovered_by_ts_ms"
+    )

@@ -297,3 +297,27 @@ SELECT 'transactions', 'merchant_exists', CAST(count(*) AS BIGINT) FROM live
 WHERE merchant_id IS NOT NULL AND merchant_id NOT IN (SELECT merchant_id FROM merchants WHERE merchant_id IS NOT NULL)"""
 
 NO_STALE_FILES_SQL = "SELECT CAST(NULL AS VARCHAR) AS path, CAST(NULL AS BIGINT) AS length WHERE false"
+
+QUARANTINE_RECOVERIES_SQL = TRANSACTION_LAYERS + """SELECT r.transaction_id, r.source_offset AS rejected_offset,
+  r.source_ts_ms AS rejected_ts_ms, r.rejection_reason,
+  l.source_offset AS recovered_by_offset, l.source_ts_ms AS recovered_by_ts_ms
+FROM tagged r JOIN ledger l ON l.transaction_id = r.transaction_id
+WHERE r.rejection_reason IS NOT NULL
+  AND ((l.source_ts_ms IS NOT NULL AND (r.source_ts_ms IS NULL OR l.source_ts_ms > r.source_ts_ms))
+       OR (l.source_ts_ms IS NOT DISTINCT FROM r.source_ts_ms AND l.source_offset > r.source_offset))"""
+
+CAPTURE_LAG_SQL = f"""WITH {_RECORD_SHAPES},
+lags AS (
+  SELECT topic, "timestamp",
+    CAST(floor(CAST(json_extract(CASE WHEN shape = 'wrapped' THEN json_extract(v, '$.payload') ELSE CAST(v AS JSON) END,
+                      '$.ts_ms') AS DOUBLE)) AS BIGINT) AS ts_ms
+  FROM shaped
+  WHERE shape IN ('wrapped', 'bare')
+    AND json_type(CASE WHEN shape = 'wrapped' THEN json_extract(v, '$.payload') ELSE CAST(v AS JSON) END,
+                  '$.ts_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+)
+SELECT topic, {_utc_date_of_micros('"timestamp"')} AS broker_date, CAST(count(*) AS BIGINT) AS changes,
+  quantile_disc(epoch_ms("timestamp") - ts_ms, 0.5) AS lag_p50_ms,
+  quantile_disc(epoch_ms("timestamp") - ts_ms, 0.95) AS lag_p95_ms,
+  max(epoch_ms("timestamp") - ts_ms) AS lag_max_ms
+FROM lags GROUP BY topic, broker_date"""

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, TRANSACTIONS
 from tidemark.operators.changes import inspect_raw_log
 from tidemark.operators.profiling import (
+    capture_lag,
     late_changes,
     operation_counts,
+    recovered_rejections,
     redeliveries,
     rejections_by_day,
     shape_census,
@@ -231,3 +233,14 @@ def refresh_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.col(n).cast("bigint").alias(n) for n in names[:-1]],
         F.col("net_revenue").cast("double").alias("net_revenue"),
     )
+
+
+def change_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture-to-broker delay per topic and broker day (count, p50, p95, max)."""
+    return capture_lag(all_records(spark, tables_dir))
+
+
+def quarantine_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected transaction changes that a newer valid change has since superseded."""
+    records = topic_records(spark, tables_dir)
+    return recovered_rejections(ledger_of(records), tagged_changes(records), TRANSACTIONS.key)
