@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feed import change, edge_case_records, records_df
 from tidemark.ledger import LEDGER_COLUMNS
-from tidemark.operators.upkeep import compact, stale_files
+from tidemark.operators.upkeep import compact, delete_stale_files, stale_files
 from tidemark.plans.changefeed import ledger_of
 from tidemark.plans.jobs import (
     ingest_raw_log,
@@ -187,3 +187,26 @@ def test_small_batch_merge_without_ledger_shuffle_gives_the_same_ledger(spark, l
     assert rows(read_ledger(spark, lake)) == rows(ledger_of(records_df(spark, recs)))
     hist = read_history(spark, lake).collect()
     assert hist[0]["operationMetrics"]["numOutputRows"] == "12"
+
+
+def test_cleanup_deletes_only_listed_files_and_keeps_the_current_version(spark, lake):
+    recs = edge_case_records()
+    ingest_raw_log(spark, lake, records_df(spark, recs[:12]))
+    run_ledger(spark, lake, read_raw_log(spark, lake))
+    ingest_raw_log(spark, lake, records_df(spark, recs))
+    run_ledger(spark, lake, read_raw_log(spark, lake))
+    before = rows(read_ledger(spark, lake))
+    listed = spark.createDataFrame(stale_files(spark, lake.ledger, retention_hours=0).collect(), "path string, length bigint")
+    assert delete_stale_files(spark, listed) == listed.count() > 0
+    assert stale_files(spark, lake.ledger, retention_hours=0).count() == 0
+    assert rows(read_ledger(spark, lake)) == before
+
+
+def test_cleanup_never_deletes_files_it_did_not_write(spark, tmp_path):
+    # A made-up file outside anything this process wrote.
+    stray = tmp_path / "elsewhere" / "part-0.parquet"
+    stray.parent.mkdir()
+    stray.write_bytes(b"x")
+    listed = spark.createDataFrame([(f"file:{stray}", 1)], "path string, length bigint")
+    assert delete_stale_files(spark, listed) == 0
+    assert stray.exists()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.tables import VersionedTable, delete_file, list_children, path_exists, qualify
+from tidemark.sources.tables import VersionedTable, delete_file, written_this_run
 
 DEFAULT_RETENTION_HOURS = 7 * 24
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -96,36 +96,25 @@ def stale_files(
         return empty
     now = now or dt.datetime.now(dt.timezone.utc)
     cutoff = now - dt.timedelta(hours=retention_hours)
-    parts = [data_files(spark, table.version_path(v)) for v in old]
-    files = parts[0]
-    for p in parts[1:]:
-        files = files.unionByName(p)
+    version_of = F.regexp_extract(F.col("path"), r"/v(\d{8})/", 1)
+    files = data_files(spark, table.root).filter(version_of.isin(*[f"{v:08d}" for v in old]))
     cutoff_col = F.lit(cutoff.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast(T.TimestampType())
     return files.filter(F.col("modificationTime") < cutoff_col).select("path", F.col("length").cast("bigint"))
 
 
-class CleanupRefused(RuntimeError):
-    pass
-
-
-def delete_stale_files(spark: SparkSession, table: VersionedTable, listed: DataFrame,
-                       written_this_run: set[str]) -> int:
+def delete_stale_files(spark: SparkSession, listed: DataFrame) -> int:
     """Deletes listed stale files that this process itself wrote.
 
-    ``written_this_run`` holds version directories the caller wrote in this
-    run; files elsewhere are reported, not removed.  Deletion is per file
-    and happens on the driver, because the listing is already bounded by
-    the versions written in one run.
+    Only files inside version directories written by this process (see
+    :func:`~tidemark.sources.tables.written_this_run`) are removed; any other
+    listed file is left for the operator's storage tooling.  Returns the
+    number of files deleted.  The listing is bounded by what one process
+    wrote, so it is walked on the driver.
     """
-    allowed = {qualify(spark, p).rstrip("/") + "/" for p in written_this_run}
+    allowed = written_this_run()
     removed = 0
-    for row in listed.toLocalIterator():
+    for row in listed.select("path").toLocalIterator():
         path = row["path"]
         if any(path.startswith(a) for a in allowed) and delete_file(spark, path):
             removed += 1
     return removed
-
-
-def version_dirs(spark: SparkSession, table: VersionedTable) -> list[str]:
-    """Names of version directories present, complete or not."""
-    return sorted(n for n, d in list_children(spark, table.root) if d and path_exists(spark, f"{table.root}/{n}"))

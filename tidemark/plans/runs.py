@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.conversions import utc_date
 from tidemark.ledger import LEDGER_COLUMNS
 from tidemark.operators.summary import SUMMARY_COLUMNS
-from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, stale_files
+from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, delete_stale_files, stale_files
 from tidemark.plans.changefeed import split_records, topic_records
 from tidemark.ledger import TRANSACTIONS
 from tidemark.operators.changes import META_COLUMNS, conform
@@ -135,10 +135,19 @@ def write_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_file_cleanup(spark: SparkSession, tables_dir: str,
-                       retention_hours: float = DEFAULT_RETENTION_HOURS) -> DataFrame:
-    """Dry run: ledger files the current version no longer uses, past the retention."""
+                       retention_hours: float = DEFAULT_RETENTION_HOURS, delete: bool = False) -> DataFrame:
+    """Ledger files the current version no longer uses, past the retention.
+
+    A dry run by default; with ``delete`` the listed files this process
+    wrote are removed and the listing is returned as it was before.
+    """
     lake = _two_runs(spark, tables_dir, "stale_file_cleanup")
-    return stale_files(spark, lake.ledger, retention_hours)
+    listed = stale_files(spark, lake.ledger, retention_hours)
+    if not delete:
+        return listed
+    kept = spark.createDataFrame(listed.collect(), listed.schema)
+    delete_stale_files(spark, kept)
+    return kept
 
 
 def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

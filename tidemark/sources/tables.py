@@ -24,6 +24,15 @@ from pyspark.sql import types as T
 VERSION_DIR = re.compile(r"^v(\d{8})$")
 SUCCESS_MARKER = "_SUCCESS"
 
+# Version directories this process wrote, fully qualified.  Deletion is
+# limited to these, so no path from an argument, a setting or the data can
+# be removed.
+_WRITTEN_THIS_RUN: set[str] = set()
+
+
+def written_this_run() -> frozenset[str]:
+    return frozenset(_WRITTEN_THIS_RUN)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -44,19 +53,6 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """All files under ``path`` recursively: (qualified path, length, mtime ms)."""
-    fs, p = _fs(spark, path)
-    out: list[tuple[str, int, int]] = []
-    if not fs.exists(p):
-        return out
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        s = it.next()
-        out.append((s.getPath().toString(), int(s.getLen()), int(s.getModificationTime())))
-    return out
-
-
 def delete_file(spark: SparkSession, path: str) -> bool:
     """Deletes one file (never a directory)."""
     fs, p = _fs(spark, path)
@@ -125,6 +121,7 @@ class VersionedTable:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
+        _WRITTEN_THIS_RUN.add(qualify(df.sparkSession, path).rstrip("/") + "/")
         return path
 
 
