@@ -47,12 +47,18 @@ def ingest_raw_log(spark: SparkSession, lake: Lakehouse, records: DataFrame, clo
     """Batch ingest of broker records into the raw log, each record once.
 
     ``records`` must hold one topic.  Records already in the raw log are
-    skipped, so the job can be rerun or fed overlapping inputs.
+    skipped, so the job can be rerun or fed overlapping inputs.  Only held
+    ids within the batch's offset range are read for that check, which the
+    Parquet scan prunes by row-group statistics (offsets grow with time).
     """
     raw = raw_log(distinct_records(records), TRANSACTIONS, clock)
     held = read_appended(spark, lake.raw_log, RAW_LOG_SCHEMA)
     if held is not None:
-        raw = raw.join(held.select(*ID_COLUMNS), ID_COLUMNS, "left_anti")
+        lo, hi = records.agg(F.min("offset"), F.max("offset")).first()
+        if lo is None:
+            return
+        held_ids = held.filter(F.col("source_offset").between(lo, hi)).select(*ID_COLUMNS)
+        raw = raw.join(held_ids, ID_COLUMNS, "left_anti")
     raw.write.mode("append").partitionBy("ingest_date").parquet(lake.raw_log)
 
 
