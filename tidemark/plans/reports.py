@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, TRANSACTIONS
 from tidemark.operators.changes import inspect_raw_log
+from tidemark.operators.joins import join_dimension_keys
 from tidemark.operators.profiling import (
     capture_lag,
     late_changes,
@@ -26,7 +27,7 @@ from tidemark.operators.profiling import (
 )
 from tidemark.operators.quality import REASON, constraint_report as constraints_broken, table_audit, valid_changes
 from tidemark.operators.summary import business_date, daily_summary
-from tidemark.operators.upsert import latest_per_key, live_rows, merge_upsert, tombstones
+from tidemark.operators.upsert import live_rows, merge_upsert, tombstones
 from tidemark.plans.changefeed import (
     all_records,
     conformed_changes as conformed_of,
@@ -38,7 +39,6 @@ from tidemark.plans.changefeed import (
     tagged_changes,
     topic_records,
 )
-from tidemark.operators.joins import join_dimension_keys
 
 SPLIT_AT = "2026-04-16T00:00:00Z"
 

@@ -8,24 +8,20 @@ deployment runs, and returns the resulting table read back from storage.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.conversions import utc_date
-from tidemark.ledger import LEDGER_COLUMNS
-from tidemark.operators.summary import SUMMARY_COLUMNS
-from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, delete_stale_files, stale_files
-from tidemark.plans.changefeed import split_records, topic_records
-from tidemark.ledger import TRANSACTIONS
+from tidemark.ledger import LEDGER_COLUMNS, TRANSACTIONS
 from tidemark.operators.changes import META_COLUMNS, conform
 from tidemark.operators.quality import tag_rejections, valid_changes
+from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, delete_stale_files, stale_files
 from tidemark.operators.upsert import latest_per_key
+from tidemark.plans.changefeed import CHANGE_MESSAGES, split_records, topic_records
 from tidemark.plans.jobs import (
     append_history,
-    merge_batch,
     ingest_raw_log,
+    merge_batch,
     publish_gold,
     quarantine_rejects,
     read_gold,
@@ -37,10 +33,9 @@ from tidemark.plans.jobs import (
     tag_batch,
 )
 from tidemark.plans.layout import LEDGER_SCHEMA, SUMMARY_SCHEMA, Lakehouse, scratch_lakehouse
+from tidemark.sources.broker import stream_records
 from tidemark.streaming.ingest import start_ingest
 from tidemark.streaming.refresh import refresh, start_ledger_stream
-from tidemark.sources.broker import stream_records
-from tidemark.plans.changefeed import CHANGE_MESSAGES
 
 SPLIT_AT = "2026-04-16T00:00:00Z"
 GOLD_VIEW = "gold_merchant_daily_summary"
