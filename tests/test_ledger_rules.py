@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feed import change, edge_case_records, record, records_df
 from tidemark.ledger import LEDGER_COLUMNS, TRANSACTIONS
 from tidemark.operators.summary import daily_summary
-from tidemark.operators.upsert import latest_per_key, merge_upsert
+from tidemark.operators.upsert import latest_per_key, merge_upsert, table_preview
 from tidemark.plans.changefeed import conformed_changes, ledger_of, tagged_changes
 
 
@@ -165,3 +165,12 @@ def test_latest_per_key_ties_broken_by_offset(spark):
     )
     got = latest_per_key(df, "k").collect()
     assert [r["v"] for r in got] == ["second"]
+
+
+def test_preview_orders_by_keys_with_nulls_first(spark, edge):
+    gold = daily_summary(ledger_of(edge))
+    got = [(r["merchant_id"], str(r["transaction_date"])) for r in table_preview(
+        gold, ["merchant_id", "transaction_date", "currency"], 2).collect()]
+    assert got == [(None, "2026-01-01"), ("m1", "2026-01-01")]
+    quarantine = tagged_changes(edge).filter("rejection_reason IS NOT NULL")
+    assert [r["source_offset"] for r in table_preview(quarantine, ["source_partition", "source_offset"], 3).collect()] == [8, 9, 12]

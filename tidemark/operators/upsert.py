@@ -99,3 +99,12 @@ def live_rows(table: DataFrame, flag: str = "is_deleted") -> DataFrame:
 def tombstones(table: DataFrame, flag: str = "is_deleted") -> DataFrame:
     """Rows whose newest valid change is a delete."""
     return table.filter(F.col(flag).eqNullSafe(True))
+
+
+def table_preview(table: DataFrame, keys: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ascending key order, NULL keys first (a top-k).
+
+    Spark plans ``orderBy(...).limit(n)`` as a per-partition top-k followed by
+    a final merge of ``n`` rows per partition, so nothing is fully sorted.
+    """
+    return table.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)

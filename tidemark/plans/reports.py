@@ -27,7 +27,7 @@ from tidemark.operators.profiling import (
 )
 from tidemark.operators.quality import REASON, constraint_report as constraints_broken, table_audit, valid_changes
 from tidemark.operators.summary import business_date, daily_summary
-from tidemark.operators.upsert import live_rows, merge_upsert, tombstones
+from tidemark.operators.upsert import live_rows, merge_upsert, table_preview, tombstones
 from tidemark.plans.changefeed import (
     all_records,
     conformed_changes as conformed_of,
@@ -139,8 +139,12 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` ledger rows with the smallest transaction ids (a top-k)."""
-    return ledger_of(topic_records(spark, tables_dir)).orderBy(F.col(TRANSACTIONS.key).asc()).limit(n)
+    """The ``n`` ledger rows with the smallest transaction ids (a top-k).
+
+    The same operator previews quarantine by ``(source_partition,
+    source_offset)`` and Gold by its three keys.
+    """
+    return table_preview(ledger_of(topic_records(spark, tables_dir)), [TRANSACTIONS.key], n)
 
 
 def ledger_merge(spark: SparkSession, tables_dir: str, at: str = SPLIT_AT) -> DataFrame:
