@@ -44,6 +44,7 @@ CASES = {
     "stale_file_cleanup": (runs.stale_file_cleanup, R.NO_STALE_FILES_SQL),
     "change_capture_lag": (reports.change_capture_lag, R.CAPTURE_LAG_SQL),
     "quarantine_recoveries": (reports.quarantine_recoveries, R.QUARANTINE_RECOVERIES_SQL),
+    "merchant_fee_revenue": (reports.merchant_fee_revenue, R.MERCHANT_FEE_REVENUE_SQL),
 }
 
 SLOW = {"late_change_replay"}

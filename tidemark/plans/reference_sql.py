@@ -48,39 +48,43 @@ def _conformed_field(spec: ChangeTableSpec, name: str) -> str:
     return f"{v} AS {name}"
 
 
-def changes_ctes(spec: ChangeTableSpec) -> str:
-    """CTEs ``records`` → ``envelopes`` → ``fields`` → ``conformed`` for one topic."""
+def changes_ctes(spec: ChangeTableSpec, prefix: str = "") -> str:
+    """CTEs ``records`` → ``envelopes`` → ``fields`` → ``conformed`` for one topic.
+
+    ``prefix`` is put before each CTE name so two topics can share a query.
+    """
+    p_ = prefix
     image_cols = ",\n    ".join(
         f"{_member('e', f'$.{side}.{f.name}', f.dataType)} AS {p}_{f.name}"
         for side, p in (("after", "a"), ("before", "b"))
         for f in spec.image.fields
     )
     conformed_cols = ",\n    ".join(_conformed_field(spec, n) for n in spec.fields)
-    return f"""records AS (
+    return f"""{p_}records AS (
   SELECT DISTINCT key, value, "partition", "offset", "timestamp"
   FROM change_messages WHERE topic = '{spec.topic}'
 ),
-envelopes AS (
+{p_}envelopes AS (
   SELECT *,
     CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN
       CASE WHEN json_type(v, '$.payload') = 'OBJECT' THEN json_extract(v, '$.payload') ELSE CAST(v AS JSON) END
     END AS e
-  FROM (SELECT *, try(decode(value)) AS v FROM records)
+  FROM (SELECT *, try(decode(value)) AS v FROM {p_}records)
 ),
-fields AS (
+{p_}fields AS (
   SELECT "partition", "offset", "timestamp",
     {_member('e', '$.op', T.StringType())} AS op,
     {_member('e', '$.ts_ms', T.LongType())} AS ts_ms,
     {image_cols}
-  FROM envelopes
+  FROM {p_}envelopes
 ),
-conformed AS (
+{p_}conformed AS (
   SELECT op AS cdc_operation, ts_ms AS source_ts_ms,
     {conformed_cols},
     coalesce(op = 'd', false) AS is_deleted,
     CAST(NULL AS TIMESTAMPTZ) AS ingested_at,
     "partition" AS source_partition, "offset" AS source_offset
-  FROM fields
+  FROM {p_}fields
 )"""
 
 
@@ -91,7 +95,7 @@ LEDGER_COLS = (
 )
 _NEWEST = "ORDER BY source_ts_ms DESC NULLS LAST, source_offset DESC, source_partition DESC"
 
-TRANSACTION_LAYERS = f"""WITH {changes_ctes(TRANSACTIONS)},
+_TRANSACTION_CTES = f"""{changes_ctes(TRANSACTIONS)},
 tagged AS (
   SELECT *,
     CASE WHEN transaction_id IS NULL THEN 'NULL_TRANSACTION_ID'
@@ -121,6 +125,8 @@ gold AS (
 )
 """
 
+TRANSACTION_LAYERS = f"WITH {_TRANSACTION_CTES}"
+
 CONFORMED_CHANGES_SQL = TRANSACTION_LAYERS + f"SELECT {LEDGER_COLS} FROM conformed"
 
 CHANGE_REJECTIONS_SQL = TRANSACTION_LAYERS + f"SELECT {LEDGER_COLS}, rejection_reason FROM tagged"
@@ -321,3 +327,33 @@ SELECT topic, {_utc_date_of_micros('"timestamp"')} AS broker_date, CAST(count(*)
   quantile_disc(epoch_ms("timestamp") - ts_ms, 0.95) AS lag_p95_ms,
   max(epoch_ms("timestamp") - ts_ms) AS lag_max_ms
 FROM lags GROUP BY topic, broker_date"""
+
+MERCHANT_FEE_REVENUE_SQL = f"""WITH {changes_ctes(MERCHANTS, "m_")},
+{_TRANSACTION_CTES},
+versions AS (
+  SELECT merchant_id, source_ts_ms, source_offset, fee_percentage
+  FROM m_conformed
+  WHERE merchant_id IS NOT NULL AND fee_percentage IS NOT NULL AND source_ts_ms IS NOT NULL
+),
+settled AS (
+  SELECT *, epoch_us(created_at) // 1000 AS t FROM (
+    SELECT *, {_utc_date_of_micros('created_at')} AS transaction_date FROM live
+  ) WHERE status = 'SETTLED' AND merchant_id IS NOT NULL AND created_at IS NOT NULL
+),
+priced AS (
+  SELECT s.merchant_id, s.transaction_date, s.currency, s.amount, s.source_partition, s.source_offset,
+    (SELECT fee_percentage FROM versions v WHERE v.merchant_id = s.merchant_id
+     ORDER BY (v.source_ts_ms <= s.t) DESC,
+              CASE WHEN v.source_ts_ms <= s.t THEN v.source_ts_ms END DESC,
+              CASE WHEN v.source_ts_ms <= s.t THEN v.source_offset END DESC,
+              v.source_ts_ms ASC, v.source_offset ASC
+     LIMIT 1) AS fee_percentage
+  FROM settled s
+)
+SELECT merchant_id, transaction_date, currency,
+  CAST(count(*) AS BIGINT) AS settled_transactions,
+  CAST(count_if(fee_percentage IS NULL) AS BIGINT) AS unpriced_transactions,
+  CAST(sum(amount) AS DOUBLE) AS settled_volume,
+  CAST(round(coalesce(sum(amount * fee_percentage), 0), 2) AS DOUBLE) AS fees,
+  CAST(sum(amount) - round(coalesce(sum(amount * fee_percentage), 0), 2) AS DOUBLE) AS net_after_fees
+FROM priced GROUP BY merchant_id, transaction_date, currency"""

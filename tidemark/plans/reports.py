@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, TRANSACTIONS
-from tidemark.operators.changes import inspect_raw_log
+from tidemark.operators.changes import conform, inspect_raw_log, raw_log
+from tidemark.operators.fees import fee_intervals, fee_revenue
 from tidemark.operators.joins import join_dimension_keys
 from tidemark.operators.profiling import (
     capture_lag,
@@ -248,3 +249,10 @@ def quarantine_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected transaction changes that a newer valid change has since superseded."""
     records = topic_records(spark, tables_dir)
     return recovered_rejections(ledger_of(records), tagged_changes(records), TRANSACTIONS.key)
+
+
+def merchant_fee_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled volume, fees at the rate in effect, and net after fees per merchant and day."""
+    merchant_changes = conform(raw_log(topic_records(spark, tables_dir, MERCHANTS), MERCHANTS), MERCHANTS,
+                               meta=("source_partition", "source_offset"))
+    return fee_revenue(ledger_of(topic_records(spark, tables_dir)), fee_intervals(merchant_changes.distinct()))
