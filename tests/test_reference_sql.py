@@ -45,6 +45,7 @@ CASES = {
     "change_capture_lag": (reports.change_capture_lag, R.CAPTURE_LAG_SQL),
     "quarantine_recoveries": (reports.quarantine_recoveries, R.QUARANTINE_RECOVERIES_SQL),
     "merchant_fee_revenue": (reports.merchant_fee_revenue, R.MERCHANT_FEE_REVENUE_SQL),
+    "account_currency_mismatch": (reports.account_currency_mismatch, R.ACCOUNT_CURRENCY_MISMATCH_SQL),
 }
 
 SLOW = {"late_change_replay"}

@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_KEYS = 2_000_000
 
 
-def join_dimension_keys(facts: DataFrame, dimension: DataFrame, key: str, how: str,
+def join_dimension_keys(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str,
                         max_broadcast_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Semi/anti join of ``facts`` against the distinct keys of ``dimension``.
 
-    The key set is counted first; it is broadcast only if within the bound,
-    which also keeps a hot key of ``facts`` from landing in one task.
+    ``key`` is one column or several; keys match exactly and NULL matches
+    nothing.  The key set is counted first; it is broadcast only if within
+    the bound, which also keeps a hot key of ``facts`` from landing in one
+    task.
     """
-    keys = dimension.select(F.col(key).alias("_dim_key")).filter(F.col("_dim_key").isNotNull()).distinct()
+    cols = [key] if isinstance(key, str) else list(key)
+    dim = [f"_dim_{i}" for i in range(len(cols))]
+    keys = dimension.select(*[F.col(c).alias(d) for c, d in zip(cols, dim)]).dropna().distinct()
     n = keys.count()
     right = F.broadcast(keys) if n <= max_broadcast_keys else keys
-    return facts.join(right, F.col(key) == F.col("_dim_key"), how)
+    cond = None
+    for c, d in zip(cols, dim):
+        eq = facts[c] == right[d]
+        cond = eq if cond is None else cond & eq
+    return facts.join(right, cond, how)

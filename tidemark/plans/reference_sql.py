@@ -357,3 +357,15 @@ SELECT merchant_id, transaction_date, currency,
   CAST(round(coalesce(sum(amount * fee_percentage), 0), 2) AS DOUBLE) AS fees,
   CAST(sum(amount) - round(coalesce(sum(amount * fee_percentage), 0), 2) AS DOUBLE) AS net_after_fees
 FROM priced GROUP BY merchant_id, transaction_date, currency"""
+
+ACCOUNT_CURRENCY_MISMATCH_SQL = f"""WITH {changes_ctes(ACCOUNTS, "a_")},
+{_TRANSACTION_CTES},
+accounts_now AS (
+  SELECT merchant_id, currency FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id {_NEWEST}) AS rn
+    FROM a_conformed WHERE account_id IS NOT NULL
+  ) WHERE rn = 1 AND NOT is_deleted
+)
+SELECT * FROM live t
+WHERE t.merchant_id IS NOT NULL AND t.currency IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM accounts_now a WHERE a.merchant_id = t.merchant_id AND a.currency = t.currency)"""

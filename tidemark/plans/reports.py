@@ -256,3 +256,15 @@ def merchant_fee_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     merchant_changes = conform(raw_log(topic_records(spark, tables_dir, MERCHANTS), MERCHANTS), MERCHANTS,
                                meta=("source_partition", "source_offset"))
     return fee_revenue(ledger_of(topic_records(spark, tables_dir)), fee_intervals(merchant_changes.distinct()))
+
+
+def account_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live transactions in a currency none of their merchant's current accounts holds.
+
+    Accounts are the account topic folded to current state, soft-deleted
+    ones excluded; merchant and currency match exactly.
+    """
+    accounts = live_rows(state_of(topic_records(spark, tables_dir, ACCOUNTS), ACCOUNTS))
+    live = live_rows(ledger_of(topic_records(spark, tables_dir)))
+    held = live.filter(F.col("merchant_id").isNotNull() & F.col("currency").isNotNull())
+    return join_dimension_keys(held, accounts, ["merchant_id", "currency"], "left_anti")
