@@ -46,6 +46,7 @@ CASES = {
     "quarantine_recoveries": (reports.quarantine_recoveries, R.QUARANTINE_RECOVERIES_SQL),
     "merchant_fee_revenue": (reports.merchant_fee_revenue, R.MERCHANT_FEE_REVENUE_SQL),
     "account_currency_mismatch": (reports.account_currency_mismatch, R.ACCOUNT_CURRENCY_MISMATCH_SQL),
+    "refund_latency": (reports.refund_latency_report, R.REFUND_LATENCY_SQL),
 }
 
 SLOW = {"late_change_replay"}

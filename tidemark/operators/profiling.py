@@ -263,3 +263,37 @@ def recovered_rejections(ledger: DataFrame, tagged: DataFrame, key: str) -> Data
     return j.filter(newer).select(
         key, "rejected_offset", "rejected_ts_ms", REASON, "recovered_by_offset", "recovered_by_ts_ms"
     )
+
+
+def refund_latency(valid: DataFrame, key: str, accuracy: int = 10_000) -> DataFrame:
+    """Time from a transaction's first settlement to its first refund.
+
+    Over valid changes with a capture time: per key, the earliest
+    ``SETTLED`` change and the earliest ``REFUNDED`` change (with the
+    refund's merchant); keys refunded at or after settling count.  Grouped
+    by merchant and UTC day of the refund: count, median, 95th percentile
+    and maximum latency in hours.  Per-key minimums are partial aggregates,
+    so a key changed millions of times is combined before it moves.
+    """
+    status = F.col("status")
+    per_key = (
+        valid.filter(F.col(key).isNotNull() & F.col("source_ts_ms").isNotNull())
+        .groupBy(key)
+        .agg(
+            F.min(F.when(status == "SETTLED", F.col("source_ts_ms"))).alias("_settled_ms"),
+            F.min(F.when(status == "REFUNDED", F.struct("source_ts_ms", "source_offset", "merchant_id"))).alias("_r"),
+        )
+        .filter(F.col("_r").isNotNull() & (F.col("_r.source_ts_ms") >= F.col("_settled_ms")))
+        .select(
+            F.col("_r.merchant_id").alias("merchant_id"),
+            epoch_millis_date(F.col("_r.source_ts_ms")).alias("refund_date"),
+            ((F.col("_r.source_ts_ms") - F.col("_settled_ms")) / 3_600_000.0).alias("_hours"),
+        )
+    )
+    q = F.percentile_approx("_hours", [0.5, 0.95], accuracy)
+    return per_key.groupBy("merchant_id", "refund_date").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        q[0].alias("latency_p50_hours"),
+        q[1].alias("latency_p95_hours"),
+        F.max("_hours").alias("latency_max_hours"),
+    )

@@ -369,3 +369,27 @@ accounts_now AS (
 SELECT * FROM live t
 WHERE t.merchant_id IS NOT NULL AND t.currency IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM accounts_now a WHERE a.merchant_id = t.merchant_id AND a.currency = t.currency)"""
+
+REFUND_LATENCY_SQL = TRANSACTION_LAYERS + f""", valid AS (
+  SELECT * FROM tagged
+  WHERE rejection_reason IS NULL AND transaction_id IS NOT NULL AND source_ts_ms IS NOT NULL
+),
+settles AS (
+  SELECT transaction_id, min(source_ts_ms) AS settled_ms FROM valid WHERE status = 'SETTLED' GROUP BY transaction_id
+),
+refunds AS (
+  SELECT transaction_id, source_ts_ms AS refunded_ms, merchant_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY source_ts_ms, source_offset) AS rn
+    FROM valid WHERE status = 'REFUNDED'
+  ) WHERE rn = 1
+),
+lat AS (
+  SELECT r.merchant_id, {_utc_date_of_millis('r.refunded_ms')} AS refund_date,
+    (r.refunded_ms - s.settled_ms) / 3600000.0 AS h
+  FROM refunds r JOIN settles s USING (transaction_id)
+  WHERE r.refunded_ms >= s.settled_ms
+)
+SELECT merchant_id, refund_date, CAST(count(*) AS BIGINT) AS refunds,
+  quantile_disc(h, 0.5) AS latency_p50_hours, quantile_disc(h, 0.95) AS latency_p95_hours,
+  max(h) AS latency_max_hours
+FROM lat GROUP BY merchant_id, refund_date"""

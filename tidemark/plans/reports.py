@@ -21,6 +21,7 @@ from tidemark.operators.profiling import (
     operation_counts,
     recovered_rejections,
     redeliveries,
+    refund_latency,
     rejections_by_day,
     shape_census,
     stale_rows,
@@ -268,3 +269,9 @@ def account_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     live = live_rows(ledger_of(topic_records(spark, tables_dir)))
     held = live.filter(F.col("merchant_id").isNotNull() & F.col("currency").isNotNull())
     return join_dimension_keys(held, accounts, ["merchant_id", "currency"], "left_anti")
+
+
+def refund_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from first settlement to first refund, per merchant and refund day."""
+    valid = valid_changes(tagged_changes(topic_records(spark, tables_dir)))
+    return refund_latency(valid, TRANSACTIONS.key)
