@@ -210,3 +210,28 @@ def test_cleanup_never_deletes_files_it_did_not_write(spark, tmp_path):
     listed = spark.createDataFrame([(f"file:{stray}", 1)], "path string, length bigint")
     assert delete_stale_files(spark, listed) == 0
     assert stray.exists()
+
+
+def test_replayed_micro_batch_changes_nothing(spark, lake):
+    from tidemark.streaming.refresh import start_ledger_stream
+
+    recs = edge_case_records()
+    ingest_raw_log(spark, lake, records_df(spark, recs[:12]))
+    ingest_raw_log(spark, lake, records_df(spark, recs))
+    start_ledger_stream(spark, lake, max_files_per_trigger=1).awaitTermination()
+    ledger, quarantined = rows(read_ledger(spark, lake)), read_quarantine(spark, lake).count()
+    versions = lake.ledger.current_version(spark)
+    # Drop the last commit marker of this test's own checkpoint, as a crash
+    # after the batch's writes but before its commit would leave it.
+    commits = os.path.join(lake.refresh_checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    q = start_ledger_stream(spark, lake, max_files_per_trigger=1)
+    q.awaitTermination()
+    assert any(p["numInputRows"] > 0 for p in q.recentProgress)
+    assert lake.ledger.current_version(spark) > versions
+    assert rows(read_ledger(spark, lake)) == ledger
+    assert read_quarantine(spark, lake).count() == quarantined == 7
