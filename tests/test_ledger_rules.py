@@ -79,6 +79,7 @@ def test_amount_rounds_half_up_from_shortest_text(spark):
 
 
 def test_quoted_number_and_malformed_values_give_null_fields(spark):
+    # Deliberately corrupted messages, made up for this test.
     rows = [
         record(1, '{"op":"c","ts_ms":"5","after":{"transaction_id":"q","amount":"12.5","status":"SETTLED"}}', key="q"),
         record(2, "[]", key="x"),
@@ -95,6 +96,7 @@ def test_quoted_number_and_malformed_values_give_null_fields(spark):
 
 
 def test_field_wise_fallback_to_before_image(spark):
+    # A made-up update whose after image lost its amount.
     value = '{"op":"u","ts_ms":9,"before":{"transaction_id":"k","amount":5.0,"status":"SETTLED"},' \
             '"after":{"transaction_id":"k","amount":null,"status":"REFUNDED"}}'
     got = by_key(conformed_changes(records_df(spark, [record(1, value, key="k")])))
