@@ -88,3 +88,4 @@ def state_of(records: DataFrame, spec: ChangeTableSpec) -> DataFrame:
     conformed = conform(raw_log(records, spec), spec, meta=("source_partition", "source_offset"))
     latest = latest_per_key(conformed, spec.key)
     return latest.select(*spec.fields, "is_deleted", "source_ts_ms", "source_offset")
+

@@ -194,35 +194,31 @@ def source_contract_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of reconciliation counts for a full refresh.
 
-    Each layer contributes ``(metric, value)`` rows from its own aggregate;
-    a pivot over the fixed metric names turns them into one row.
+    Two passes over the records: one aggregate over the tagged changes
+    (records, valid, each reason) and one over the ledger (rows, deletes,
+    and the Gold totals, which are functions of the live rows: the number of
+    distinct groups, their transactions and net revenue).  A pivot over the
+    fixed metric names turns the two rows into one.
     """
     records = topic_records(spark, tables_dir)
-    tagged = tagged_changes(records)
-    ledger = ledger_of(records)
     reason = F.col(REASON)
-    layer_counts = tagged.agg(
+    layer_counts = tagged_changes(records).agg(
         F.count(F.lit(1)).alias("raw_records"),
         F.count_if(reason.isNull()).alias("valid_changes"),
         F.count_if(reason == "NULL_TRANSACTION_ID").alias("null_transaction_id"),
         F.count_if(reason == "INVALID_AMOUNT").alias("invalid_amount"),
         F.count_if(reason == "INVALID_STATUS").alias("invalid_status"),
     )
-    live = business_date(live_rows(ledger))
+    ledger = business_date(ledger_of(records))
+    live = ~F.col("is_deleted").eqNullSafe(True)
+    status, amount = F.col("status"), F.col("amount")
+    signed = F.when(status == "SETTLED", amount).when(status == "REFUNDED", -amount)
     ledger_counts = ledger.agg(
         F.count(F.lit(1)).alias("ledger_rows"),
         F.count_if(F.col("is_deleted").eqNullSafe(True)).alias("deleted_rows"),
-    )
-    gold_counts = daily_summary(ledger).agg(
-        F.count(F.lit(1)).alias("gold_rows"),
-        F.coalesce(F.sum("total_transactions"), F.lit(0)).alias("gold_transactions"),
-    )
-    status, amount = F.col("status"), F.col("amount")
-    money = live.agg(
-        F.coalesce(
-            F.sum(F.when(status == "SETTLED", amount).when(status == "REFUNDED", -amount)),
-            F.lit(0).cast("decimal(18,2)"),
-        ).alias("net_revenue")
+        F.count_distinct(F.when(live, F.struct("merchant_id", "transaction_date", "currency"))).alias("gold_rows"),
+        F.count_if(live).alias("gold_transactions"),
+        F.coalesce(F.sum(F.when(live, signed)), F.lit(0).cast("decimal(18,2)")).alias("net_revenue"),
     )
     names = [
         "raw_records", "valid_changes", "null_transaction_id", "invalid_amount", "invalid_status",
@@ -233,8 +229,7 @@ def refresh_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         pairs = ", ".join(f"'{c}', CAST(`{c}` AS DECIMAL(38,2))" for c in df.columns)
         return df.selectExpr(f"stack({len(df.columns)}, {pairs}) AS (metric, value)")
 
-    long = melt(layer_counts).unionByName(melt(ledger_counts)).unionByName(melt(gold_counts)).unionByName(melt(money))
-    wide = long.groupBy().pivot("metric", names).agg(F.first("value"))
+    wide = melt(layer_counts).unionByName(melt(ledger_counts)).groupBy().pivot("metric", names).agg(F.first("value"))
     return wide.select(
         *[F.col(n).cast("bigint").alias(n) for n in names[:-1]],
         F.col("net_revenue").cast("double").alias("net_revenue"),
