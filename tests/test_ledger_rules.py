@@ -176,3 +176,30 @@ def test_preview_orders_by_keys_with_nulls_first(spark, edge):
     assert got == [(None, "2026-01-01"), ("m1", "2026-01-01")]
     quarantine = tagged_changes(edge).filter("rejection_reason IS NOT NULL")
     assert [r["source_offset"] for r in table_preview(quarantine, ["source_partition", "source_offset"], 3).collect()] == [8, 9, 12]
+
+
+def test_whole_image_keeps_an_update_to_null(spark):
+    # A made-up update that clears the status.
+    value = '{"op":"u","ts_ms":9,"before":{"transaction_id":"k","amount":5.0,"status":"SETTLED"},' \
+            '"after":{"transaction_id":"k","amount":5.0,"status":null}}'
+    from tidemark.operators.changes import conform, raw_log
+
+    raw = raw_log(records_df(spark, [record(1, value, key="k")]), TRANSACTIONS)
+    assert conform(raw, TRANSACTIONS).first()["status"] == "SETTLED"
+    assert conform(raw, TRANSACTIONS, whole_image=True).first()["status"] is None
+    deleted = raw_log(records_df(spark, [change(2, "d", 9, "k", 5.0, "SETTLED")]), TRANSACTIONS)
+    assert conform(deleted, TRANSACTIONS, whole_image=True).first()["amount"] == Decimal("5.00")
+
+
+def test_null_merchant_rule_is_opt_in(spark):
+    from tidemark.ledger import NULL_MERCHANT_RULE, with_rules
+    from tidemark.operators.changes import conform, raw_log
+    from tidemark.operators.quality import tag_rejections
+
+    rows = [change(1, "c", 1, "a", 5.0, "SETTLED", merchant=None), change(2, "c", 1, "b", -1.0, "SETTLED", merchant=None)]
+    conformed = conform(raw_log(records_df(spark, rows), TRANSACTIONS), TRANSACTIONS)
+    default = {r["transaction_id"]: r["rejection_reason"] for r in tag_rejections(conformed, TRANSACTIONS).collect()}
+    strict_spec = with_rules(TRANSACTIONS, NULL_MERCHANT_RULE)
+    strict = {r["transaction_id"]: r["rejection_reason"] for r in tag_rejections(conformed, strict_spec).collect()}
+    assert default == {"a": None, "b": "INVALID_AMOUNT"}
+    assert strict == {"a": "NULL_MERCHANT_ID", "b": "INVALID_AMOUNT"}

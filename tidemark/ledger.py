@@ -7,6 +7,8 @@ ordering rules but carry no quality rules of their own.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import types as T
 
 from tidemark.spec import ChangeTableSpec, Constraint, Rule, image_schema
@@ -45,6 +47,16 @@ TRANSACTIONS = ChangeTableSpec(
     ),
 )
 
+# Optional rule: quarantine transactions without a merchant.  Not part of the
+# default rules; add it with ``with_rules(TRANSACTIONS, NULL_MERCHANT_RULE)``.
+NULL_MERCHANT_RULE = Rule("NULL_MERCHANT_ID", "merchant_id IS NULL")
+
+
+def with_rules(spec: ChangeTableSpec, *rules: Rule) -> ChangeTableSpec:
+    """The spec with more rules checked after its own, in order."""
+    return replace(spec, rules=spec.rules + tuple(rules))
+
+
 MERCHANTS = ChangeTableSpec(
     name="merchants",
     topic="paycore.public.merchants",

@@ -85,16 +85,31 @@ def resolve_image_field(name: str) -> Column:
     return F.coalesce(F.col(f"after_image.{name}"), F.col(f"before_image.{name}"))
 
 
-def conform(raw: DataFrame, spec: ChangeTableSpec, meta: tuple[str, ...] = META_COLUMNS) -> DataFrame:
-    """Typed rows: field-wise image resolution, money and time conversion.
+def resolve_whole_image(name: str) -> Column:
+    """The field of the after image if there is one, else of the before image.
 
-    A delete carries its values in the before image, so it keeps them.
-    ``is_deleted`` is true exactly when the operation is ``d``; a NULL
-    operation is an upsert.  Text columns are kept verbatim.
+    For tables whose columns may legitimately become NULL: an update to NULL
+    is kept instead of falling back to the old value.
     """
+    return F.when(F.col("after_image").isNotNull(), F.col(f"after_image.{name}")).otherwise(
+        F.col(f"before_image.{name}")
+    )
+
+
+def conform(raw: DataFrame, spec: ChangeTableSpec, meta: tuple[str, ...] = META_COLUMNS,
+            whole_image: bool = False) -> DataFrame:
+    """Typed rows: image resolution, money and time conversion.
+
+    By default each field comes from the after image, else the before image,
+    so a delete (which carries its values in the before image) keeps them;
+    ``whole_image`` takes one image whole instead.  ``is_deleted`` is true
+    exactly when the operation is ``d``; a NULL operation is an upsert.
+    Text columns are kept verbatim.
+    """
+    resolve = resolve_whole_image if whole_image else resolve_image_field
     cols: list[Column] = [F.col("cdc_operation"), F.col("source_ts_ms")]
     for name in spec.fields:
-        v = resolve_image_field(name)
+        v = resolve(name)
         if name in spec.money:
             v = to_money(v, spec.money[name])
         elif name in spec.timestamps:

@@ -62,9 +62,18 @@ def ingest_raw_log(spark: SparkSession, lake: Lakehouse, records: DataFrame, clo
     raw.write.mode("append").partitionBy("ingest_date").parquet(lake.raw_log)
 
 
-def read_raw_log(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """The raw log as a batch, columns in their documented order."""
+def read_raw_log(spark: SparkSession, lake: Lakehouse, ingested_from: str | None = None,
+                 ingested_to: str | None = None) -> DataFrame:
+    """The raw log as a batch, columns in their documented order.
+
+    Optional inclusive ``ingest_date`` bounds (``yyyy-MM-dd``) prune the
+    date partitions that are read.
+    """
     df = spark.read.schema(RAW_LOG_SCHEMA).parquet(lake.raw_log)
+    if ingested_from is not None:
+        df = df.filter(F.col("ingest_date") >= F.lit(ingested_from).cast("date"))
+    if ingested_to is not None:
+        df = df.filter(F.col("ingest_date") <= F.lit(ingested_to).cast("date"))
     return df.select(*[f.name for f in RAW_LOG_SCHEMA.fields])
 
 
