@@ -235,3 +235,24 @@ def test_replayed_micro_batch_changes_nothing(spark, lake):
     assert lake.ledger.current_version(spark) > versions
     assert rows(read_ledger(spark, lake)) == ledger
     assert read_quarantine(spark, lake).count() == quarantined == 7
+
+
+def test_history_metrics_count_inserted_and_replaced_keys(spark):
+    from tidemark.plans import runs
+    from data_dirs import tables_dir
+    from tidemark.plans.changefeed import split_records, topic_records
+
+    d = tables_dir("sf0.01")
+    hist = {r["version"]: r for r in runs.write_history(spark, d).collect()}
+    early, late = split_records(topic_records(spark, d), runs.SPLIT_AT)
+    first, second = ledger_of(early), ledger_of(late)
+    both = first.alias("f").join(second.alias("s"), "transaction_id")
+    replaced = both.filter(
+        F.struct("s.source_ts_ms", "s.source_offset") >= F.struct("f.source_ts_ms", "f.source_offset")
+    ).count()
+    inserted = second.join(first, "transaction_id", "left_anti").count()
+    assert hist[0]["operation"] == "CREATE" and hist[1]["operation"] == "MERGE"
+    assert hist[0]["operationMetrics"]["numOutputRows"] == str(first.count())
+    assert hist[1]["operationMetrics"]["numInserted"] == str(inserted)
+    assert hist[1]["operationMetrics"]["numUpdated"] == str(replaced)
+    assert hist[1]["operationMetrics"]["numOutputRows"] == str(ledger_of(topic_records(spark, d)).count())

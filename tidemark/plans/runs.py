@@ -114,19 +114,28 @@ def refresh_crash_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_quarantine(spark, lake)
 
 
-def _two_runs(spark: SparkSession, tables_dir: str, label: str, split_at: str = SPLIT_AT) -> Lakehouse:
-    """Raw log landed in two parts, the ledger job run after each."""
+def _two_runs(spark: SparkSession, tables_dir: str, label: str, split_at: str = SPLIT_AT,
+              incremental: bool = False) -> Lakehouse:
+    """Raw log landed in two parts, the ledger job run after each.
+
+    The second run reads the whole raw log, or with ``incremental`` only the
+    records landed since the first run.
+    """
     lake, (early, late) = _landed(spark, tables_dir, label, split_at)
     ingest_raw_log(spark, lake, early)
     run_ledger(spark, lake, read_raw_log(spark, lake))
     ingest_raw_log(spark, lake, late)
-    run_ledger(spark, lake, read_raw_log(spark, lake))
+    raw = read_raw_log(spark, lake)
+    if incremental:
+        new_ids = late.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+        raw = raw.join(new_ids.distinct(), ["source_partition", "source_offset"], "left_semi")
+    run_ledger(spark, lake, raw)
     return lake
 
 
 def write_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger write history after two runs, newest first."""
-    return read_history(spark, _two_runs(spark, tables_dir, "write_history"))
+    """Ledger write history after two runs (before and from the split), newest first."""
+    return read_history(spark, _two_runs(spark, tables_dir, "write_history", incremental=True))
 
 
 def stale_file_cleanup(spark: SparkSession, tables_dir: str,
