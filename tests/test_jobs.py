@@ -256,3 +256,18 @@ def test_history_metrics_count_inserted_and_replaced_keys(spark):
     assert hist[1]["operationMetrics"]["numInserted"] == str(inserted)
     assert hist[1]["operationMetrics"]["numUpdated"] == str(replaced)
     assert hist[1]["operationMetrics"]["numOutputRows"] == str(ledger_of(topic_records(spark, d)).count())
+
+
+def test_distinct_records_keeps_one_row_per_id_both_ways(spark):
+    from tidemark.sources.broker import distinct_records
+
+    recs = edge_case_records()
+    df = records_df(spark, recs + recs[:4] + recs[:2])
+    def by_id(rows_):
+        return sorted(rows_, key=lambda r: (r["topic"], r["partition"], r["offset"]))
+
+    for bound in (0, 1000):
+        out = distinct_records(df, max_broadcast_ids=bound)
+        assert out.columns == df.columns
+        assert by_id(out.collect()) == by_id(records_df(spark, recs).collect())
+    assert distinct_records(records_df(spark, recs)).count() == 25

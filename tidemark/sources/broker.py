@@ -113,11 +113,28 @@ def stream_topic(
     return reader.load().select(*RECORD_COLUMNS)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+# Largest set of duplicated record ids broadcast to split copies from the rest.
+BROADCAST_MAX_DUPLICATE_IDS = 2_000_000
+RECORD_ID = ["topic", "partition", "offset"]
+
+
+def distinct_records(records: DataFrame, max_broadcast_ids: int = BROADCAST_MAX_DUPLICATE_IDS) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Copies are equal in every column, so a plain ``distinct`` is exact.  It
-    plans a hash aggregate with a map-side partial step, so copies are
-    merged before the shuffle.
+    Copies are equal in every column, so deduplicating them is exact.  They
+    are rare, so rather than shuffling every message, the ids that occur
+    more than once are found first from a narrow aggregate of the three id
+    columns.  When that set is small enough to broadcast (it is counted),
+    records outside it pass through without any shuffle and only the
+    duplicated ones go through ``distinct``; otherwise everything does.
     """
-    return records.distinct()
+    dup_ids = records.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*RECORD_ID)
+    n = dup_ids.count()
+    if n == 0:
+        return records
+    if n > max_broadcast_ids:
+        return records.distinct()
+    dup = F.broadcast(dup_ids)
+    unique = records.join(dup, RECORD_ID, "left_anti")
+    copies = records.join(dup, RECORD_ID, "left_semi").distinct()
+    return unique.unionByName(copies).select(*records.columns)
