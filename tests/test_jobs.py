@@ -148,6 +148,7 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, lake, tmp_path)
 
 
 def test_scheduled_refresh_reads_only_new_records(spark, lake):
+    assert refresh(spark, lake).input_rows == 0 and lake.ledger.current_version(spark) is None
     recs = edge_case_records()
     ingest_raw_log(spark, lake, records_df(spark, recs[:12]))
     first = refresh(spark, lake)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.jobs import publish_gold, run_ledger
 from tidemark.plans.layout import RAW_LOG_SCHEMA, Lakehouse
+from tidemark.sources.tables import path_exists
 
 
 def raw_log_source(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,8 +59,10 @@ def refresh(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | N
     """One scheduled refresh: drain new raw-log files, then rebuild Gold.
 
     Runs must not overlap; the caller's scheduler runs one at a time.  A run
-    that finds no new records writes nothing.
+    that finds no new records (or no raw log yet) writes nothing.
     """
+    if not path_exists(spark, lake.raw_log):
+        return RefreshRun(0, 0, None)
     q = start_ledger_stream(spark, lake, {"availableNow": True}, max_files_per_trigger)
     q.awaitTermination()
     progress = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
