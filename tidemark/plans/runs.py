@@ -210,16 +210,16 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_log(spark, lake)
 
 
-def streaming_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_ledger_upsert(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Ledger and quarantine maintained micro-batch by micro-batch from the raw log.
 
-    The raw log is landed in two parts so the stream has more than one
-    file to take one micro-batch at a time.
+    The raw log is landed in two parts and the stream takes at most
+    ``files_per_batch`` files per micro-batch, so it runs several.
     """
     lake, (early, late) = _landed(spark, tables_dir, "streaming_ledger_upsert", SPLIT_AT)
     ingest_raw_log(spark, lake, early)
     ingest_raw_log(spark, lake, late)
-    start_ledger_stream(spark, lake, {"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+    start_ledger_stream(spark, lake, {"availableNow": True}, max_files_per_trigger=files_per_batch).awaitTermination()
     return _ledger(spark, lake)
 
 
