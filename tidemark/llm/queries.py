@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import benchmark_overlaps
+from tidemark.llm.language import fit_languages, page_languages
+from tidemark.llm.lines import dedup_lines
 from tidemark.llm.nearest import nearest_vectors
+from tidemark.llm.personal_data import KINDS, personal_data, spans_text
 from tidemark.llm.pieces import encode_texts
 from tidemark.llm.simhash import simhash_groups
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
@@ -55,6 +58,11 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "ids", F.size("ids").alias("n_ids"), "exact")
 
 
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one repeats."""
+    return dedup_lines(table(spark, tables_dir, "documents"), removed_col="removed_lines").select("doc_id", "text", "removed_lines")
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash_groups(table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2).select(
@@ -73,3 +81,19 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors.filter("vec_id % 20 = 0"), vectors, k=20).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's language from text, markup and address."""
+    model = fit_languages(table(spark, tables_dir, "documents"))
+    return page_languages(table(spark, tables_dir, "pages"), model).withColumnRenamed("id", "page_id")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts of strict matches and all spans."""
+    found = personal_data(table(spark, tables_dir, "documents"))
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size("strict") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(spans_text(F.col("strict")).cast("binary"), 256).alias("base_sha256"),
+        spans_text(F.concat("strict", "added")).alias("spans"), F.size("added").alias("n_added"))
