@@ -37,39 +37,36 @@ def deletion_variants(words: list[str]) -> np.ndarray:
     return np.append(without, before[-1]).view(np.int64)
 
 
-def _half_keys(words: Column, min_words: int) -> Column:
-    """Keys of which lines at most one word apart share one.
+def _half_keys(line: str, min_words: int) -> Column:
+    """Keys of which lines at most one word apart share one: by turns of a first and of a last half.
 
     One changed word leaves the first or the last half as it is.  Halves are
     those of the shorter line, so a line has keys for its own length and for
     the length below.
     """
-    n = F.size(words)
+    n = F.length(line) - F.length(F.replace(F.col(line), F.lit(" "), F.lit(""))) + 1
     keys = []
     for length in (n, n - 1):
         half = F.floor(length / 2).cast("int")
-        rest = length - half
-        keys.append(F.xxhash64(F.lit("first"), length, F.slice(words, 1, half)))
-        keys.append(F.xxhash64(F.lit("last"), length, F.slice(words, n - rest + 1, rest)))
+        keys.append(F.xxhash64(F.lit("first"), length, F.call_function("substring_index", F.col(line), F.lit(" "), half)))
+        keys.append(F.xxhash64(F.lit("last"), length, F.call_function("substring_index", F.col(line), F.lit(" "), half - length)))
     return F.when(n >= min_words, F.array(*keys)).when(n == min_words - 1, F.array(*keys[:2]))
 
 
 def _variant_batches(batches, min_words: int):
     for batch in batches:
         where, variants, gaps = [], [], []
-        for row, line in enumerate(batch.column(1)):
+        for row, (line, first, last) in enumerate(zip(*batch.columns[1:])):
             words = line.as_py().split(" ")
-            found = deletion_variants(words)
-            if len(words) < min_words:
-                found, at = found[-1:], [ITSELF]
-            else:
-                at = [*range(len(words)), ITSELF]
-            where.append(np.full(len(found), row))
-            variants.append(found)
-            gaps.extend(at)
-        rows = pa.array(np.concatenate(where) if where else np.zeros(0, np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(variants) if variants else np.zeros(0, np.int64)),
-                                          pa.array(gaps, pa.int32())], ["own", "variant", "gap"])
+            n, found = len(words), deletion_variants(words)
+            # With a shared first half the change is after it, with a shared last half before that.
+            at = np.arange((n - 1) // 2 if not last.as_py() else 0, n if first.as_py() else n // 2 + 1) if n >= min_words else np.zeros(0, int)
+            where.append(np.full(len(at) + 1, row))
+            variants.append(np.append(found[at], found[-1]))
+            gaps.append(np.append(at, ITSELF))
+        joined = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (where, variants, gaps)]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(joined[0])), pa.array(joined[1]), pa.array(joined[2], pa.int32())],
+                                         ["own", "variant", "gap"])
 
 
 def _verified(batches):
@@ -80,10 +77,13 @@ def _verified(batches):
 
 def _near_lines(classes: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
     """``own``: first places of lines that an earlier line is one word apart from."""
-    halves = classes.select("own", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("own").alias("a"), F.max("own").alias("b")).filter("a != b").select("half")
-    chosen = halves.join(shared, "half").select("own").distinct().select("own.*")
-    texts = materialize(lines.join(chosen, ["id", "copy", "line"]).select(F.struct("id", "copy", "line").alias("own"), "content").distinct(), "near-lines")
+    halves = classes.select("h1", F.posexplode("halves").alias("side", "half"))
+    shared = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).filter("a != b").select("half")
+    chosen = halves.join(shared, "half").groupBy("h1").agg(
+        F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last"))
+    chosen = classes.select("h1", "own.*").join(chosen, "h1").drop("h1")
+    texts = materialize(lines.join(chosen, ["id", "copy", "line"]).select(
+        F.struct("id", "copy", "line").alias("own"), "content", "first", "last").distinct(), "near-lines")
     variants = materialize(texts.mapInArrow(lambda b: _variant_batches(b, min_words), f"own {WHERE}, variant long, gap int"), "variants")
 
     # Lines that differ in the word at one place leave the same words and the
@@ -127,7 +127,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = rows.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("line", "content")).filter(F.trim("content") != "")
     spots = materialize(lines.select(
         "id", "copy", "line", F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
-        _half_keys(F.split("content", " "), min_words).alias("halves")), "lines")
+        _half_keys("content", min_words).alias("halves")), "lines")
     classes = spots.groupBy("h1", "h2").agg(F.min(F.struct("id", "copy", "line")).alias("own"), F.any_value("halves").alias("halves"))
     near = _near_lines(classes, lines, min_words).withColumn("near", F.lit(True))
     known = classes.select("h1", "h2", "own").join(near, "own", "left")

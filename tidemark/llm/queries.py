@@ -11,6 +11,7 @@ from tidemark.llm.decontamination import benchmark_overlaps
 from tidemark.llm.language import fit_languages, page_languages
 from tidemark.llm.lines import dedup_lines
 from tidemark.llm.nearest import nearest_vectors
+from tidemark.llm.passages import cut_repeated_passages
 from tidemark.llm.personal_data import KINDS, personal_data, spans_text
 from tidemark.llm.pieces import encode_texts
 from tidemark.llm.simhash import simhash_groups
@@ -97,3 +98,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(spans_text(F.col("strict")).cast("binary"), 256).alias("base_sha256"),
         spans_text(F.concat("strict", "added")).alias("spans"), F.size("added").alias("n_added"))
+
+
+def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes left after passages that earlier documents have."""
+    return cut_repeated_passages(table(spark, tables_dir, "documents"), length=50).drop("kept").withColumnRenamed("id", "doc_id")
