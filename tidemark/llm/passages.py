@@ -15,8 +15,9 @@ from tidemark.llm.storage import materialize
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that every power has an inverse
 POSITION_BITS = 20
 CHUNK = (1 << POSITION_BITS) - 1
-SORTED_AT_ONCE = 1 << 15
-ENTRY = np.dtype([("seed", "<i8"), ("span", "<i8"), ("id", "<i8"), ("start", "<i4"), ("count", "<i4")])
+ENTRY = np.dtype([("seed", "<i8"), ("span", "<i8"), ("id", "<i8"), ("start", "<i4"), ("count", "<u2"), ("anchor", "<u2")])
+HOT = 4096  # entries of one seed from which its windows are compared in a shuffle of their own
+PIECES = "bucket int, seed long, id long, start int, count int, anchor int, piece binary, h1 long, h2 long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -87,24 +88,43 @@ def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, mo
     return order
 
 
-def suffix_classes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A class number per start; equal numbers mean equal strings of ``length`` bytes, compared byte by byte."""
+def earlier_windows(data: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.ndarray, ids: np.ndarray,
+                    length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``entry, window`` of every window that an entry with a smaller id has too.
+
+    An entry's windows start at ``first`` and the ``count - 1`` bytes after it
+    and all hold its seed, which starts at ``anchor``.  The seeds' suffixes are
+    sorted once.  Windows that reach ``left`` bytes back from the seed are
+    equal when those bytes are, and no common extension between their suffixes
+    in sorted order falls below the rest of the window.  Equal hashes are
+    checked byte by byte.
+    """
     hashes = PrefixHashes(data)
-    order = np.argsort(starts, kind="stable")
-    order = order[np.argsort(starts[order], kind="stable")]
-    ranked = sort_suffixes(data, hashes, starts[order], length)
-    same = np.ones(max(len(ranked) - 1, 0), bool)
+    order = np.argsort(anchor, kind="stable")
+    ranked = sort_suffixes(data, hashes, anchor[order], length)
+    order = order[np.searchsorted(anchor[order], ranked)]
+    shared = common_extension(hashes, ranked[:-1], ranked[1:], length)
     for i in range(length):
-        same &= data[ranked[1:] + i] == data[ranked[:-1] + i]
-    classes = np.concatenate([[0], np.cumsum(~same)]) if len(ranked) else np.zeros(0, np.int64)
-    by_start = np.argsort(ranked, kind="stable")
-    out = np.empty(len(starts), np.int64)
-    out[order] = classes[by_start]
-    return out
+        differ = (shared > i) & (data[np.minimum(ranked[:-1] + i, len(data) - 1)] != data[np.minimum(ranked[1:] + i, len(data) - 1)])
+        shared[differ] = i
+    first, count, ids = first[order], count[order], ids[order]
+    reach = ranked - first
+    entries, windows = [], []
+    for left in range(int(reach.max(initial=-1)) + 1):
+        own = np.flatnonzero((left <= reach) & (left > reach - count))
+        runs = np.concatenate([[0], np.cumsum(shared < length - left)])[own]
+        before = hashes(ranked[own] - left, left)
+        least, at = _earliest([before, runs], ids[own], places=True)
+        gone = least < ids[own]
+        for i in range(1, left + 1):
+            gone &= data[ranked[own] - i] == data[ranked[own[at]] - i]
+        entries.append(order[own[gone]])
+        windows.append((reach[own] - left)[gone])
+    return (np.concatenate(entries), np.concatenate(windows)) if entries else (np.zeros(0, np.int64),) * 2
 
 
 def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
-    """``document, start, count, seed hash, span hash`` of runs of windows that share their least seed.
+    """``document, start, count, seed place, seed hash, span hash`` of runs of windows that share their least seed.
 
     A window is a string of ``length`` bytes inside one document, documents
     ending at ``ends``.  Its least seed, by hash, depends on its bytes alone,
@@ -112,7 +132,7 @@ def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) ->
     """
     n, width = len(data), length - seed + 1
     if n < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     hashes = PrefixHashes(data)
     seeds = _mixed(hashes(np.arange(n - seed + 1), seed))
     low = np.uint64(CHUNK)
@@ -131,7 +151,7 @@ def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) ->
     change, count = change[inside[change]], count[inside[change]]
     anchor = at[change]
     span = _mixed(hashes(change, count + length - 1) + (anchor - change).astype(np.uint64) * np.uint64(BASES[1]) + count.astype(np.uint64))
-    return doc[change], change, count, seeds[anchor], span
+    return doc[change], change, count, anchor, seeds[anchor], span
 
 
 def _blocks(texts: list[bytes], length: int):
@@ -154,16 +174,16 @@ def _blocks(texts: list[bytes], length: int):
         yield np.frombuffer(b"".join(parts), np.uint8), np.array(ends), np.array(origin)
 
 
-def _earliest(classes: list[np.ndarray], ids: np.ndarray) -> np.ndarray:
-    """For each row, the smallest id among rows equal in all ``classes``."""
+def _earliest(classes: list[np.ndarray], ids: np.ndarray, places: bool = False):
+    """For each row, the smallest id among rows equal in all ``classes``, and on request a row that has it."""
     order = np.lexsort((ids, *classes))
     new = np.zeros(len(ids), bool)
     new[:1] = True
     for c in classes:
         new[1:] |= c[order[1:]] != c[order[:-1]]
-    out = np.empty_like(ids)
-    out[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(ids) else ids
-    return out
+    at = np.empty(len(ids), np.int64)
+    at[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(ids) else order
+    return (ids[at], at) if places else ids[at]
 
 
 def _entry_batches(batches, length: int, seed: int, buckets: int):
@@ -173,10 +193,10 @@ def _entry_batches(batches, length: int, seed: int, buckets: int):
         texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch.column(1)]
         found = []
         for data, ends, origin in _blocks(texts, length):
-            doc, start, count, seeds, spans = seed_entries(data, ends, length, seed)
+            doc, start, count, anchor, seeds, spans = seed_entries(data, ends, length, seed)
             entries = np.empty(len(doc), ENTRY)
             entries["seed"], entries["span"], entries["count"] = seeds.view(np.int64), spans.view(np.int64), count
-            entries["id"] = ids[origin[doc, 0]]
+            entries["id"], entries["anchor"] = ids[origin[doc, 0]], anchor - start
             entries["start"] = start - np.concatenate([[0], ends[:-1]])[doc] + origin[doc, 1]
             found.append(entries)
         entries = np.concatenate(found) if found else np.empty(0, ENTRY)
@@ -208,69 +228,82 @@ def _judge_bucket(table: pa.Table) -> pa.Table:
     """Entries with an equal earlier one are gone; those whose seed has other surroundings elsewhere stay open."""
     entries = np.concatenate([_unpacked(p.as_py()) for p in table["entries"]])
     if table["bucket"][0].as_py() < 0:
-        gone, chosen = np.ones(len(entries), bool), entries
+        gone, hot = np.ones(len(entries), bool), np.zeros(len(entries), bool)
     else:
         gone = _earliest([entries["span"], entries["seed"]], entries["id"]) < entries["id"]
         order = np.argsort(entries["seed"], kind="stable")
         seeds, spans, ids = (entries[n][order] for n in ("seed", "span", "id"))
         first = np.flatnonzero(np.concatenate([[True], seeds[1:] != seeds[:-1]]))
-        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(seeds))))
+        size = np.diff(np.append(first, len(seeds)))
         mixed = (np.minimum.reduceat(spans, first) != np.maximum.reduceat(spans, first)) & (np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first))
-        open_ = np.empty(len(entries), bool)
-        open_[order] = mixed[group]
+        open_, hot = np.empty(len(entries), bool), np.empty(len(entries), bool)
+        open_[order], hot[order] = np.repeat(mixed, size), np.repeat(size > HOT, size)
         keep = gone | open_
-        gone, chosen = gone[keep], entries[keep]
-    return pa.table({"id": pa.array(chosen["id"]), "start": pa.array(chosen["start"]), "count": pa.array(chosen["count"]), "gone": pa.array(gone)})
+        gone, hot, entries = gone[keep], hot[keep], entries[keep]
+    return pa.table({n: pa.array(entries[n].astype(np.int64 if n in ("id", "seed") else np.int32)) for n in ("id", "start", "count", "anchor", "seed")}
+                    | {"gone": pa.array(gone), "hot": pa.array(hot)})
 
 
-def _window_batches(batches, length: int):
-    """Windows of open entries: their 128-bit hash, and whether an earlier document of the block has the same string."""
+def _open_batches(batches, length: int, buckets: int):
+    """Open entries with their bytes, by bucket of their seed; of hot seeds, every window's 128-bit hash instead."""
+    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
+    names = [x.split()[0] for x in PIECES.split(", ")]
     for batch in batches:
-        names = batch.schema.names
-        ids = batch.column(names.index("id")).to_numpy(zero_copy_only=False).astype(np.int64)
-        parts, own, starts, shown, size = [], [], [], [], 0
-
-        def judged():
-            data = np.frombuffer(b"".join(parts), np.uint8)
-            at, doc, real = (np.concatenate(x) for x in (starts, own, shown))
-            gone = _earliest([suffix_classes(data, at, length)], doc) < doc
-            hashes = [_mixed(PrefixHashes(data, base)(at, length)).view(np.int64) for base in BASES]
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, doc, real.astype(np.int32), gone)], ["h1", "h2", "id", "start", "gone"])
-
-        for row, (text, spots) in enumerate(zip(batch.column(names.index("text")), batch.column(names.index("spots")))):
+        at, rows, hot, own = {n: i for i, n in enumerate(batch.schema.names)}, [], [], []
+        for id_, text, spots in zip(*(batch.column(at[n]) for n in ("id", "text", "spots"))):
             text = text.as_py().encode("utf-8", "replace")
-            for spot in spots.as_py():
-                piece = text[spot["start"]:spot["start"] + spot["count"] + length - 1]
-                parts.append(piece)
-                starts.append(np.arange(spot["count"]) + size)
-                shown.append(np.arange(spot["count"]) + spot["start"])
-                own.append(np.full(spot["count"], ids[row]))
-                size += len(piece)
-                if size > 3 * SORTED_AT_ONCE:
-                    yield judged()
-                    parts, own, starts, shown, size = [], [], [], [], 0
-        if parts:
-            yield judged()
+            for s in spots.as_py():
+                piece = text[s["start"]:s["start"] + s["count"] + length - 1]
+                if s["hot"]:
+                    hot.append(piece)
+                    own.append((id_.as_py(), s["start"], s["count"]))
+                else:
+                    rows.append((s["seed"] % buckets, s["seed"], id_.as_py(), s["start"], s["count"], s["anchor"], piece, None, None))
+        columns = zip(*rows) if rows else [()] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        for n in range(0, len(hot), HOT):
+            data = np.frombuffer(b"".join(hot[n:n + HOT]), np.uint8)
+            ids, starts, counts = (np.array(x) for x in zip(*own[n:n + HOT]))
+            inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            places = inner + np.repeat(np.cumsum(counts + length - 1) - (counts + length - 1), counts)
+            hashes = [_mixed(PrefixHashes(data, base)(places, length)).view(np.int64) for base in BASES]
+            columns = {"id": np.repeat(ids, counts), "start": np.repeat(starts, counts) + inner, "h1": hashes[0], "h2": hashes[1]}
+            yield pa.RecordBatch.from_arrays([pa.array(columns[c], k) if c in columns else pa.nulls(len(inner), k) for c, k in zip(names, kinds)], names)
+
+
+def _compare_bucket(table: pa.Table, length: int) -> pa.Table:
+    """Runs of windows of a bucket's entries that an earlier document has, as ``id, start, count``."""
+    pieces = table["piece"].to_pylist()
+    data = np.frombuffer(b"".join([*pieces, bytes(length)]), np.uint8)  # so that the last suffixes are long enough
+    ends = np.cumsum([len(p) for p in pieces])
+    first = np.concatenate([[0], ends[:-1]])
+    ids, start, count, anchor = (table[n].to_numpy() for n in ("id", "start", "count", "anchor"))
+    entry, window = earlier_windows(data, first, count, first + anchor, ids, length)
+    place = np.unique((entry << 16) + window)
+    new = np.flatnonzero(np.diff(place, prepend=-2) != 1)
+    entry, window = place[new] >> 16, place[new] & 0xFFFF
+    return pa.table({"id": pa.array(ids[entry]), "start": pa.array((start[entry] + window).astype(np.int32)),
+                     "count": pa.array(np.diff(np.append(new, len(place))).astype(np.int32))})
 
 
 def _cut_batches(batches):
     for batch in batches:
-        names = batch.schema.names
-        rows = []
-        for text, spots in zip(batch.column(names.index("text")), batch.column(names.index("spots"))):
-            data, done, kept, runs = (text.as_py() or "").encode("utf-8", "replace"), 0, [], 0
-            last = -1
-            for spot in spots.as_py() or ():
-                if spot["start"] > last:
-                    kept.append(data[done:spot["start"]])
-                    runs += 1
-                done = last = max(last, spot["stop"])
-            kept.append(data[done:])
-            kept = b"".join(kept)
-            rows.append((len(data), len(data) - len(kept), runs, kept, hashlib.sha256(kept).hexdigest()))
+        at, rows = {n: i for i, n in enumerate(batch.schema.names)}, []
+        spots = batch.column(at["spots"])
+        starts, stops = (np.asarray(x) for x in spots.flatten().flatten())
+        ends = np.cumsum(np.asarray(spots.value_lengths().fill_null(0)))
+        for text, end, begin in zip(batch.column(at["text"]), ends, np.concatenate([[0], ends[:-1]])):
+            data = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
+            gone = np.zeros(len(data), bool)
+            if end > begin:
+                n = len(data) + 1
+                gone = np.cumsum(np.bincount(starts[begin:end], minlength=n) - np.bincount(stops[begin:end], minlength=n))[:-1] > 0
+            kept = data[~gone].tobytes()
+            rows.append((len(data), len(data) - len(kept), int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1)),
+                         kept, hashlib.sha256(kept).hexdigest()))
         columns = zip(*rows) if rows else [()] * 5
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(names.index("id")), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+        yield pa.RecordBatch.from_arrays([batch.column(at["id"]), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                                          ["id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
 
@@ -279,22 +312,23 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 20) -> Data
 
     Windows of ``length`` bytes are found by their least seed of ``seed``
     bytes.  A run of windows that is equal in an earlier document goes at
-    once.  Runs whose seed also stands in other surroundings are opened: a
-    suffix sort compares their windows within a block, and hashes of the
-    windows that are first in their block find earlier ones elsewhere.
+    once.  Runs whose seed also stands in other surroundings are opened: their
+    suffixes are sorted to compare window by window.  The windows of a seed
+    with very many different surroundings are compared by a shuffle on their
+    hashes instead, so that no task gets them all.
     """
-    spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = docs.mapInArrow(partial(_entry_batches, length=length, seed=seed, buckets=buckets), "bucket int, entries binary")
-    spots = materialize(entries.groupBy("bucket").applyInArrow(_judge_bucket, "id long, start int, count int, gone boolean"), "passage-runs")
-    opened = spots.filter("not gone").groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spots"))
-    windows = materialize(docs.join(opened, "id").mapInArrow(
-        partial(_window_batches, length=length), "h1 long, h2 long, id long, start int, gone boolean"), "passage-windows")
-    first = windows.filter("not gone").groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
-    later = windows.filter("not gone").join(first, ["h1", "h2"]).filter("first < id")
-    stop = lambda count: (F.col("start") + count + (length - 1)).alias("stop")
-    return (spots.filter("gone").select("id", "start", stop(F.col("count")))
-            .union(windows.filter("gone").select("id", "start", stop(F.lit(1)))).union(later.select("id", "start", stop(F.lit(1)))))
+    spots = materialize(entries.groupBy("bucket").applyInArrow(
+        _judge_bucket, "id long, start int, count int, anchor int, seed long, gone boolean, hot boolean"), "passage-runs")
+    opened = spots.filter("not gone").groupBy("id").agg(F.collect_list(F.struct("start", "count", "anchor", "seed", "hot")).alias("spots"))
+    pieces = materialize(docs.join(opened, "id").mapInArrow(partial(_open_batches, length=length, buckets=buckets), PIECES), "passage-pieces")
+    compared = pieces.filter("bucket is not null").groupBy("bucket").applyInArrow(lambda t: _compare_bucket(t, length), "id long, start int, count int")
+    windows = pieces.filter("bucket is null").select("id", "start", "h1", "h2")
+    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
+    later = windows.join(first, ["h1", "h2"]).filter("first < id").select("id", "start", F.lit(1).alias("count"))
+    return spots.filter("gone").select("id", "start", "count").union(compared).union(later).select(
+        "id", "start", (F.col("start") + F.col("count") + (length - 1)).alias("stop"))
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, seed: int = 20) -> DataFrame:
@@ -308,6 +342,6 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     count as one document: a passage found in one is cut from all at that place.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).filter("id is not null")
-    spots = repeated_passages(rows, length, seed).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spots"))
+    spots = repeated_passages(rows, length, seed).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spots"))
     return rows.join(spots, "id", "left").mapInArrow(
         _cut_batches, "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
