@@ -128,7 +128,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spots = materialize(lines.select(
         "id", "copy", "line", F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
         _half_keys("content", min_words).alias("halves")), "lines")
-    classes = spots.groupBy("h1", "h2").agg(F.min(F.struct("id", "copy", "line")).alias("own"), F.any_value("halves").alias("halves"))
+    classes = materialize(spots.groupBy("h1", "h2").agg(
+        F.min(F.struct("id", "copy", "line")).alias("own"), F.any_value("halves").alias("halves")), "line-classes")
     near = _near_lines(classes, lines, min_words).withColumn("near", F.lit(True))
     known = classes.select("h1", "h2", "own").join(near, "own", "left")
     return (spots.select("id", "copy", "line", "h1", "h2").join(known, ["h1", "h2"])
