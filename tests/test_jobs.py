@@ -8,9 +8,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from data_dirs import tables_dir
 from feed import change, edge_case_records, records_df
+from tidemark.functions.conversions import epoch_millis_date
 from tidemark.ledger import LEDGER_COLUMNS
-from tidemark.operators.upkeep import compact, delete_stale_files, stale_files
+from tidemark.operators.upkeep import compact, delete_stale_files, row_checksum, stale_files
+from tidemark.plans import runs
 from tidemark.plans.changefeed import ledger_of
 from tidemark.plans.jobs import (
     ingest_raw_log,
@@ -272,3 +275,29 @@ def test_distinct_records_keeps_one_row_per_id_both_ways(spark):
         assert out.columns == df.columns
         assert by_id(out.collect()) == by_id(records_df(spark, recs).collect())
     assert distinct_records(records_df(spark, recs)).count() == 25
+
+
+def test_refresh_publishes_gold_that_a_stopped_run_left_behind(spark, lake):
+    landed(spark, lake, edge_case_records())
+    refresh(spark, lake)
+    publish_version = lake.gold.current_version(spark)
+    ledger = lake.ledger.read(spark)
+    lake.ledger.write(ledger, lake.ledger.next_version(spark))
+    assert refresh(spark, lake).gold_version == publish_version + 1
+    assert refresh(spark, lake).gold_version is None
+
+
+def test_streamed_table_may_be_a_directory(spark, tmp_path):
+    source = spark.read.parquet(f"{tables_dir('sf0.001')}/change_messages.parquet")
+    source.repartition(3).write.parquet(f"{tmp_path}/change_messages.parquet")
+    assert runs.bronze_ingest(spark, str(tmp_path)).count() == runs.bronze_ingest(spark, tables_dir("sf0.001")).count() > 0
+
+
+def test_dates_of_impossible_times_are_null(spark):
+    row = spark.sql("select 1776000000000000000L as nanos, 0L as zero").select(epoch_millis_date(F.col("nanos")), epoch_millis_date(F.col("zero"))).first()
+    assert row[0] is None and str(row[1]) == "1970-01-01"
+
+
+def test_row_checksum_sees_a_moved_value(spark):
+    a, b = (spark.createDataFrame([r], "x string, y string") for r in (("a", None), (None, "a")))
+    assert row_checksum(a).first() != row_checksum(b).first()

@@ -45,8 +45,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def epoch_millis_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds; NULL stays NULL."""
-    return F.date_from_unix_date(F.floor(ms / MILLIS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch milliseconds; NULL for NULL and outside the years 1 to 9999."""
+    days = F.floor(ms / MILLIS_PER_DAY)
+    return F.date_from_unix_date(F.when(days.between(-719_162, 2_932_896), days).try_cast("int"))
 
 
 def utc_timestamp_literal(text: str) -> Column:

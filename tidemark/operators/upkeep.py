@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.quality import enforce_constraints
 from tidemark.sources.tables import VersionedTable, delete_file, written_this_run
+from tidemark.spec import Constraint
 
 DEFAULT_RETENTION_HOURS = 7 * 24
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -38,7 +41,7 @@ def row_checksum(df: DataFrame) -> DataFrame:
     One pass with partial aggregation; equal multisets give equal results,
     and different ones collide with negligible probability.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [c for name in df.columns for c in (F.col(name).isNull(), F.col(name))]  # hashes alone skip NULLs
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -56,10 +59,12 @@ class Compaction:
     version: int
 
 
-def compact(spark: SparkSession, table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact(spark: SparkSession, table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES,
+            constraints: Sequence[Constraint] = ()) -> Compaction:
     """Rewrites the current version as few files of about ``target_file_bytes``.
 
     Rows are unchanged; the check compares row checksums of both versions.
+    The write fails if a row breaks one of the table's ``constraints``.
     """
     current = table.current_version(spark)
     if current is None:
@@ -70,7 +75,7 @@ def compact(spark: SparkSession, table: VersionedTable, target_file_bytes: int =
     n = max(1, min(files_before or 1, math.ceil(total_bytes / target_file_bytes)))
     before = table.read(spark, current)
     version = table.next_version(spark)
-    table.write(before.repartition(n), version)
+    table.write(enforce_constraints(before.repartition(n), constraints), version)
     after = table.read(spark, version)
     files_after = data_files(spark, table.version_path(version)).count()
     c0, c1 = row_checksum(before).first(), row_checksum(after).first()

@@ -31,6 +31,7 @@ from tidemark.operators.quality import (
 from tidemark.operators.summary import SUMMARY_COLUMNS, daily_summary
 from tidemark.operators.upsert import INSERTED, UPDATED, latest_per_key, merge_upsert
 from tidemark.plans.layout import (
+    GOLD_SOURCE_SCHEMA,
     HISTORY_SCHEMA,
     LEDGER_SCHEMA,
     QUARANTINE_SCHEMA,
@@ -239,15 +240,24 @@ def publish_gold(spark: SparkSession, lake: Lakehouse) -> int:
     result goes to a new version partitioned by ``transaction_date`` (one
     file per date), so readers switch only once it is complete.
     """
+    source = lake.ledger.current_version(spark)
     ledger = read_ledger(spark, lake)
     if ledger is None:
         ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     version = lake.gold.next_version(spark)
     summary = daily_summary(ledger).repartition("transaction_date")
     lake.gold.write(summary, version, ["transaction_date"])
+    built = spark.createDataFrame([(source,)], GOLD_SOURCE_SCHEMA)
+    lake.gold_source.write(built, lake.gold_source.next_version(spark))
     return version
 
 
+def gold_is_current(spark: SparkSession, lake: Lakehouse) -> bool:
+    """Whether Gold was built from the ledger's current version."""
+    built = lake.gold_source.read(spark)
+    return built is not None and built.first()["ledger_version"] == lake.ledger.current_version(spark)
+
+
 def read_gold(spark: SparkSession, lake: Lakehouse, version: int | None = None) -> DataFrame | None:
     df = lake.gold.read(spark, version)
     return None if df is None else df.select(*SUMMARY_COLUMNS)

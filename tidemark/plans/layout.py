@@ -67,6 +67,8 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+GOLD_SOURCE_SCHEMA = T.StructType([T.StructField("ledger_version", T.LongType())])
+
 RAW_LOG_SCHEMA = raw_log_schema(TRANSACTIONS)
 
 
@@ -103,6 +105,11 @@ class Lakehouse:
     def ledger(self) -> VersionedTable:
         return VersionedTable(self._p("silver/transactions"), LEDGER_SCHEMA)
 
+    @property
+    def gold_source(self) -> VersionedTable:
+        """The ledger version that Gold was last built from."""
+        return VersionedTable(self._p("_checkpoints/gold_source"), GOLD_SOURCE_SCHEMA)
+
     @property
     def gold(self) -> VersionedTable:
         return VersionedTable(self._p("gold/merchant_daily_summary"), SUMMARY_SCHEMA)

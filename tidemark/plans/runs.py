@@ -157,7 +157,7 @@ def stale_file_cleanup(spark: SparkSession, tables_dir: str,
 def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrites the ledger as fewer files and reports row and file counts."""
     lake = _full_refresh(spark, tables_dir, "ledger_compaction")
-    c = compact(spark, lake.ledger)
+    c = compact(spark, lake.ledger, constraints=TRANSACTIONS.constraints)
     append_history(spark, lake, c.version, "OPTIMIZE", {"numOutputRows": str(c.rows_after)})
     return spark.createDataFrame(
         [(c.rows_before, c.rows_after, c.files_before, c.files_after, c.same_rows)],
@@ -196,7 +196,12 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_land(spark: SparkSession, tables_dir: str, lake: Lakehouse, records_filter=None) -> None:
-    src = stream_records(spark, tables_dir, file_glob=f"{CHANGE_MESSAGES}.parquet")
+    table = f"{tables_dir}/{CHANGE_MESSAGES}.parquet"
+    one = spark.read.parquet(table).select("_metadata.file_name").first()
+    if one and one["file_name"] == f"{CHANGE_MESSAGES}.parquet":  # a single file, which only its folder can stream
+        src = stream_records(spark, tables_dir, file_glob=f"{CHANGE_MESSAGES}.parquet")
+    else:
+        src = stream_records(spark, table)
     if records_filter is not None:
         src = src.filter(records_filter)
     q = start_ingest(src, lake, {"availableNow": True})

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.jobs import publish_gold, run_ledger
+from tidemark.plans.jobs import gold_is_current, publish_gold, run_ledger
 from tidemark.plans.layout import RAW_LOG_SCHEMA, Lakehouse
 from tidemark.sources.tables import path_exists
 
@@ -59,7 +59,8 @@ def refresh(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | N
     """One scheduled refresh: drain new raw-log files, then rebuild Gold.
 
     Runs must not overlap; the caller's scheduler runs one at a time.  A run
-    that finds no new records (or no raw log yet) writes nothing.
+    that finds no new records (or no raw log yet) writes nothing, unless an
+    earlier run stopped before it published Gold.
     """
     if not path_exists(spark, lake.raw_log):
         return RefreshRun(0, 0, None)
@@ -67,5 +68,5 @@ def refresh(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | N
     q.awaitTermination()
     progress = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
     rows = sum(int(p["numInputRows"]) for p in progress)
-    gold = publish_gold(spark, lake) if rows or lake.gold.current_version(spark) is None else None
+    gold = None if gold_is_current(spark, lake) else publish_gold(spark, lake)
     return RefreshRun(len(progress), rows, gold)
