@@ -236,7 +236,7 @@ def test_replayed_micro_batch_changes_nothing(spark, lake):
     q = start_ledger_stream(spark, lake, max_files_per_trigger=1)
     q.awaitTermination()
     assert any(p["numInputRows"] > 0 for p in q.recentProgress)
-    assert lake.ledger.current_version(spark) > versions
+    assert lake.ledger.current_version(spark) == versions
     assert rows(read_ledger(spark, lake)) == ledger
     assert read_quarantine(spark, lake).count() == quarantined == 7
 

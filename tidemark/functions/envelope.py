@@ -22,12 +22,20 @@ SHAPE_MALFORMED = "malformed"
 
 
 def envelope_schema(image: T.StructType) -> T.StructType:
-    """The change envelope for a row image: before, after, op and ts_ms."""
+    """The change envelope for a row image: before, after, op and ts_ms.
+
+    Text members are declared as variants, because Spark's JSON reader puts
+    any JSON value into a string column; :func:`choose_envelope` then keeps
+    those that are JSON strings.
+    """
+    read_as = T.StructType(
+        [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in image.fields]
+    )
     return T.StructType(
         [
-            T.StructField("before", image, True),
-            T.StructField("after", image, True),
-            T.StructField("op", T.StringType(), True),
+            T.StructField("before", read_as, True),
+            T.StructField("after", read_as, True),
+            T.StructField("op", T.VariantType(), True),
             T.StructField("ts_ms", T.LongType(), True),
         ]
     )
@@ -39,43 +47,71 @@ def message_schema(image: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("payload", env, True), *env.fields])
 
 
+def wrap_json(text: Column) -> Column:
+    """JSON text as the only element of an array inside a complete object.
+
+    Spark's parsers stop after the first JSON value.  Inside the wrapper,
+    text after that value breaks the object or adds an element, so both show.
+    """
+    return F.concat(F.lit('{"message":['), F.coalesce(text, F.lit("")), F.lit('],"complete":true}'))
+
+
 def decode_utf8(c: Column) -> Column:
     """Binary to text; invalid UTF-8 sequences become U+FFFD, NULL stays NULL."""
     return F.make_valid_utf8(c.cast("string"))
 
 
 def parse_message(text: Column, image: T.StructType) -> Column:
-    """Parses JSON text with :func:`message_schema`.
+    """Parses JSON text with :func:`message_schema`, still in its wrapper.
 
-    Malformed or non-object text yields NULL fields; a member of the wrong
-    JSON type (a quoted number where a number belongs) yields NULL for that
-    member only.  NULL and empty text are parsed as the JSON literal
-    ``null``, which gives the same all-NULL struct as malformed text (Spark
-    4.1's generated code mishandles the NULL struct it returns otherwise).
+    A member of the wrong JSON type (a quoted number where a number belongs)
+    yields NULL for that member only.
     """
-    safe = F.coalesce(F.when(F.length(text) > 0, text), F.lit("null"))
-    return F.from_json(safe, message_schema(image), JSON_OPTIONS)
+    wrapper = T.StructType(
+        [T.StructField("message", T.ArrayType(message_schema(image))), T.StructField("complete", T.BooleanType())]
+    )
+    return F.from_json(wrap_json(text), wrapper, JSON_OPTIONS)
+
 
+def json_string(v: Column) -> Column:
+    """The text of a variant that is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
-def choose_envelope(parsed: Column) -> Column:
+
+def choose_envelope(parsed: Column, image: T.StructType) -> Column:
     """The ``payload`` member when it is an object, else the top-level object.
 
-    ``payload`` parses to a non-NULL struct exactly when it is a JSON object.
-    Written as ``coalesce``; the equivalent ``CASE WHEN`` over the parsed
-    struct trips a code-generation fault in Spark 4.1.
+    ``parsed`` is :func:`parse_message` of the text.  Every field is NULL
+    unless the text is exactly one JSON object.
     """
-    bare = F.struct(
-        parsed["before"].alias("before"),
-        parsed["after"].alias("after"),
-        parsed["op"].alias("op"),
-        parsed["ts_ms"].alias("ts_ms"),
+    whole = parsed["complete"] & (F.size(parsed["message"]) == 1)
+    message = F.get(parsed["message"], F.when(whole, F.lit(0)))
+    wrapped = message["payload"].isNotNull()
+
+    def member(name: str) -> Column:
+        return F.when(wrapped, message["payload"][name]).otherwise(message[name])
+
+    def row_image(name: str) -> Column:
+        value = member(name)
+        fields = [
+            (json_string(value[f.name]) if f.dataType == T.StringType() else value[f.name]).alias(f.name)
+            for f in image.fields
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
+
+    return F.struct(
+        row_image("before").alias("before"),
+        row_image("after").alias("after"),
+        json_string(member("op")).alias("op"),
+        member("ts_ms").alias("ts_ms"),
     )
-    return F.coalesce(parsed["payload"], bare)
 
 
 def parse_variant(value: Column) -> Column:
-    """Message bytes as a variant; NULL for NULL, invalid UTF-8 or invalid JSON."""
-    return F.try_parse_json(decode_utf8(value))
+    """Message bytes as a variant; NULL unless they are exactly one JSON value."""
+    parsed = F.try_parse_json(wrap_json(decode_utf8(value)))
+    single = F.try_variant_get(parsed, "$.message[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(parsed, "$.message[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

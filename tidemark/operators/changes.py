@@ -51,6 +51,21 @@ def raw_log_schema(spec: ChangeTableSpec) -> T.StructType:
     )
 
 
+def conformed_schema(spec: ChangeTableSpec) -> T.StructType:
+    """Schema of conformed changes, and so of the table kept from them."""
+    return T.StructType(
+        [
+            T.StructField("cdc_operation", T.StringType()),
+            T.StructField("source_ts_ms", T.LongType()),
+            *[T.StructField(name, spec.conformed_type(name)) for name in spec.fields],
+            T.StructField("is_deleted", T.BooleanType()),
+            T.StructField("ingested_at", T.TimestampType()),
+            T.StructField("source_partition", T.IntegerType()),
+            T.StructField("source_offset", T.LongType()),
+        ]
+    )
+
+
 def raw_log(records: DataFrame, spec: ChangeTableSpec, clock: Column | None = None) -> DataFrame:
     """Decodes and parses broker records into raw-log rows.
 
@@ -65,7 +80,8 @@ def raw_log(records: DataFrame, spec: ChangeTableSpec, clock: Column | None = No
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
-    parsed = evaluate_once(decoded, _env=choose_envelope(parse_message(F.col("raw_json"), spec.image)))
+    message = evaluate_once(decoded, _message=parse_message(F.col("raw_json"), spec.image))
+    parsed = evaluate_once(message, _env=choose_envelope(F.col("_message"), spec.image))
     return parsed.select(
         "kafka_key",
         F.col("_env.op").alias("cdc_operation"),

@@ -48,12 +48,11 @@ def fee_revenue(ledger: DataFrame, intervals: DataFrame, max_broadcast: int = BR
     """Settled volume, fees and net after fees per merchant, UTC day and currency.
 
     Fees are the exact decimal sum of ``amount * fee_percentage`` with the
-    rate in effect at ``created_at``; transactions whose merchant has no
-    known rate are counted in ``unpriced_transactions`` and add no fee.
+    rate in effect at ``created_at``.  Transactions without a merchant, a
+    creation time or a known rate are counted in ``unpriced_transactions``
+    and add no fee, so the volumes add up to everything settled.
     """
-    settled = business_date(live_rows(ledger)).filter(
-        (F.col("status") == SETTLED) & F.col("merchant_id").isNotNull() & F.col("created_at").isNotNull()
-    ).select(
+    settled = business_date(live_rows(ledger)).filter(F.col("status") == SETTLED).select(
         "merchant_id", "transaction_date", "currency", "amount",
         F.unix_millis(F.col("created_at")).alias("_t"),
     )

@@ -133,25 +133,14 @@ def late_changes(valid: DataFrame, key: str, rows_per_chunk: int = 100_000) -> D
     capture time (NULL counts as smallest); ``newer_ts_ms`` is the greatest
     such capture time.  This is a running maximum in offset order per key.
 
-    To keep a key with millions of changes from landing in one task, each
-    key's offsets are cut into chunks of about ``rows_per_chunk`` rows
-    (chunk width from the key's count and offset span).  The running maximum
-    is taken inside each chunk, the chunks' maxima are carried forward over
-    a small per-key table of chunks, and the two are combined.
+    To keep a key with millions of changes from landing in one task, offsets
+    are cut into chunks of ``rows_per_chunk``; offsets are unique within a
+    broker partition, so that bounds a chunk's rows.  The running maximum is
+    taken inside each chunk, the chunks' maxima are carried forward over a
+    small per-key table of chunks, and the two are combined.
     """
     rows = valid.filter(F.col(key).isNotNull()).select(key, "source_offset", "source_ts_ms", "cdc_operation")
-    stats = rows.groupBy(key).agg(
-        F.min("source_offset").alias("_lo"),
-        F.max("source_offset").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    width = F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_chunk))),
-    )
-    chunked = rows.join(stats, key).withColumn(
-        "_chunk", F.floor((F.col("source_offset") - F.col("_lo")) / width)
-    ).drop("_lo", "_hi", "_n")
+    chunked = rows.withColumn("_chunk", F.floor(F.col("source_offset") / rows_per_chunk))
 
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("source_offset").rowsBetween(Window.unboundedPreceding, -1)
     chunked = chunked.withColumn("_prior_in_chunk", F.max("source_ts_ms").over(in_chunk))

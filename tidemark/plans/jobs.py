@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.ledger import LEDGER_COLUMNS, TRANSACTIONS
+from tidemark.ledger import TRANSACTIONS
 from tidemark.operators.changes import conform, raw_log
 from tidemark.operators.quality import (
     enforce_constraints,
@@ -29,17 +29,15 @@ from tidemark.operators.quality import (
     valid_changes,
 )
 from tidemark.operators.summary import SUMMARY_COLUMNS, daily_summary
-from tidemark.operators.upsert import INSERTED, UPDATED, latest_per_key, merge_upsert
+from tidemark.operators.upsert import INSERTED, UPDATED, has_newer, latest_per_key, merge_upsert
 from tidemark.plans.layout import (
     GOLD_SOURCE_SCHEMA,
     HISTORY_SCHEMA,
-    LEDGER_SCHEMA,
-    QUARANTINE_SCHEMA,
-    RAW_LOG_SCHEMA,
     Lakehouse,
 )
 from tidemark.sources.broker import distinct_records
 from tidemark.sources.tables import read_appended
+from tidemark.spec import ChangeTableSpec
 
 ID_COLUMNS = ["source_partition", "source_offset"]
 
@@ -47,13 +45,14 @@ ID_COLUMNS = ["source_partition", "source_offset"]
 def ingest_raw_log(spark: SparkSession, lake: Lakehouse, records: DataFrame, clock: Column | None = None) -> None:
     """Batch ingest of broker records into the raw log, each record once.
 
-    ``records`` must hold one topic.  Records already in the raw log are
+    Only records of the table's topic are taken.  Records already in the raw log are
     skipped, so the job can be rerun or fed overlapping inputs.  Only held
     ids within the batch's offset range are read for that check, which the
     Parquet scan prunes by row-group statistics (offsets grow with time).
     """
-    raw = raw_log(distinct_records(records), TRANSACTIONS, clock)
-    held = read_appended(spark, lake.raw_log, RAW_LOG_SCHEMA)
+    records = records.filter(F.col("topic") == lake.spec.topic)
+    raw = raw_log(distinct_records(records), lake.spec, clock)
+    held = read_appended(spark, lake.raw_log, lake.raw_log_schema)
     if held is not None:
         lo, hi = records.agg(F.min("offset"), F.max("offset")).first()
         if lo is None:
@@ -70,17 +69,19 @@ def read_raw_log(spark: SparkSession, lake: Lakehouse, ingested_from: str | None
     Optional inclusive ``ingest_date`` bounds (``yyyy-MM-dd``) prune the
     date partitions that are read.
     """
-    df = spark.read.schema(RAW_LOG_SCHEMA).parquet(lake.raw_log)
+    df = read_appended(spark, lake.raw_log, lake.raw_log_schema)
+    if df is None:
+        df = spark.createDataFrame([], lake.raw_log_schema)
     if ingested_from is not None:
         df = df.filter(F.col("ingest_date") >= F.lit(ingested_from).cast("date"))
     if ingested_to is not None:
         df = df.filter(F.col("ingest_date") <= F.lit(ingested_to).cast("date"))
-    return df.select(*[f.name for f in RAW_LOG_SCHEMA.fields])
+    return df.select(*lake.raw_log_schema.names)
 
 
-def tag_batch(raw: DataFrame) -> DataFrame:
+def tag_batch(raw: DataFrame, spec: ChangeTableSpec = TRANSACTIONS) -> DataFrame:
     """Conformed and rule-tagged changes of a raw-log batch."""
-    return tag_rejections(conform(raw, TRANSACTIONS), TRANSACTIONS)
+    return tag_rejections(conform(raw, spec), spec)
 
 
 def quarantine_rejects(spark: SparkSession, lake: Lakehouse, tagged: DataFrame, clock: Column | None = None) -> int:
@@ -93,14 +94,14 @@ def quarantine_rejects(spark: SparkSession, lake: Lakehouse, tagged: DataFrame,
     there is nothing new; returns the number of rows appended.
     """
     rejects = rejected_changes(tagged, clock).dropDuplicates(ID_COLUMNS)
-    held = read_appended(spark, lake.quarantine, QUARANTINE_SCHEMA)
+    held = read_appended(spark, lake.quarantine, lake.quarantine_schema)
     if held is not None:
         lo, hi = rejects.agg(F.min("source_offset"), F.max("source_offset")).first()
         if lo is None:
             return 0
         held_ids = held.filter(F.col("source_offset").between(lo, hi)).select(*ID_COLUMNS)
         rejects = rejects.join(held_ids, ID_COLUMNS, "left_anti")
-    out = rejects.select(*[f.name for f in QUARANTINE_SCHEMA.fields]).persist(StorageLevel.MEMORY_AND_DISK)
+    out = rejects.select(*lake.quarantine_schema.names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = out.count()
         if n:
@@ -127,27 +128,27 @@ MERGE_BROADCAST_MIN_LEDGER_BYTES = 256 * 1024 * 1024
 LEDGER_ROW_BYTES = 120
 
 
-def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame, force: bool = False) -> LedgerWrite | None:
+def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame) -> LedgerWrite | None:
     """Merges the batch's latest valid change per key into a new ledger version.
 
     Creates the ledger when it is absent, even from an empty batch, so
-    readers always find one.  A batch without valid changes leaves an
-    existing ledger as it is (unless ``force``).
+    readers always find one.  A batch without a change that is new to
+    an existing ledger leaves it as it is.
     """
-    latest = latest_per_key(valid_changes(tagged), TRANSACTIONS.key).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = latest_per_key(valid_changes(tagged), lake.spec.key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = latest.count()
-        if n == 0 and not force and lake.ledger.current_version(spark) is not None:
-            return None
-        return merge_batch(spark, lake, latest, source_rows=n)
+        return merge_batch(spark, lake, latest, source_rows=latest.count())
     finally:
         latest.unpersist()
 
 
 def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_rows: int | None = None,
-                broadcast_max_rows: int = MERGE_BROADCAST_MAX_ROWS, record_history: bool = True) -> LedgerWrite:
+                broadcast_max_rows: int = MERGE_BROADCAST_MAX_ROWS) -> LedgerWrite | None:
     """Writes ``current ledger ⊕ latest`` (one row per key) as a new version.
 
+    Nothing is written, and None returned, if the ledger already holds every
+    key of ``latest`` as new or newer: a replay costs no rewrite.
+
     When ``source_rows`` (the counted size of ``latest``) is within
     ``broadcast_max_rows`` and the ledger is many times larger, the ledger is
     merged without being shuffled; otherwise both sides shuffle on the key
@@ -159,10 +160,13 @@ def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_
     """
     current_version = lake.ledger.current_version(spark)
     current = lake.ledger.read(spark, current_version) if current_version is not None else None
+    if current is not None and not has_newer(latest, current, lake.spec.key):
+        return None
+    columns = lake.ledger_schema.names
     version = lake.ledger.next_version(spark)
     if current is None:
         operation = "CREATE"
-        merged = latest.select(*LEDGER_COLUMNS, F.lit(True).alias(INSERTED), F.lit(False).alias(UPDATED))
+        merged = latest.select(*columns, F.lit(True).alias(INSERTED), F.lit(False).alias(UPDATED))
     else:
         operation = "MERGE"
         small = source_rows is not None and source_rows <= broadcast_max_rows
@@ -170,19 +174,18 @@ def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_
             ledger_bytes = lake.ledger.size_bytes(spark, current_version)
             small = ledger_bytes >= max(MERGE_BROADCAST_MIN_LEDGER_BYTES,
                                         source_rows * LEDGER_ROW_BYTES * MERGE_BROADCAST_MIN_RATIO)
-        merged = merge_upsert(current.select(*LEDGER_COLUMNS), latest.select(*LEDGER_COLUMNS), TRANSACTIONS.key,
-                              LEDGER_COLUMNS, with_flags=True, broadcast_source=small)
+        merged = merge_upsert(current.select(*columns), latest.select(*columns), lake.spec.key,
+                              columns, with_flags=True, broadcast_source=small)
     obs = Observation(f"ledger_write_{version}")
     observed = merged.observe(
         obs,
         F.count(F.lit(1)).alias("numOutputRows"),
         F.count_if(F.col(INSERTED)).alias("numInserted"),
         F.count_if(F.col(UPDATED)).alias("numUpdated"),
-    ).select(*LEDGER_COLUMNS)
-    lake.ledger.write(enforce_constraints(observed, TRANSACTIONS.constraints), version)
+    ).select(*columns)
+    lake.ledger.write(enforce_constraints(observed, lake.spec.constraints), version)
     metrics = {k: str(v) for k, v in obs.get.items()}
-    if record_history:
-        append_history(spark, lake, version, operation, metrics)
+    append_history(spark, lake, version, operation, metrics)
     return LedgerWrite(version, operation, metrics)
 
 
@@ -205,7 +208,7 @@ def run_ledger(spark: SparkSession, lake: Lakehouse, raw: DataFrame, clock: Colu
     released after; if an executor is lost its partitions are recomputed
     from the raw-log files.
     """
-    tagged = tag_batch(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tag_batch(raw, lake.spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine_rejects(spark, lake, tagged, clock)
         return write_ledger(spark, lake, tagged)
@@ -215,13 +218,13 @@ def run_ledger(spark: SparkSession, lake: Lakehouse, raw: DataFrame, clock: Colu
 
 def read_ledger(spark: SparkSession, lake: Lakehouse) -> DataFrame | None:
     df = lake.ledger.read(spark)
-    return None if df is None else df.select(*LEDGER_COLUMNS)
+    return None if df is None else df.select(*lake.ledger_schema.names)
 
 
 def read_quarantine(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    df = read_appended(spark, lake.quarantine, QUARANTINE_SCHEMA)
+    df = read_appended(spark, lake.quarantine, lake.quarantine_schema)
     if df is None:
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+        return spark.createDataFrame([], lake.quarantine_schema)
     return df
 
 
@@ -243,7 +246,7 @@ def publish_gold(spark: SparkSession, lake: Lakehouse) -> int:
     source = lake.ledger.current_version(spark)
     ledger = read_ledger(spark, lake)
     if ledger is None:
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+        ledger = spark.createDataFrame([], lake.ledger_schema)
     version = lake.gold.next_version(spark)
     summary = daily_summary(ledger).repartition("transaction_date")
     lake.gold.write(summary, version, ["transaction_date"])

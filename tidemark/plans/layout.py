@@ -15,34 +15,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from tidemark.ledger import TRANSACTIONS
-from tidemark.operators.changes import raw_log_schema
+from tidemark.operators.changes import conformed_schema, raw_log_schema
 from tidemark.sources.tables import VersionedTable
+from tidemark.spec import ChangeTableSpec
 
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("cdc_operation", T.StringType()),
-        T.StructField("source_ts_ms", T.LongType()),
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("merchant_id", T.StringType()),
-        T.StructField("amount", T.DecimalType(18, 2)),
-        T.StructField("currency", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("is_deleted", T.BooleanType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("source_partition", T.IntegerType()),
-        T.StructField("source_offset", T.LongType()),
-    ]
-)
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        *LEDGER_SCHEMA.fields,
-        T.StructField("rejection_reason", T.StringType()),
-        T.StructField("quarantined_at", T.TimestampType()),
-    ]
-)
+LEDGER_SCHEMA = conformed_schema(TRANSACTIONS)
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -69,41 +46,62 @@ HISTORY_SCHEMA = T.StructType(
 
 GOLD_SOURCE_SCHEMA = T.StructType([T.StructField("ledger_version", T.LongType())])
 
-RAW_LOG_SCHEMA = raw_log_schema(TRANSACTIONS)
-
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Table locations under one root directory."""
+    """Table locations of one captured table under a root directory.
+
+    Several specifications can share a root: each has its own raw log,
+    ledger, quarantine, history and checkpoints.
+    """
 
     root: str
+    spec: ChangeTableSpec = TRANSACTIONS
 
     def _p(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    @property
+    def raw_log_schema(self) -> T.StructType:
+        return raw_log_schema(self.spec)
+
+    @property
+    def ledger_schema(self) -> T.StructType:
+        return conformed_schema(self.spec)
+
+    @property
+    def quarantine_schema(self) -> T.StructType:
+        reason, at = T.StructField("rejection_reason", T.StringType()), T.StructField("quarantined_at", T.TimestampType())
+        return T.StructType([*self.ledger_schema.fields, reason, at])
+
+    @property
+    def has_daily_summary(self) -> bool:
+        """Only transactions are summed up per merchant and day."""
+        return self.spec.name == TRANSACTIONS.name
+
     @property
     def raw_log(self) -> str:
-        return self._p("bronze/transactions")
+        return self._p(f"bronze/{self.spec.name}")
 
     @property
     def raw_log_checkpoint(self) -> str:
-        return self._p("_checkpoints/bronze_transactions")
+        return self._p(f"_checkpoints/bronze_{self.spec.name}")
 
     @property
     def refresh_checkpoint(self) -> str:
-        return self._p("_checkpoints/refresh_transactions")
+        return self._p(f"_checkpoints/refresh_{self.spec.name}")
 
     @property
     def quarantine(self) -> str:
-        return self._p("quarantine/transactions")
+        return self._p(f"quarantine/{self.spec.name}")
 
     @property
     def history(self) -> str:
-        return self._p("history/transactions")
+        return self._p(f"history/{self.spec.name}")
 
     @property
     def ledger(self) -> VersionedTable:
-        return VersionedTable(self._p("silver/transactions"), LEDGER_SCHEMA)
+        return VersionedTable(self._p(f"silver/{self.spec.name}"), self.ledger_schema)
 
     @property
     def gold_source(self) -> VersionedTable:

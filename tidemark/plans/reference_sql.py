@@ -338,11 +338,11 @@ versions AS (
 settled AS (
   SELECT *, epoch_us(created_at) // 1000 AS t FROM (
     SELECT *, {_utc_date_of_micros('created_at')} AS transaction_date FROM live
-  ) WHERE status = 'SETTLED' AND merchant_id IS NOT NULL AND created_at IS NOT NULL
+  ) WHERE status = 'SETTLED'
 ),
 priced AS (
   SELECT s.merchant_id, s.transaction_date, s.currency, s.amount, s.source_partition, s.source_offset,
-    (SELECT fee_percentage FROM versions v WHERE v.merchant_id = s.merchant_id
+    (SELECT fee_percentage FROM versions v WHERE v.merchant_id = s.merchant_id AND s.t IS NOT NULL
      ORDER BY (v.source_ts_ms <= s.t) DESC,
               CASE WHEN v.source_ts_ms <= s.t THEN v.source_ts_ms END DESC,
               CASE WHEN v.source_ts_ms <= s.t THEN v.source_offset END DESC,

@@ -172,7 +172,7 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     change per (day, key) is computed in one windowed pass and persisted;
     each step then merges one day into a new ledger version, so every step
     starts from a written table and the plan never grows with the number of
-    batches.  These convergence steps are not audited in the write history.
+    batches.  The replay finds nothing newer, so it rewrites nothing.
     """
     lake, (records,) = _landed(spark, tables_dir, "late_change_replay")
     ingest_raw_log(spark, lake, records)
@@ -189,7 +189,7 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         days = sorted(sizes, reverse=True)
         for d in days + days:
             batch = per_day.filter(F.col("batch_day") == F.lit(d)).select(*LEDGER_COLUMNS)
-            merge_batch(spark, lake, batch, source_rows=sizes[d], record_history=False)
+            merge_batch(spark, lake, batch, source_rows=sizes[d])
     finally:
         per_day.unpersist()
     return _ledger(spark, lake)
@@ -215,16 +215,17 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_log(spark, lake)
 
 
-def streaming_ledger_upsert(spark: SparkSession, tables_dir: str, files_per_batch: int = 8) -> DataFrame:
+def streaming_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger and quarantine maintained micro-batch by micro-batch from the raw log.
 
-    The raw log is landed in two parts and the stream takes at most
-    ``files_per_batch`` files per micro-batch, so it runs several.
+    The raw log is landed in two parts.  The stream drains each and resumes
+    from its checkpoint for the second, so ledger rewrites do not grow with
+    the number of files.
     """
     lake, (early, late) = _landed(spark, tables_dir, "streaming_ledger_upsert", SPLIT_AT)
-    ingest_raw_log(spark, lake, early)
-    ingest_raw_log(spark, lake, late)
-    start_ledger_stream(spark, lake, {"availableNow": True}, max_files_per_trigger=files_per_batch).awaitTermination()
+    for landed in (early, late):
+        ingest_raw_log(spark, lake, landed)
+        start_ledger_stream(spark, lake, {"availableNow": True}).awaitTermination()
     return _ledger(spark, lake)
 
 

@@ -1,58 +1,42 @@
 """Continuous ingest of a change topic into the raw log (Structured Streaming).
 
-The query decodes and parses each record, drops copies of a record already
-seen (exact copies share ``(partition, offset)``), and appends Parquet files
-partitioned by ``ingest_date``.  Progress and the deduplication state live in
-the checkpoint, so a stopped query resumes where it committed: nothing is
-lost and nothing is written twice.  The file sink commits each micro-batch
-through its own log, and batch readers of the raw log see committed files
-only.
+Each micro-batch goes through the batch ingest, which appends the records
+whose ``(partition, offset)`` the raw log does not hold.  So a micro-batch
+replayed after a failure, a restart and a backfill beside the stream all
+leave one row per record, and the query keeps no state but its read position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.ledger import TRANSACTIONS
-from tidemark.operators.changes import raw_log
+from tidemark.plans.jobs import ingest_raw_log
 from tidemark.plans.layout import Lakehouse
-from tidemark.spec import ChangeTableSpec
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def raw_log_stream(records: DataFrame, spec: ChangeTableSpec = TRANSACTIONS, clock: Column | None = None) -> DataFrame:
-    """The raw-log rows of a record stream, one per ``(partition, offset)``.
-
-    Deduplication keeps one small state entry per record id (in the
-    checkpointed state store; use the RocksDB provider for large topics).
-    No watermark is used, because it would drop records that arrive late.
-    """
-    topic = records.filter(F.col("topic") == spec.topic)
-    return raw_log(topic, spec, clock).dropDuplicates(["source_partition", "source_offset"])
-
-
 def start_ingest(
     records: DataFrame,
     lake: Lakehouse,
     trigger: dict | None = None,
-    spec: ChangeTableSpec = TRANSACTIONS,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Starts the raw-log ingest; every 5 seconds unless ``trigger`` says otherwise.
 
-    Pass ``{"availableNow": True}`` to drain what is there and stop.
+    ``records`` may hold several topics; the lakehouse's specification picks
+    its own.  Pass ``{"availableNow": True}`` to drain what is there and stop.
     """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        ingest_raw_log(batch.sparkSession, lake, batch)
+
     w = (
-        raw_log_stream(records, spec)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("ingest_date")
+        records.writeStream.foreachBatch(append)
         .option("checkpointLocation", lake.raw_log_checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
     if query_name:
         w = w.queryName(query_name)
-    return w.start(lake.raw_log)
+    return w.start()

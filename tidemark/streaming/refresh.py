@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.jobs import gold_is_current, publish_gold, run_ledger
-from tidemark.plans.layout import RAW_LOG_SCHEMA, Lakehouse
+from tidemark.plans.layout import Lakehouse
 from tidemark.sources.tables import path_exists
 
 
 def raw_log_source(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_LOG_SCHEMA)
+    reader = spark.readStream.schema(lake.raw_log_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(lake.raw_log)
-    return df.select(*[f.name for f in RAW_LOG_SCHEMA.fields])
+    return df.select(*lake.raw_log_schema.names)
 
 
 def start_ledger_stream(
@@ -68,5 +68,6 @@ def refresh(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | N
     q.awaitTermination()
     progress = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
     rows = sum(int(p["numInputRows"]) for p in progress)
-    gold = None if gold_is_current(spark, lake) else publish_gold(spark, lake)
+    due = lake.has_daily_summary and not gold_is_current(spark, lake)
+    gold = publish_gold(spark, lake) if due else None
     return RefreshRun(len(progress), rows, gold)
