@@ -37,12 +37,13 @@ def latest_per_key(changes: DataFrame, key: str, within: Sequence[str] = ()) ->
     )
 
 
-def has_newer(source: DataFrame, target: DataFrame, key: str) -> bool:
+def has_newer(source: DataFrame, target: DataFrame, key: str, source_rows: int | None = None) -> bool:
     """Whether ``source`` holds a key that ``target`` lacks or has an older change of.
 
     Both are unique on ``key``.  A greater capture time than any in the
     target settles it from one column; only late or replayed changes need
-    the join, which reads the key and order columns.
+    the join, which reads the key and order columns.  ``source_rows`` saves
+    counting a source whose size is known.
     """
     newest = source.agg(F.max(TS)).first()[0]
     if newest is not None:
@@ -52,7 +53,7 @@ def has_newer(source: DataFrame, target: DataFrame, key: str) -> bool:
     t = target.select(F.col(key).alias("_k"), order_key(F.col(TS), F.col(OFFSET)).alias("_t_order"))
     s = source.select(F.col(key).alias("_k"), order_key(F.col(TS), F.col(OFFSET)).alias("_s_order"))
     settled = s.join(t, "_k").filter(F.col("_t_order") >= F.col("_s_order"))
-    return settled.count() < source.count()
+    return settled.count() < (source.count() if source_rows is None else source_rows)
 
 
 def merge_upsert(

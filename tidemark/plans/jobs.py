@@ -160,7 +160,7 @@ def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_
     """
     current_version = lake.ledger.current_version(spark)
     current = lake.ledger.read(spark, current_version) if current_version is not None else None
-    if current is not None and not has_newer(latest, current, lake.spec.key):
+    if current is not None and not has_newer(latest, current, lake.spec.key, source_rows):
         return None
     columns = lake.ledger_schema.names
     version = lake.ledger.next_version(spark)
