@@ -95,7 +95,10 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Rows that repeat that id all stay, and so do rows with a NULL id.
+    """
     groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
     extra = groups.filter("id != group").select(F.col("id").alias("_extra_id"))
     return docs.join(extra, docs[id_col] == extra["_extra_id"], "left_anti")

@@ -164,8 +164,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     ``labels`` holds ``id, toxic`` (0 or 1).  Of them the ``max_examples``
     with the smallest hashes are used, and of those that share their smallest
-    sentence hash, as near copies do, only one.  The terms are those whose share of
-    toxic examples differs from the overall one by ``min_z`` standard errors.
+    sentence hash, as near copies do, only the one with the smallest id.  The
+    terms are those whose share of toxic examples differs from the overall one
+    by ``min_z`` standard errors.
     Without labelled documents every text scores one half.
     """
     chosen = labels.select(F.col("id").cast("long").alias("_id"), F.col("toxic").cast("int").alias("toxic")).dropna().orderBy(
@@ -173,7 +174,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(
         F.broadcast(chosen), F.col("id") == F.col("_id")).select(
         "id", "text", "toxic", F.array_min(F.transform(F.split("text", r"[.\n]"), lambda x: F.xxhash64(x))).alias("sign"))
-    sample = materialize(sample, "labelled").dropDuplicates(["sign"]).select("id", "text", "toxic")
+    sample = materialize(sample.groupBy("sign").agg(F.min(F.struct("id", "toxic", "text")).alias("kept")).select(
+        "kept.id", "kept.text", "kept.toxic"), "labelled")
     n, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return ToxicityModel(Vectorizer({}), [], k)
