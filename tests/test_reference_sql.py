@@ -47,6 +47,11 @@ CASES = {
     "merchant_fee_revenue": (reports.merchant_fee_revenue, R.MERCHANT_FEE_REVENUE_SQL),
     "account_currency_mismatch": (reports.account_currency_mismatch, R.ACCOUNT_CURRENCY_MISMATCH_SQL),
     "refund_latency": (reports.refund_latency_report, R.REFUND_LATENCY_SQL),
+    "merchant_status_history": (reports.merchant_status_history, R.MERCHANT_STATUS_HISTORY_SQL),
+    "settlement_journal": (reports.settlement_journal, R.SETTLEMENT_JOURNAL_SQL),
+    "source_reconciliation": (reports.source_reconciliation, R.SOURCE_RECONCILIATION_SQL),
+    "delivery_quality_daily": (reports.delivery_quality_daily, R.DELIVERY_QUALITY_SQL),
+    "image_schema_drift": (reports.image_schema_drift, R.IMAGE_SCHEMA_DRIFT_SQL),
 }
 
 SLOW = {"late_change_replay"}

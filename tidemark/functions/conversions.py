@@ -50,6 +50,11 @@ def epoch_millis_date(ms: Column) -> Column:
     return F.date_from_unix_date(F.when(days.between(-719_162, 2_932_896), days).try_cast("int"))
 
 
+def epoch_millis_timestamp(ms: Column) -> Column:
+    """Instant of epoch milliseconds; NULL for NULL and outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms))
+
+
 def utc_timestamp_literal(text: str) -> Column:
     """A timestamp literal; text without a zone is read as UTC."""
     if not re.search(r"(Z|[+-]\d{2}:\d{2})$", text):

@@ -9,12 +9,16 @@ partial aggregation so hot keys are combined before they move.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.conversions import epoch_millis_date, utc_date
 from tidemark.functions.envelope import (
     SHAPE_BARE,
+    SHAPE_MALFORMED,
+    SHAPE_TOMBSTONE,
     SHAPE_WRAPPED,
     decode_utf8,
     envelope_shape,
@@ -24,6 +28,7 @@ from tidemark.functions.envelope import (
     variant_typed_member,
 )
 from tidemark.operators.quality import REASON
+from tidemark.spec import ChangeTableSpec
 
 NUMERIC_JSON = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
@@ -112,6 +117,65 @@ def redeliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_quality(records: DataFrame) -> DataFrame:
+    """Records, exact copies, re-deliveries and shares of bad shapes per topic and UTC broker day.
+
+    A re-delivery counts on its own day.  Their number is that of the day's
+    messages less those delivered for the first time, so a message delivered
+    very often is only ever a group to aggregate.
+    """
+    message = F.concat(F.sha2("key", 256), F.sha2("value", 256))  # NULL if either is
+    distinct = (
+        _shaped(records)
+        .select("topic", "partition", "offset", utc_date(F.col("timestamp")).alias("broker_date"), "shape", message.alias("message"))
+        .groupBy("topic", "partition", "offset", "broker_date", "shape", "message")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    first = distinct.filter(F.col("message").isNotNull()).groupBy("topic", "message").agg(
+        F.min(F.struct("offset", "partition", "broker_date")).alias("first"))
+    new = first.groupBy("topic", F.col("first.broker_date").alias("broker_date")).agg(F.count(F.lit(1)).alias("new"))
+    daily = distinct.groupBy("topic", "broker_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("exact_copies"),
+        F.count("message").alias("messages"),
+        F.avg((F.col("shape") == SHAPE_MALFORMED).cast("int")).alias("malformed_share"),
+        F.avg((F.col("shape") == SHAPE_TOMBSTONE).cast("int")).alias("tombstone_share"),
+    )
+    return daily.join(new, ["topic", "broker_date"], "left").select(
+        "topic", "broker_date", "records", "exact_copies", (F.col("messages") - F.coalesce("new", F.lit(0))).alias("redeliveries"),
+        "malformed_share", "tombstone_share")
+
+
+def json_type(v: Column) -> Column:
+    """Name of a variant's JSON type; NULL and JSON null give ``null``."""
+    kind = F.schema_of_variant(v)
+    named = F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+    named = named.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+    return F.when(kind.isNull() | (kind == "VOID"), "null").otherwise(F.coalesce(named, F.lit("number")))
+
+
+def image_fields(records: DataFrame, specs: Sequence[ChangeTableSpec]) -> DataFrame:
+    """Fields that row images carry, by JSON type, with how often and since when.
+
+    A record's image is its after image, or its before image if there is no
+    other.  ``is_known`` tells whether one of ``specs`` reads the field.
+    """
+    parsed = evaluate_once(records, _v=parse_variant(F.col("value")))
+    env = variant_envelope(F.col("_v"))
+    members = F.coalesce(*[F.try_variant_get(env, f"$.{side}", "map<string,variant>") for side in ("after", "before")])
+    fields = F.transform(F.map_entries(members), lambda e: F.struct(e["key"].alias("field_name"), json_type(e["value"]).alias("json_type")))
+    found = parsed.select("topic", "partition", "offset", "timestamp", fields.alias("fields")).distinct()
+    known = F.lit(False)
+    for spec in specs:
+        known = known | ((F.col("topic") == spec.topic) & F.col("field_name").isin(spec.fields))
+    return (
+        found.select("topic", "timestamp", F.inline("fields"))
+        .groupBy("topic", "field_name", "json_type")
+        .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .withColumn("is_known", known)
+    )
+
+
 def timestamp_ties(valid: DataFrame, key: str) -> DataFrame:
     """Keys whose valid changes share a capture millisecond.
 

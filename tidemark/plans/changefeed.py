@@ -68,15 +68,19 @@ def tagged_changes(records: DataFrame, clock: Column | None = None) -> DataFrame
     return tag_rejections(conformed_changes(records, clock), TRANSACTIONS)
 
 
+def valid_of(records: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Valid conformed changes; copies of a record are not merged."""
+    conformed = conform(raw_log(records, TRANSACTIONS, clock), TRANSACTIONS).select(*LEDGER_COLUMNS)
+    return valid_changes(tag_rejections(conformed, TRANSACTIONS))
+
+
 def ledger_of(records: DataFrame, clock: Column | None = None) -> DataFrame:
     """The current-state ledger over ``records``: newest valid change per key.
 
     Equal to folding the records in any batching, so it is the reference
     result for the written ledger.  No copy deduplication is needed here.
     """
-    conformed = conform(raw_log(records, TRANSACTIONS, clock), TRANSACTIONS).select(*LEDGER_COLUMNS)
-    valid = valid_changes(tag_rejections(conformed, TRANSACTIONS))
-    return latest_per_key(valid, TRANSACTIONS.key).select(*LEDGER_COLUMNS)
+    return latest_per_key(valid_of(records, clock), TRANSACTIONS.key).select(*LEDGER_COLUMNS)
 
 
 def state_of(records: DataFrame, spec: ChangeTableSpec) -> DataFrame:

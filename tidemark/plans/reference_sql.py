@@ -393,3 +393,94 @@ SELECT merchant_id, refund_date, CAST(count(*) AS BIGINT) AS refunds,
   quantile_disc(h, 0.5) AS latency_p50_hours, quantile_disc(h, 0.95) AS latency_p95_hours,
   max(h) AS latency_max_hours
 FROM lat GROUP BY merchant_id, refund_date"""
+
+MERCHANT_STATUS_HISTORY_SQL = f"""WITH {changes_ctes(MERCHANTS)},
+newest AS (
+  SELECT *, (status, fee_percentage, is_deleted) AS tracked FROM conformed WHERE merchant_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY merchant_id, source_ts_ms ORDER BY source_offset DESC) = 1
+),
+versions AS (
+  SELECT *, make_timestamp(source_ts_ms * 1000) AS valid_from FROM newest
+  WINDOW w AS (PARTITION BY merchant_id ORDER BY source_ts_ms NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR tracked IS DISTINCT FROM lag(tracked) OVER w
+)
+SELECT merchant_id, status, fee_percentage, is_deleted, valid_from, lead(valid_from) OVER w AS valid_to,
+  row_number() OVER w = count(*) OVER (PARTITION BY merchant_id) AS is_current, source_ts_ms
+FROM versions WINDOW w AS (PARTITION BY merchant_id ORDER BY source_ts_ms NULLS FIRST)"""
+
+SETTLEMENT_JOURNAL_SQL = TRANSACTION_LAYERS + f""", held AS (
+  SELECT transaction_id, source_ts_ms, source_offset, merchant_id, currency,
+    CASE WHEN NOT is_deleted AND status IN ('SETTLED', 'REFUNDED') THEN amount ELSE 0 END AS sales,
+    CASE WHEN NOT is_deleted AND status = 'REFUNDED' THEN amount ELSE 0 END AS refunds
+  FROM tagged WHERE rejection_reason IS NULL
+),
+steps AS (
+  SELECT *, lag(merchant_id) OVER w AS old_merchant, lag(currency) OVER w AS old_currency,
+    lag(sales) OVER w AS old_sales, lag(refunds) OVER w AS old_refunds
+  FROM held WINDOW w AS (PARTITION BY transaction_id ORDER BY source_ts_ms NULLS FIRST, source_offset)
+),
+entries AS (
+  SELECT source_ts_ms, merchant_id, currency, sales, refunds FROM steps
+  UNION ALL
+  SELECT source_ts_ms, old_merchant, old_currency, -old_sales, -old_refunds FROM steps WHERE old_sales IS NOT NULL
+)
+SELECT {_utc_date_of_millis('source_ts_ms')} AS booking_date, merchant_id, currency,
+  sum(sales) AS sales, sum(refunds) AS refunds, sum(sales) - sum(refunds) AS net
+FROM entries GROUP BY 1, 2, 3 HAVING sum(sales) <> 0 OR sum(refunds) <> 0"""
+
+
+def _reconciliation_sql(spec: ChangeTableSpec, columns: tuple[str, ...], newer: str) -> str:
+    key = spec.key
+    values = "\nUNION ALL\n".join(
+        f"""SELECT '{spec.name}', s.{key}, '{c}', 'VALUE', {newer} FROM ({_state_sql(spec)}) s
+WHERE NOT s.is_deleted AND s.{key} IN (SELECT {key} FROM {spec.name})
+  AND NOT EXISTS (SELECT 1 FROM {spec.name} e WHERE e.{key} = s.{key} AND e.{c} IS NOT DISTINCT FROM s.{c})"""
+        for c in columns
+    )
+    return f"""SELECT '{spec.name}' AS table_name, coalesce(s.{key}, e.{key}) AS row_key, CAST(NULL AS VARCHAR) AS column_name,
+  CASE WHEN s.{key} IS NULL THEN 'MISSING_IN_CHANGES' WHEN s.is_deleted THEN 'DELETED' ELSE 'MISSING_IN_EXPORT' END AS difference,
+  false AS changed_since_export
+FROM ({_state_sql(spec)}) s FULL JOIN (SELECT DISTINCT {key} FROM {spec.name}) e ON e.{key} = s.{key}
+WHERE s.{key} IS NULL OR (s.is_deleted AND e.{key} IS NOT NULL) OR (NOT s.is_deleted AND e.{key} IS NULL)
+UNION ALL
+{values}"""
+
+
+SOURCE_RECONCILIATION_SQL = "\nUNION ALL\n".join([
+    _reconciliation_sql(MERCHANTS, ("name", "fee_percentage", "status", "created_at"),
+                        "coalesce(s.updated_at > (SELECT max(updated_at) FROM merchants m WHERE m.merchant_id = s.merchant_id), false)"),
+    _reconciliation_sql(ACCOUNTS, ("merchant_id", "currency", "created_at"), "false"),
+])
+
+DELIVERY_QUALITY_SQL = f"""WITH {_RECORD_SHAPES},
+counted AS (
+  SELECT *, key IS NOT NULL AND value IS NOT NULL
+      AND row_number() OVER (PARTITION BY topic, key, value ORDER BY "offset", "partition") > 1 AS again
+  FROM shaped
+),
+stored AS (SELECT topic, {_utc_date_of_micros('"timestamp"')} AS broker_date, count(*) AS n FROM change_messages GROUP BY 1, 2)
+SELECT c.topic, s.broker_date, count(*) AS records, any_value(s.n) - count(*) AS exact_copies, count_if(again) AS redeliveries,
+  avg(CAST(shape = 'malformed' AS INT)) AS malformed_share, avg(CAST(shape = 'tombstone' AS INT)) AS tombstone_share
+FROM counted c JOIN stored s ON s.topic = c.topic AND s.broker_date = {_utc_date_of_micros('c."timestamp"')}
+GROUP BY 1, 2"""
+
+_KNOWN_FIELDS = " OR ".join(
+    f"topic = '{s.topic}' AND field_name IN ({', '.join(repr(f) for f in s.fields)})" for s in (TRANSACTIONS, MERCHANTS, ACCOUNTS))
+
+IMAGE_SCHEMA_DRIFT_SQL = f"""WITH {_RECORD_SHAPES},
+envs AS (
+  SELECT topic, "timestamp", CASE WHEN json_type(v, '$.payload') = 'OBJECT' THEN json_extract(v, '$.payload') ELSE CAST(v AS JSON) END AS e
+  FROM all_records WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+),
+images AS (
+  SELECT topic, "timestamp", CASE WHEN json_type(e, '$.after') = 'OBJECT' THEN json_extract(e, '$.after')
+    WHEN json_type(e, '$.before') = 'OBJECT' THEN json_extract(e, '$.before') END AS image
+  FROM envs
+),
+members AS (SELECT topic, "timestamp", image, unnest(json_keys(image)) AS field_name FROM images WHERE image IS NOT NULL),
+typed AS (SELECT *, json_type(image, '$."' || field_name || '"') AS t FROM members)
+SELECT topic, field_name,
+  CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+         WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+  count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen, any_value({_KNOWN_FIELDS}) AS is_known
+FROM typed GROUP BY 1, 2, 3"""

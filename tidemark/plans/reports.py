@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, TRANSACTIONS
 from tidemark.operators.changes import conform, inspect_raw_log, raw_log
 from tidemark.operators.fees import fee_intervals, fee_revenue
+from tidemark.operators.history import settlement_journal as journal_of, version_history
 from tidemark.operators.joins import join_dimension_keys
 from tidemark.operators.profiling import (
     capture_lag,
+    delivery_quality,
+    image_fields,
     late_changes,
     operation_counts,
     recovered_rejections,
@@ -28,6 +31,7 @@ from tidemark.operators.profiling import (
     timestamp_ties,
 )
 from tidemark.operators.quality import REASON, constraint_report as constraints_broken, table_audit, valid_changes
+from tidemark.operators.reconcile import reconcile
 from tidemark.operators.summary import business_date, daily_summary
 from tidemark.operators.upsert import live_rows, merge_upsert, table_preview, tombstones
 from tidemark.plans.changefeed import (
@@ -40,6 +44,7 @@ from tidemark.plans.changefeed import (
     state_of,
     tagged_changes,
     topic_records,
+    valid_of,
 )
 
 SPLIT_AT = "2026-04-16T00:00:00Z"
@@ -270,3 +275,32 @@ def refund_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from first settlement to first refund, per merchant and refund day."""
     valid = valid_changes(tagged_changes(topic_records(spark, tables_dir)))
     return refund_latency(valid, TRANSACTIONS.key)
+
+
+def merchant_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant's status and fee rate over time, one row per version."""
+    changes = conform(raw_log(topic_records(spark, tables_dir, MERCHANTS), MERCHANTS), MERCHANTS,
+                      meta=("source_partition", "source_offset"))
+    return version_history(changes, MERCHANTS.key, ["status", "fee_percentage"])
+
+
+def settlement_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and refunds booked on the day each was captured, per merchant and currency."""
+    return journal_of(valid_of(topic_records(spark, tables_dir)), TRANSACTIONS.key)
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants and accounts rebuilt from their changes against the source's exports."""
+    compared = [reconcile(state_of(topic_records(spark, tables_dir, spec), spec), read_table(spark, tables_dir, spec.name), spec)
+                for spec in (MERCHANTS, ACCOUNTS)]
+    return compared[0].union(compared[1])
+
+
+def delivery_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies, re-deliveries, malformed and tombstone shares per topic and broker day."""
+    return delivery_quality(all_records(spark, tables_dir))
+
+
+def image_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that the captured rows carry, and since when."""
+    return image_fields(all_records(spark, tables_dir), (TRANSACTIONS, MERCHANTS, ACCOUNTS))
