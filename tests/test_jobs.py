@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from data_dirs import tables_dir
@@ -30,6 +32,7 @@ from tidemark.plans.jobs import (
 )
 from tidemark.plans.layout import Lakehouse
 from tidemark.sources.broker import stream_records
+from tidemark.spec import Constraint
 from tidemark.streaming.ingest import start_ingest
 from tidemark.streaming.refresh import refresh
 
@@ -74,6 +77,17 @@ def test_empty_and_all_invalid_batches_leave_a_readable_ledger(spark, lake):
     assert read_quarantine(spark, lake).count() == 1
 
 
+def test_run_that_fails_at_the_ledger_has_written_the_quarantine_once(spark, lake):
+    raw = landed(spark, lake, edge_case_records())
+    failing = replace(lake, spec=replace(lake.spec, constraints=(Constraint("stopped", "false"),)))
+    with pytest.raises(PySparkException):
+        run_ledger(spark, failing, raw)
+    assert read_ledger(spark, lake) is None
+    assert read_quarantine(spark, lake).count() == 7
+    run_ledger(spark, lake, raw)
+    assert read_quarantine(spark, lake).count() == 7
+
+
 def test_crash_between_quarantine_and_ledger_recovers(spark, lake):
     raw = landed(spark, lake, edge_case_records())
     quarantine_rejects(spark, lake, tag_batch(raw))

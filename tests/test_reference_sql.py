@@ -51,6 +51,8 @@ CASES = {
     "settlement_journal": (reports.settlement_journal, R.SETTLEMENT_JOURNAL_SQL),
     "source_reconciliation": (reports.source_reconciliation, R.SOURCE_RECONCILIATION_SQL),
     "delivery_quality_daily": (reports.delivery_quality_daily, R.DELIVERY_QUALITY_SQL),
+    "captured_tables_refresh": (runs.captured_tables_refresh, R.CAPTURED_TABLES_SQL),
+    "rule_change_reprocess": (runs.rule_change_reprocess, R.NULL_MERCHANT_EFFECTS_SQL),
     "image_schema_drift": (reports.image_schema_drift, R.IMAGE_SCHEMA_DRIFT_SQL),
 }
 
@@ -79,3 +81,8 @@ def test_raw_log_matches_reference_sql(spark, scale):
     valid = raw.filter("NOT contains(raw_json, '\ufffd')").select("source_partition", "source_offset", "raw_json")
     sql = f"SELECT source_partition, source_offset, raw_json FROM ({R.RAW_LOG_SQL}) WHERE raw_json IS NOT NULL"
     assert_same_rows(valid, sql, d)
+
+
+def test_backfill_completes_a_stream_that_started_late(spark):
+    d = tables_dir("odd")
+    assert_same_rows(runs.raw_log_backfill(spark, d), R.RAW_LOG_BACKFILL_SQL, d, drop=("raw_json",))

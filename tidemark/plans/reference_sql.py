@@ -484,3 +484,22 @@ SELECT topic, field_name,
          WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
   count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen, any_value({_KNOWN_FIELDS}) AS is_known
 FROM typed GROUP BY 1, 2, 3"""
+
+RAW_LOG_BACKFILL_SQL = f"""SELECT l.*, CASE WHEN t."timestamp" >= TIMESTAMPTZ '2026-04-16 00:00:00+00' THEN 'stream' ELSE 'backfill' END AS load_mode
+FROM ({RAW_LOG_SQL}) l
+JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM change_messages WHERE topic = '{TRANSACTIONS.topic}') t
+  ON t."partition" = l.source_partition AND t."offset" = l.source_offset"""
+
+CAPTURED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.name}' AS table_name, {spec.key} AS row_key, merchant_id, created_at, is_deleted, source_ts_ms, source_offset FROM ({sql})"
+    for spec, sql in ((TRANSACTIONS, LEDGER_SQL), (MERCHANTS, MERCHANT_STATE_SQL), (ACCOUNTS, ACCOUNT_STATE_SQL)))
+
+NULL_MERCHANT_EFFECTS_SQL = TRANSACTION_LAYERS + f""", stricter AS (
+  SELECT * FROM tagged WHERE rejection_reason IS NULL AND merchant_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id {_NEWEST}) = 1
+)
+SELECT o.transaction_id, CASE WHEN n.transaction_id IS NULL THEN 'REMOVED' ELSE 'REPLACED' END AS effect,
+  o.source_ts_ms AS old_source_ts_ms, o.source_offset AS old_source_offset, o.amount AS old_amount,
+  n.source_ts_ms AS new_source_ts_ms, n.source_offset AS new_source_offset, n.amount AS new_amount
+FROM ledger o LEFT JOIN stricter n USING (transaction_id)
+WHERE o.merchant_id IS NULL"""

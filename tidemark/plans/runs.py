@@ -8,11 +8,16 @@ deployment runs, and returns the resulting table read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import replace
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.conversions import utc_date
-from tidemark.ledger import LEDGER_COLUMNS, TRANSACTIONS
+from tidemark.functions.conversions import utc_date, utc_timestamp_literal
+from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, NULL_MERCHANT_RULE, TRANSACTIONS, with_rules
 from tidemark.operators.changes import META_COLUMNS, conform
 from tidemark.operators.quality import tag_rejections, valid_changes
 from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, delete_stale_files, stale_files
@@ -23,17 +28,16 @@ from tidemark.plans.jobs import (
     ingest_raw_log,
     merge_batch,
     publish_gold,
-    quarantine_rejects,
     read_gold,
     read_history,
     read_ledger,
     read_quarantine,
     read_raw_log,
     run_ledger,
-    tag_batch,
 )
 from tidemark.plans.layout import LEDGER_SCHEMA, SUMMARY_SCHEMA, Lakehouse, scratch_lakehouse
 from tidemark.sources.broker import stream_records
+from tidemark.spec import Constraint, Rule
 from tidemark.streaming.ingest import start_ingest
 from tidemark.streaming.refresh import refresh, start_ledger_stream
 
@@ -102,14 +106,16 @@ def serve_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_crash_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A ledger run stopped between its quarantine and ledger writes, then rerun.
+    """Quarantine after a ledger run that stopped between its two writes, and a rerun.
 
-    The first run's quarantine step is executed on its own, exactly as the
-    job would before dying; the rerun must add no quarantine row twice.
+    The first run gets a constraint that no row meets, so it fails when it
+    writes the ledger, after the quarantine.  The rerun must repeat nothing.
     """
     lake, (records,) = _landed(spark, tables_dir, "refresh_crash_recovery")
     ingest_raw_log(spark, lake, records)
-    quarantine_rejects(spark, lake, tag_batch(read_raw_log(spark, lake)))
+    failing = replace(lake, spec=replace(TRANSACTIONS, constraints=(Constraint("stopped", "false"),)))
+    with suppress(PySparkException):
+        run_ledger(spark, failing, read_raw_log(spark, lake))
     run_ledger(spark, lake, read_raw_log(spark, lake))
     return read_quarantine(spark, lake)
 
@@ -242,3 +248,53 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresh(spark, lake)
     gold = read_gold(spark, lake)
     return gold if gold is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
+
+
+def raw_log_backfill(spark: SparkSession, tables_dir: str, streamed_from: str = SPLIT_AT) -> DataFrame:
+    """Raw log of a stream that started late, completed from an archive of all records.
+
+    ``load_mode`` tells which of the two brought a record in.
+    """
+    lake = scratch_lakehouse(spark, "raw_log_backfill")
+    _stream_land(spark, tables_dir, lake, F.col("timestamp") >= utc_timestamp_literal(streamed_from))
+    ids = ["source_partition", "source_offset"]
+    streamed = read_raw_log(spark, lake).select(*ids, F.lit("stream").alias("load_mode"))  # the files there are now
+    ingest_raw_log(spark, lake, topic_records(spark, tables_dir))
+    raw = read_raw_log(spark, lake)
+    return raw.join(streamed, ids, "left").select(*raw.columns, F.coalesce("load_mode", F.lit("backfill")).alias("load_mode"))
+
+
+def captured_tables_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows of all three captured tables, each kept from its own topic in one lakehouse."""
+    root = scratch_lakehouse(spark, "captured_tables_refresh").root
+    tables = []
+    for spec in (TRANSACTIONS, MERCHANTS, ACCOUNTS):
+        lake = Lakehouse(root, spec)
+        _stream_land(spark, tables_dir, lake)
+        refresh(spark, lake)
+        rows = read_ledger(spark, lake)
+        rows = rows if rows is not None else spark.createDataFrame([], lake.ledger_schema)
+        tables.append(rows.select(
+            F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), "merchant_id", "created_at",
+            "is_deleted", "source_ts_ms", "source_offset"))
+    return tables[0].union(tables[1]).union(tables[2])
+
+
+def rule_change_reprocess(spark: SparkSession, tables_dir: str, rules: Sequence[Rule] = (NULL_MERCHANT_RULE,)) -> DataFrame:
+    """Ledger rows that further rules would remove or replace.
+
+    The raw log is processed again under those rules into a ledger and
+    quarantine of their own, beside the current ones, which stay as they are.
+    """
+    lake = _full_refresh(spark, tables_dir, "rule_change_reprocess")
+    beside = Lakehouse(f"{lake.root}/more_rules", with_rules(lake.spec, *rules))
+    run_ledger(spark, beside, read_raw_log(spark, lake))
+    key, shown = lake.spec.key, ("source_ts_ms", "source_offset", "amount")
+    old, new = (
+        _ledger(spark, x).select(key, *[F.col(c).alias(f"{side}_{c}") for c in shown])
+        for side, x in (("old", lake), ("new", beside))
+    )
+    same = F.col("old_source_ts_ms").eqNullSafe(F.col("new_source_ts_ms")) & F.col("old_source_offset").eqNullSafe(F.col("new_source_offset"))
+    return old.join(new, key, "left").filter(~same).select(
+        key, F.when(F.col("new_source_offset").isNull(), "REMOVED").otherwise("REPLACED").alias("effect"),
+        *[f"{side}_{c}" for side in ("old", "new") for c in shown])
