@@ -148,6 +148,15 @@ def test_compaction_keeps_rows(spark, lake):
     assert rows(read_ledger(spark, lake)) == before
 
 
+def test_compaction_joins_many_small_files(spark, lake):
+    run_ledger(spark, lake, landed(spark, lake, edge_case_records()))
+    before = rows(read_ledger(spark, lake))
+    lake.ledger.write(read_ledger(spark, lake).repartition(6, "source_offset"), lake.ledger.next_version(spark))
+    c = compact(spark, lake.ledger, constraints=lake.spec.constraints)
+    assert c.same_rows and c.files_before > 1 == c.files_after
+    assert rows(read_ledger(spark, lake)) == before
+
+
 def test_stream_ingest_resumes_without_loss_or_duplicates(spark, lake, tmp_path):
     landing = tmp_path / "landing"
     recs = edge_case_records()
