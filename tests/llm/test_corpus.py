@@ -139,6 +139,18 @@ def test_toxicity_generalises_to_held_out_texts(spark):
     assert {r["score"] for r in score_toxicity(df, none).collect()} == {0.5}
 
 
+def test_short_labelled_texts_all_become_examples(spark):
+    texts = [f"Sentence number{i} stands alone." for i in range(60)]
+    ended = [f"Letter{i} has something of its own to say.\n\nKind regards." for i in range(60)]
+    copies = ["One long sentence that both copies share. First.", "One long sentence that both copies share. Second."]
+    df = docs(spark, [*texts, *ended, "", None, "...", *copies])
+    labels = df.select(F.col("doc_id").alias("id"), (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    model = fit_toxicity(df, labels, min_z=0)
+    n = len(texts) + len(ended) + 3 + 1
+    assert model.rate == pytest.approx((n // 2 + 1) / (n + 2))
+    assert set(model.index.ids.tolist()) == {*range(120), 123}
+
+
 def test_strict_personal_data():
     text = "é a.b+c@mail.example.com 300.1.1.1 10.0.0.1 4111 1111 1111 1111 +1 (555) 010-9999"
     assert [(KINDS[k], text[a:b]) for a, k, b in strict_spans(text)] == [
