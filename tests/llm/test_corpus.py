@@ -15,7 +15,7 @@ from tidemark.llm.language import fit_languages, page_languages
 from tidemark.llm.lines import dedup_lines, within_one_word
 from tidemark.llm.nearest import nearest_vectors
 from tidemark.llm.passages import cut_repeated_passages
-from tidemark.llm.personal_data import KINDS, personal_data, strict_spans
+from tidemark.llm.personal_data import KINDS, _fit, personal_data, strict_spans
 from tidemark.llm.pieces import PieceCodec, decode_texts, encode_texts
 from tidemark.llm.simhash import fingerprint, simhash_groups
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
@@ -151,6 +151,14 @@ def test_short_labelled_texts_all_become_examples(spark):
     assert set(model.index.ids.tolist()) == {*range(120), 123}
 
 
+def test_samples_keep_their_size_when_rows_are_many(spark):
+    many = spark.range(40_000_000)
+    known = many.selectExpr("concat('text ', id) AS text", "'en' AS lang")
+    assert fit_languages(known, max_texts=30).languages == ["en"]
+    spans = many.selectExpr("id", "0 AS start", "0 AS kind", "int(id % 2) AS strict", "array(double(id % 2)) AS features")
+    assert _fit(spans, 30, 0.95) is not None
+
+
 def test_strict_personal_data():
     text = "é a.b+c@mail.example.com 300.1.1.1 10.0.0.1 4111 1111 1111 1111 +1 (555) 010-9999"
     assert [(KINDS[k], text[a:b]) for a, k, b in strict_spans(text)] == [

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.sampling import in_sample
 from tidemark.llm.storage import materialize
 from tidemark.llm.url_reputation import url_host
 
@@ -88,8 +89,7 @@ def fit_languages(texts: DataFrame, text_col: str = "text", language_col: str =
     Of the sample's triples the ``max_grams`` most frequent are kept.
     """
     known = texts.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
-    share = min(1.0, max_texts / max(known.select("language").count(), 1))
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else known
+    sample = known.filter(in_sample(max_texts / max(known.select("language").count(), 1), "text"))
     counts = defaultdict(dict)
     rows = sample.mapInArrow(_count_grams, "language string, gram string, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     for language, gram, n in rows.orderBy(F.desc("n"), "language", "gram").limit(max_grams).collect():
