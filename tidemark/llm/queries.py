@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import benchmark_overlaps
+from tidemark.llm.filter_audit import audit_filters, count_failures, distinct_and_all_words
 from tidemark.llm.language import fit_languages, page_languages
 from tidemark.llm.lines import dedup_lines
 from tidemark.llm.nearest import nearest_vectors
 from tidemark.llm.passages import cut_repeated_passages
 from tidemark.llm.personal_data import KINDS, personal_data, spans_text
 from tidemark.llm.pieces import encode_texts
+from tidemark.llm.shards import interleave
 from tidemark.llm.simhash import simhash_groups
+from tidemark.llm.token_alignment import align_tokens, score_links
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 from tidemark.llm.url_reputation import judge_urls
 
 TOXIC_FROM = 0.7
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -103,3 +107,34 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's bytes left after passages that earlier documents have."""
     return cut_repeated_passages(table(spark, tables_dir, "documents"), length=50).drop("kept").withColumnRenamed("id", "doc_id")
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of eight shards that match the mixture of sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return interleave(docs, n_shards=8).select(
+        "doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order, with the good and toxic documents among it.
+
+    A: under 200 words.  B: under half of the words differ.  C: over 2% capital
+    letters.  D: markup characters.  E: an exact copy of an earlier document.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text", distinct_and_all_words(F.coalesce("text", F.lit(""))).alias("n"))
+    marks = table(spark, tables_dir, "labels").select(
+        F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    failed = [F.col("n.words") < 200, 100 * F.col("n.different") < 50 * F.col("n.words"),
+              100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 2 * F.length("text"), F.col("text").rlike("[#$%&*|]")]
+    return audit_filters(count_failures(docs, failed, marks, ["good", "toxic"]), "ABCDE", ["good", "toxic"])
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_TOKENIZER), os.path.join(folder, PIECE_MODEL))
+    return score_links(aligned).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
