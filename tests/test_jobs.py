@@ -15,8 +15,9 @@ from feed import change, edge_case_records, records_df
 from tidemark.functions.conversions import epoch_millis_date
 from tidemark.ledger import LEDGER_COLUMNS
 from tidemark.operators.upkeep import compact, delete_stale_files, row_checksum, stale_files
+from tidemark.operators.upsert import latest_per_key
 from tidemark.plans import runs
-from tidemark.plans.changefeed import ledger_of
+from tidemark.plans.changefeed import ledger_of, valid_of
 from tidemark.plans.jobs import (
     ingest_raw_log,
     merge_batch,
@@ -201,19 +202,38 @@ def test_gold_publish_replaces_emptied_groups(spark, lake):
     assert [r["merchant_id"] for r in read_gold(spark, lake).collect()] == ["m1"]
 
 
-def test_small_batch_merge_without_ledger_shuffle_gives_the_same_ledger(spark, lake, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("fold_share", [0.0, 0.3, 100.0])
+def test_merging_in_small_batches_gives_the_same_ledger(spark, lake, monkeypatch, broadcast_rows, fold_share):
     import tidemark.plans.jobs as jobs
 
-    monkeypatch.setattr(jobs, "MERGE_BROADCAST_MIN_RATIO", 0)
-    monkeypatch.setattr(jobs, "MERGE_BROADCAST_MIN_LEDGER_BYTES", 0)
+    monkeypatch.setattr(jobs, "MERGE_BROADCAST_MAX_ROWS", broadcast_rows)
     recs = edge_case_records()
-    ingest_raw_log(spark, lake, records_df(spark, recs[:12]))
-    run_ledger(spark, lake, read_raw_log(spark, lake))
-    ingest_raw_log(spark, lake, records_df(spark, recs))
-    run_ledger(spark, lake, read_raw_log(spark, lake))
-    assert rows(read_ledger(spark, lake)) == rows(ledger_of(records_df(spark, recs)))
-    hist = read_history(spark, lake).collect()
-    assert hist[0]["operationMetrics"]["numOutputRows"] == "12"
+    changes = valid_of(records_df(spark, recs))
+    states = []
+    for low, high in ((1, 12), (18, 26), (12, 18), (1, 26)):
+        batch = latest_per_key(changes.filter(F.col("source_offset").between(low, high - 1)), "transaction_id")
+        written = merge_batch(spark, lake, batch, source_rows=batch.count(), fold_share=fold_share)
+        states.append((lake.ledger.current_version(spark), rows(read_ledger(spark, lake))))
+    assert written is None  # the last batch has nothing new
+    assert states[-1][1] == rows(ledger_of(records_df(spark, recs)))
+    assert read_history(spark, lake).first()["operationMetrics"]["numOutputRows"] == str(len(states[-1][1]))
+    for version, state in states:  # earlier versions can still be read, whole or as change sets
+        assert rows(lake.ledger.read(spark, version)) == state
+    base, sets = lake.ledger.layers(spark)
+    assert (base, sets) == {0.0: (2, []), 100.0: (0, [1, 2])}.get(fold_share, (base, sets))
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, lake):
+    merge_batch(spark, lake, ledger_of(records_df(spark, [change(i, "c", 1, f"t{i}", 1.0, "SETTLED") for i in range(50)])))
+    batch = [change(60, "u", 2, "t7", 2.0, "SETTLED"), change(61, "c", 2, "new", 3.0, "SETTLED"), change(3, "c", 1, "t3", 1.0, "SETTLED")]
+    merge_batch(spark, lake, ledger_of(records_df(spark, batch)))
+    written = spark.read.parquet(lake.ledger.change_sets.version_path(1)).orderBy("transaction_id").collect()
+    assert [(r.transaction_id, r.change_type, r.replaced and r.replaced.amount) for r in written] == [("new", "INSERT", None), ("t7", "UPDATE", 1)]
+    assert lake.ledger.layers(spark) == (0, [1])
+    assert read_ledger(spark, lake).count() == 51
+    assert compact(spark, lake.ledger).rows_after == 51
+    assert lake.ledger.layers(spark) == (2, [])
 
 
 def test_cleanup_deletes_only_listed_files_and_keeps_the_current_version(spark, lake):

@@ -25,12 +25,12 @@ DEFAULT_RETENTION_HOURS = 7 * 24
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """Visible files under ``path`` (hidden ``_``/``.`` files excluded): path, length, mtime."""
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Visible files under ``paths`` (hidden ``_``/``.`` files excluded): path, length, mtime."""
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(path)
+        .load(list(paths))
         .select(F.col("path"), F.col("length"), F.col("modificationTime"))
     )
 
@@ -69,8 +69,7 @@ def compact(spark: SparkSession, table: VersionedTable, target_file_bytes: int =
     current = table.current_version(spark)
     if current is None:
         raise ValueError(f"no complete version under {table.root}")
-    src_path = table.version_path(current)
-    files = data_files(spark, src_path).agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    files = data_files(spark, *table.paths(spark, current)).agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     files_before, total_bytes = int(files[0]), int(files[1])
     n = max(1, min(files_before or 1, math.ceil(total_bytes / target_file_bytes)))
     before = table.read(spark, current)
@@ -90,15 +89,13 @@ def stale_files(
 ) -> DataFrame:
     """Data files the current version does not use, older than the retention.
 
-    Only complete versions other than the current one are candidates, so a
-    file of the current version, of an unfinished write, or a marker or
+    Only complete versions that the current one does without are candidates,
+    so a file of the current version, of an unfinished write, or a marker or
     checkpoint file is never listed.  Returns ``(path, length)``.
     """
-    current = table.current_version(spark)
-    old = [v for v in table.versions(spark) if v != current]
-    empty = spark.createDataFrame([], "path string, length bigint")
-    if current is None or not old:
-        return empty
+    old = table.superseded(spark)
+    if not old:
+        return spark.createDataFrame([], "path string, length bigint")
     now = now or dt.datetime.now(dt.timezone.utc)
     cutoff = now - dt.timedelta(hours=retention_hours)
     version_of = F.regexp_extract(F.col("path"), r"/v(\d{8})/", 1)

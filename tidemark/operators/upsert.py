@@ -18,6 +18,10 @@ from tidemark.functions.ordering import OFFSET, TS, newest_first, order_key
 ROW_NUMBER = "_newest"
 INSERTED = "_inserted"
 UPDATED = "_updated"
+CHANGE_TYPE = "change_type"
+REPLACED = "replaced"
+INSERT = "INSERT"
+UPDATE = "UPDATE"
 
 
 def latest_per_key(changes: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
@@ -37,23 +41,20 @@ def latest_per_key(changes: DataFrame, key: str, within: Sequence[str] = ()) ->
     )
 
 
-def has_newer(source: DataFrame, target: DataFrame, key: str, source_rows: int | None = None) -> bool:
-    """Whether ``source`` holds a key that ``target`` lacks or has an older change of.
+def changed_rows(source: DataFrame, target: DataFrame, key: str, broadcast_source: bool = False) -> DataFrame:
+    """The rows of ``source`` that ``target`` lacks or has an older change of.
 
-    Both are unique on ``key``.  A greater capture time than any in the
-    target settles it from one column; only late or replayed changes need
-    the join, which reads the key and order columns.  ``source_rows`` saves
-    counting a source whose size is known.
+    Both are unique on ``key`` and have the same columns.  ``change_type``
+    is INSERT for a new key, else UPDATE with the target's row in
+    ``replaced``.  With ``broadcast_source`` (for a source whose size the
+    caller has checked) the target is read once and never shuffled.
     """
-    newest = source.agg(F.max(TS)).first()[0]
-    if newest is not None:
-        held = target.agg(F.max(TS)).first()[0]
-        if held is None or newest > held:
-            return True
-    t = target.select(F.col(key).alias("_k"), order_key(F.col(TS), F.col(OFFSET)).alias("_t_order"))
-    s = source.select(F.col(key).alias("_k"), order_key(F.col(TS), F.col(OFFSET)).alias("_s_order"))
-    settled = s.join(t, "_k").filter(F.col("_t_order") >= F.col("_s_order"))
-    return settled.count() < (source.count() if source_rows is None else source_rows)
+    keys = source.select(F.col(key).alias("_k"))
+    held = target.select(F.col(key).alias("_k"), F.struct(*source.columns).alias(REPLACED))
+    held = held.join(F.broadcast(keys) if broadcast_source else keys, "_k", "left_semi")
+    newer = order_key(F.col(TS), F.col(OFFSET)) > order_key(F.col(f"{REPLACED}.{TS}"), F.col(f"{REPLACED}.{OFFSET}"))
+    return source.join(held, source[key] == held["_k"], "left").filter(F.col(REPLACED).isNull() | newer).select(
+        *[source[c] for c in source.columns], F.when(F.col(REPLACED).isNull(), INSERT).otherwise(UPDATE).alias(CHANGE_TYPE), REPLACED)
 
 
 def merge_upsert(

@@ -1,14 +1,14 @@
 """Batch jobs of the pipeline: raw-log ingest, ledger run, Gold publish.
 
 Each job reads its inputs from a :class:`~tidemark.plans.layout.Lakehouse`
-and writes new files only: the ledger and Gold as new versions, the raw log,
-quarantine and history by appending.  Every job can be rerun after a failure
+and writes new files only: Gold as new versions, the ledger as change sets and
+now and then whole, the raw log, quarantine and history by appending.  Every job can be rerun after a failure
 at any point and converges to the same tables:
 
 * the raw log and quarantine append only records ``(partition, offset)``
   they do not hold yet;
-* a ledger version is written whole or not at all, and merging the same
-  changes again selects the same rows;
+* a ledger version, whole or a change set, is there completely or not at all,
+  and merging the same changes again finds nothing newer;
 * Gold is rebuilt from the current ledger.
 """
 
@@ -29,8 +29,9 @@ from tidemark.operators.quality import (
     valid_changes,
 )
 from tidemark.operators.summary import SUMMARY_COLUMNS, daily_summary
-from tidemark.operators.upsert import INSERTED, UPDATED, has_newer, latest_per_key, merge_upsert
+from tidemark.operators.upsert import CHANGE_TYPE, INSERT, changed_rows, latest_per_key
 from tidemark.plans.layout import (
+    ERASED,
     GOLD_SOURCE_SCHEMA,
     HISTORY_SCHEMA,
     Lakehouse,
@@ -52,14 +53,14 @@ def ingest_raw_log(spark: SparkSession, lake: Lakehouse, records: DataFrame, clo
     """
     records = records.filter(F.col("topic") == lake.spec.topic)
     raw = raw_log(distinct_records(records), lake.spec, clock)
-    held = read_appended(spark, lake.raw_log, lake.raw_log_schema)
+    held = lake.raw_log_table.read(spark)
     if held is not None:
         lo, hi = records.agg(F.min("offset"), F.max("offset")).first()
         if lo is None:
             return
         held_ids = held.filter(F.col("source_offset").between(lo, hi)).select(*ID_COLUMNS)
         raw = raw.join(held_ids, ID_COLUMNS, "left_anti")
-    raw.write.mode("append").partitionBy("ingest_date").parquet(lake.raw_log)
+    lake.raw_log_table.append(raw)
 
 
 def read_raw_log(spark: SparkSession, lake: Lakehouse, ingested_from: str | None = None,
@@ -67,11 +68,13 @@ def read_raw_log(spark: SparkSession, lake: Lakehouse, ingested_from: str | None
     """The raw log as a batch, columns in their documented order.
 
     Optional inclusive ``ingest_date`` bounds (``yyyy-MM-dd``) prune the
-    date partitions that are read.
+    date partitions that are read.  Records whose contents were erased are
+    left out, as nothing can be told from them; ``lake.raw_log_table`` has all.
     """
-    df = read_appended(spark, lake.raw_log, lake.raw_log_schema)
+    df = lake.raw_log_table.read(spark)
     if df is None:
-        df = spark.createDataFrame([], lake.raw_log_schema)
+        df = spark.createDataFrame([], lake.raw_log_table.schema)
+    df = df.filter(~F.col(ERASED).eqNullSafe(True))
     if ingested_from is not None:
         df = df.filter(F.col("ingest_date") >= F.lit(ingested_from).cast("date"))
     if ingested_to is not None:
@@ -94,7 +97,7 @@ def quarantine_rejects(spark: SparkSession, lake: Lakehouse, tagged: DataFrame,
     there is nothing new; returns the number of rows appended.
     """
     rejects = rejected_changes(tagged, clock).dropDuplicates(ID_COLUMNS)
-    held = read_appended(spark, lake.quarantine, lake.quarantine_schema)
+    held = lake.quarantine_table.read(spark)
     if held is not None:
         lo, hi = rejects.agg(F.min("source_offset"), F.max("source_offset")).first()
         if lo is None:
@@ -105,7 +108,7 @@ def quarantine_rejects(spark: SparkSession, lake: Lakehouse, tagged: DataFrame,
     try:
         n = out.count()
         if n:
-            out.write.mode("append").parquet(lake.quarantine)
+            lake.quarantine_table.append(out)
         return n
     finally:
         out.unpersist()
@@ -118,18 +121,14 @@ class LedgerWrite:
     metrics: dict[str, str]
 
 
-# Largest batch (rows, one per key) merged without shuffling the ledger, and
-# how much larger the ledger must be for that to pay off.
+# Largest batch (rows, one per key) looked up in the ledger without shuffling it.
 MERGE_BROADCAST_MAX_ROWS = 500_000
-MERGE_BROADCAST_MIN_RATIO = 8
-MERGE_BROADCAST_MIN_LEDGER_BYTES = 256 * 1024 * 1024
-# Rough bytes of one ledger row in Parquet, to compare a counted batch with
-# the ledger's size on disk.
-LEDGER_ROW_BYTES = 120
+# Share of the ledger's rows that its change sets may hold before they are folded in.
+FOLD_SHARE = 0.2
 
 
 def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame) -> LedgerWrite | None:
-    """Merges the batch's latest valid change per key into a new ledger version.
+    """Merges the batch's latest valid change per key into the ledger.
 
     Creates the ledger when it is absent, even from an empty batch, so
     readers always find one.  A batch without a change that is new to
@@ -143,48 +142,45 @@ def write_ledger(spark: SparkSession, lake: Lakehouse, tagged: DataFrame) -> Led
 
 
 def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_rows: int | None = None,
-                broadcast_max_rows: int = MERGE_BROADCAST_MAX_ROWS) -> LedgerWrite | None:
-    """Writes ``current ledger ⊕ latest`` (one row per key) as a new version.
+                fold_share: float = FOLD_SHARE) -> LedgerWrite | None:
+    """Brings the ledger to ``ledger ⊕ latest`` (one row per key) by writing only rows that change.
 
-    Nothing is written, and None returned, if the ledger already holds every
-    key of ``latest`` as new or newer: a replay costs no rewrite.
+    The rows that ``latest`` creates or replaces become a change set, which
+    readers see at once.  When the change sets since the last whole version
+    would hold more than ``fold_share`` of the ledger, the ledger is also
+    written whole, so reading it stays cheap and each row is rewritten a few
+    times at most while the ledger grows.  Nothing is written, and None
+    returned, if the ledger already holds every key as new or newer.
 
-    When ``source_rows`` (the counted size of ``latest``) is within
-    ``broadcast_max_rows`` and the ledger is many times larger, the ledger is
-    merged without being shuffled; otherwise both sides shuffle on the key
-    (for a small ledger that shuffle is cheaper than the broadcasts).
     Every write checks the ledger's constraints inside the write plan: a
     violating row fails the job and the previous version stays current.
-    One history row is appended per write, with counts observed during the
-    write itself rather than by a second pass.
+    One history row is appended per merge.
     """
-    current_version = lake.ledger.current_version(spark)
-    current = lake.ledger.read(spark, current_version) if current_version is not None else None
-    if current is not None and not has_newer(latest, current, lake.spec.key, source_rows):
-        return None
     columns = lake.ledger_schema.names
     version = lake.ledger.next_version(spark)
-    if current is None:
-        operation = "CREATE"
-        merged = latest.select(*columns, F.lit(True).alias(INSERTED), F.lit(False).alias(UPDATED))
-    else:
-        operation = "MERGE"
-        small = source_rows is not None and source_rows <= broadcast_max_rows
-        if small:
-            ledger_bytes = lake.ledger.size_bytes(spark, current_version)
-            small = ledger_bytes >= max(MERGE_BROADCAST_MIN_LEDGER_BYTES,
-                                        source_rows * LEDGER_ROW_BYTES * MERGE_BROADCAST_MIN_RATIO)
-        merged = merge_upsert(current.select(*columns), latest.select(*columns), lake.spec.key,
-                              columns, with_flags=True, broadcast_source=small)
-    obs = Observation(f"ledger_write_{version}")
-    observed = merged.observe(
-        obs,
-        F.count(F.lit(1)).alias("numOutputRows"),
-        F.count_if(F.col(INSERTED)).alias("numInserted"),
-        F.count_if(F.col(UPDATED)).alias("numUpdated"),
-    ).select(*columns)
-    lake.ledger.write(enforce_constraints(observed, lake.spec.constraints), version)
-    metrics = {k: str(v) for k, v in obs.get.items()}
+    latest = latest.select(*columns)
+    if lake.ledger.current_version(spark) is None:
+        obs = Observation(f"ledger_write_{version}")
+        lake.ledger.write(enforce_constraints(latest.observe(obs, F.count(F.lit(1)).alias("rows")), lake.spec.constraints), version)
+        return _written(spark, lake, version, "CREATE", obs.get["rows"], obs.get["rows"], 0)
+
+    small = source_rows is not None and source_rows <= MERGE_BROADCAST_MAX_ROWS
+    changed = changed_rows(latest, lake.ledger.read(spark), lake.spec.key, small).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, new = changed.agg(F.count(F.lit(1)), F.count_if(F.col(CHANGE_TYPE) == INSERT)).first()
+        if not n:
+            return None
+        rows, pending = lake.ledger.count(spark)
+        lake.ledger.change_sets.write(enforce_constraints(changed, lake.spec.constraints), version)
+        if pending + n > fold_share * rows:
+            lake.ledger.write(lake.ledger.read(spark, version), version)
+        return _written(spark, lake, version, "MERGE", rows + new, new, n - new)
+    finally:
+        changed.unpersist()
+
+
+def _written(spark: SparkSession, lake: Lakehouse, version: int, operation: str, rows: int, inserted: int, updated: int) -> LedgerWrite:
+    metrics = {"numOutputRows": str(rows), "numInserted": str(inserted), "numUpdated": str(updated)}
     append_history(spark, lake, version, operation, metrics)
     return LedgerWrite(version, operation, metrics)
 
@@ -222,7 +218,7 @@ def read_ledger(spark: SparkSession, lake: Lakehouse) -> DataFrame | None:
 
 
 def read_quarantine(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    df = read_appended(spark, lake.quarantine, lake.quarantine_schema)
+    df = lake.quarantine_table.read(spark)
     if df is None:
         return spark.createDataFrame([], lake.quarantine_schema)
     return df

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from tidemark.ledger import TRANSACTIONS
 from tidemark.operators.changes import conformed_schema, raw_log_schema
-from tidemark.sources.tables import VersionedTable
+from tidemark.sources.layered import LayeredTable
+from tidemark.sources.tables import AppendedTable, VersionedTable
 from tidemark.spec import ChangeTableSpec
 
 LEDGER_SCHEMA = conformed_schema(TRANSACTIONS)
@@ -44,6 +45,8 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+ERASED = "erased"
+
 GOLD_SOURCE_SCHEMA = T.StructType([T.StructField("ledger_version", T.LongType())])
 
 
@@ -100,8 +103,19 @@ class Lakehouse:
         return self._p(f"history/{self.spec.name}")
 
     @property
-    def ledger(self) -> VersionedTable:
-        return VersionedTable(self._p(f"silver/{self.spec.name}"), self.ledger_schema)
+    def raw_log_table(self) -> AppendedTable:
+        """The raw log; ``erased`` is only set where a rewrite has taken contents out."""
+        erased = T.StructField(ERASED, T.BooleanType())
+        return AppendedTable(self.raw_log, T.StructType([*self.raw_log_schema.fields, erased]), ("ingest_date",))
+
+    @property
+    def quarantine_table(self) -> AppendedTable:
+        return AppendedTable(self.quarantine, self.quarantine_schema)
+
+    @property
+    def ledger(self) -> LayeredTable:
+        name = self.spec.name
+        return LayeredTable(self._p(f"silver/{name}"), self.ledger_schema, self.spec.key, self._p(f"changes/{name}"))
 
     @property
     def gold_source(self) -> VersionedTable:

@@ -7,7 +7,7 @@ half-way leaves an incomplete directory nobody reads, the previous version
 stays current, and a reader never sees a half-written table.  This assumes
 one writer per table, which the refresh jobs guarantee by running one at a
 time.  Append-only tables (raw log, quarantine, write history) are plain
-Parquet directories.
+Parquet directories; :class:`AppendedTable` can also be rewritten as a whole.
 
 File-system calls go through Hadoop's ``FileSystem`` on the driver; they only
 list directories and test markers, never read data.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -99,10 +100,13 @@ class VersionedTable:
         v = self.current_version(spark)
         return None if v is None else self.version_path(v)
 
-    def size_bytes(self, spark: SparkSession, version: int) -> int:
-        """Bytes on disk of one version (a single metadata call)."""
-        fs, p = _fs(spark, self.version_path(version))
-        return int(fs.getContentSummary(p).getLength())
+    def paths(self, spark: SparkSession, version: int) -> list[str]:
+        """Directories that hold the rows of a version."""
+        return [self.version_path(version)]
+
+    def superseded(self, spark: SparkSession) -> list[int]:
+        """Complete versions that the current one does without."""
+        return self.versions(spark)[:-1]
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
         """The current (or a given) version, or None if there is none."""
@@ -125,6 +129,44 @@ class VersionedTable:
         return path
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """An append-only table that can also be rewritten as a whole.
+
+    Rows are appended under ``root``.  A rewrite goes to a version directory
+    beside it, and once it is complete it stands for everything before it;
+    rows that come later are appended to a folder of that version.  Readers
+    therefore see either all old or all rewritten rows.  Nothing may be
+    appended while a rewrite runs.
+    """
+
+    root: str
+    schema: T.StructType
+    partition_by: tuple[str, ...] = ()
+
+    @property
+    def rewrites(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}_rewritten", self.schema)
+
+    def append_path(self, spark: SparkSession) -> str:
+        """Where rows are appended now, and were since the last rewrite."""
+        version = self.rewrites.current_version(spark)
+        return self.root if version is None else f"{self.root}_since/v{version:08d}"
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """All rows, or None if nothing was ever written; columns that older files lack are NULL."""
+        parts = [self.rewrites.read(spark), read_appended(spark, self.append_path(spark), self.schema)]
+        parts = [p.select(*self.schema.names) for p in parts if p is not None]
+        return reduce(DataFrame.union, parts) if parts else None
+
+    def append(self, df: DataFrame) -> None:
+        df.write.mode("append").partitionBy(*self.partition_by).parquet(self.append_path(df.sparkSession))
+
+    def rewrite(self, df: DataFrame) -> None:
+        """Replaces all rows by ``df``, which may be computed from them."""
+        self.rewrites.write(df, self.rewrites.next_version(df.sparkSession), list(self.partition_by))
+
+
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """An append-only Parquet table, or None if nothing was ever written."""
     if not path_exists(spark, path):

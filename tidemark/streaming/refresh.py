@@ -21,13 +21,20 @@ from tidemark.sources.tables import path_exists
 
 
 def raw_log_source(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw-log files as they are appended, since the log was last rewritten if it ever was."""
     reader = spark.readStream.schema(lake.raw_log_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(lake.raw_log)
+    df = reader.parquet(lake.raw_log_table.append_path(spark))
     return df.select(*lake.raw_log_schema.names)
 
 
+def refresh_checkpoint(spark: SparkSession, lake: Lakehouse) -> str:
+    """Where the refresh remembers the files it has read; a rewritten raw log starts a new record."""
+    version = lake.raw_log_table.rewrites.current_version(spark)
+    return lake.refresh_checkpoint if version is None else f"{lake.refresh_checkpoint}_v{version:08d}"
+
+
 def start_ledger_stream(
     spark: SparkSession,
     lake: Lakehouse,
@@ -42,7 +49,7 @@ def start_ledger_stream(
     return (
         raw_log_source(spark, lake, max_files_per_trigger)
         .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", lake.refresh_checkpoint)
+        .option("checkpointLocation", refresh_checkpoint(spark, lake))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -62,7 +69,7 @@ def refresh(spark: SparkSession, lake: Lakehouse, max_files_per_trigger: int | N
     that finds no new records (or no raw log yet) writes nothing, unless an
     earlier run stopped before it published Gold.
     """
-    if not path_exists(spark, lake.raw_log):
+    if not path_exists(spark, lake.raw_log_table.append_path(spark)):
         return RefreshRun(0, 0, None)
     q = start_ledger_stream(spark, lake, {"availableNow": True}, max_files_per_trigger)
     q.awaitTermination()
