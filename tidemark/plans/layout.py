@@ -36,6 +36,15 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
+SUMMARY_CHANGES_SCHEMA = T.StructType(
+    [
+        *SUMMARY_SCHEMA.fields[:6],
+        T.StructField("_settled", T.DecimalType(28, 2)),
+        T.StructField("_refunded", T.DecimalType(28, 2)),
+        T.StructField("changed_on", T.DateType()),
+    ]
+)
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -126,6 +135,16 @@ class Lakehouse:
     def gold(self) -> VersionedTable:
         return VersionedTable(self._p("gold/merchant_daily_summary"), SUMMARY_SCHEMA)
 
+    @property
+    def gold_changes(self) -> VersionedTable:
+        """What each ledger version, by number, added to the daily summary."""
+        return VersionedTable(self._p("gold/merchant_daily_changes"), SUMMARY_CHANGES_SCHEMA)
+
+    @property
+    def gold_totals(self) -> VersionedTable:
+        """Those changes added up to a ledger version."""
+        return VersionedTable(self._p("gold/merchant_daily_totals"), SUMMARY_CHANGES_SCHEMA)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.

@@ -503,3 +503,57 @@ SELECT o.transaction_id, CASE WHEN n.transaction_id IS NULL THEN 'REMOVED' ELSE
   n.source_ts_ms AS new_source_ts_ms, n.source_offset AS new_source_offset, n.amount AS new_amount
 FROM ledger o LEFT JOIN stricter n USING (transaction_id)
 WHERE o.merchant_id IS NULL"""
+
+# Each day's batch: a key's row changes when the day brings a greater change than all days before.
+_CHANGE_SETS = TRANSACTION_LAYERS + f""", days AS (
+  SELECT DISTINCT "partition" AS source_partition, "offset" AS source_offset, {_utc_date_of_micros('"timestamp"')} AS batch_date FROM records
+),
+ranked AS (
+  SELECT t.*, batch_date, row_number() OVER (PARTITION BY transaction_id
+    ORDER BY source_ts_ms NULLS FIRST, source_offset, source_partition) AS place
+  FROM tagged t JOIN days USING (source_partition, source_offset) WHERE rejection_reason IS NULL
+),
+daily AS (SELECT * FROM ranked QUALIFY place = max(place) OVER (PARTITION BY transaction_id, batch_date)),
+change_sets AS (
+  SELECT *, max(place) OVER (PARTITION BY transaction_id ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+  FROM daily QUALIFY held IS NULL OR place > held
+)"""
+
+CHANGE_SETS_SQL = _CHANGE_SETS + f"""
+SELECT batch_date, CASE WHEN held IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS change_type, {LEDGER_COLS} FROM change_sets"""
+
+_GROUP = "merchant_id, transaction_date, currency"
+_SAME_GROUP = " AND ".join(f"s.{c} IS NOT DISTINCT FROM p.{c}" for c in _GROUP.split(", "))
+INCREMENTAL_GOLD_SQL = _CHANGE_SETS + f""", spans AS (
+  SELECT *, {_utc_date_of_micros('created_at')} AS transaction_date, lead(batch_date) OVER (PARTITION BY transaction_id ORDER BY batch_date) AS until
+  FROM change_sets
+),
+batches AS (SELECT batch_date AS day, row_number() OVER (ORDER BY batch_date) AS number FROM (SELECT DISTINCT batch_date FROM change_sets)),
+states AS (
+  SELECT number, day, {_GROUP}, count(*) AS n, count_if(status = 'SETTLED') AS sn, count_if(status = 'REFUNDED') AS rn,
+    coalesce(sum(amount) FILTER (WHERE status = 'SETTLED'), 0) AS s, coalesce(sum(amount) FILTER (WHERE status = 'REFUNDED'), 0) AS r
+  FROM batches JOIN spans ON batch_date <= day AND (until IS NULL OR until > day)
+  WHERE NOT is_deleted GROUP BY number, day, {_GROUP}
+),
+changed AS (
+  SELECT {", ".join(f"s.{c}" for c in _GROUP.split(", "))}, max(s.day) AS changed_on
+  FROM states s LEFT JOIN states p ON p.number = s.number - 1 AND {_SAME_GROUP}
+  WHERE p.number IS NULL OR (s.n, s.sn, s.rn, s.s, s.r) != (p.n, p.sn, p.rn, p.s, p.r)
+  GROUP BY ALL
+)
+SELECT s.*, changed_on FROM gold s JOIN changed p ON {_SAME_GROUP}"""
+
+# A record belongs to the row its images name, else to the one its broker key names.
+ERASED_RAW_LOG_SQL = TRANSACTION_LAYERS + f""", keyed AS (
+  SELECT "partition" AS source_partition, "offset" AS source_offset,
+    CASE WHEN json_type(k, '$.payload') = 'OBJECT' THEN json_extract(k, '$.payload') ELSE k END AS k
+  FROM (SELECT *, CASE WHEN json_valid(t) THEN CAST(t AS JSON) END AS k FROM (SELECT *, try(decode(key)) AS t FROM records))
+),
+erased_ids AS (
+  SELECT c.source_partition, c.source_offset FROM conformed c JOIN keyed USING (source_partition, source_offset)
+  JOIN ledger l ON l.is_deleted AND l.transaction_id = coalesce(c.transaction_id, {_member('k', '$.transaction_id', T.StringType())})
+)
+SELECT kafka_key, cdc_operation, source_ts_ms, CASE WHEN e.source_offset IS NULL THEN before_image END AS before_image,
+  CASE WHEN e.source_offset IS NULL THEN after_image END AS after_image, CASE WHEN e.source_offset IS NULL THEN raw_json END AS raw_json,
+  ingested_at, ingest_date, source_partition, source_offset, e.source_offset IS NOT NULL AS erased
+FROM ({RAW_LOG_SQL}) LEFT JOIN erased_ids e USING (source_partition, source_offset)"""

@@ -9,8 +9,9 @@ deployment runs, and returns the resulting table read back from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,17 @@ from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, NULL_MERCHANT_R
 from tidemark.operators.changes import META_COLUMNS, conform
 from tidemark.operators.quality import tag_rejections, valid_changes
 from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, delete_stale_files, stale_files
-from tidemark.operators.upsert import latest_per_key
+from tidemark.operators.upsert import CHANGE_TYPE, latest_per_key
 from tidemark.plans.changefeed import CHANGE_MESSAGES, split_records, topic_records
+from tidemark.plans.erasure import erase_deleted, read_erased_log
+from tidemark.plans.incremental_gold import read_incremental_gold, update_gold
 from tidemark.plans.jobs import (
+    LedgerWrite,
     append_history,
     ingest_raw_log,
     merge_batch,
     publish_gold,
+    quarantine_rejects,
     read_gold,
     read_history,
     read_ledger,
@@ -171,16 +176,13 @@ def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily batches applied newest day first, then all replayed; returns the ledger.
+@contextmanager
+def _daily_batches(spark: SparkSession, lake: Lakehouse, records: DataFrame, quarantine: bool = False):
+    """The newest valid change per key of each UTC day of the broker timestamp, and the rows of each day.
 
-    Batches are the UTC days of the broker timestamp.  The newest valid
-    change per (day, key) is computed in one windowed pass and persisted;
-    each step then merges one day into a new ledger version, so every step
-    starts from a written table and the plan never grows with the number of
-    batches.  The replay finds nothing newer, so it rewrites nothing.
+    All days are computed in one windowed pass and persisted while in use.
+    With ``quarantine``, rejected changes are set aside as well.
     """
-    lake, (records,) = _landed(spark, tables_dir, "late_change_replay")
     ingest_raw_log(spark, lake, records)
     ids = records.select(
         F.col("partition").alias("source_partition"),
@@ -188,19 +190,64 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         utc_date(F.col("timestamp")).alias("batch_day"),
     ).distinct()
     raw = read_raw_log(spark, lake).join(ids, ["source_partition", "source_offset"])
-    valid = valid_changes(tag_rejections(conform(raw, TRANSACTIONS, meta=(*META_COLUMNS, "batch_day")), TRANSACTIONS))
-    per_day = latest_per_key(valid, TRANSACTIONS.key, within=("batch_day",)).persist()
+    tagged = tag_rejections(conform(raw, TRANSACTIONS, meta=(*META_COLUMNS, "batch_day")), TRANSACTIONS)
+    if quarantine:
+        quarantine_rejects(spark, lake, tagged)
+    per_day = latest_per_key(valid_changes(tagged), TRANSACTIONS.key, within=("batch_day",)).persist()
     try:
-        sizes = {r["batch_day"]: r["n"] for r in per_day.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
-        days = sorted(sizes, reverse=True)
-        for d in days + days:
-            batch = per_day.filter(F.col("batch_day") == F.lit(d)).select(*LEDGER_COLUMNS)
-            merge_batch(spark, lake, batch, source_rows=sizes[d])
+        yield per_day, {r["batch_day"]: r["n"] for r in per_day.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         per_day.unpersist()
+
+
+def _merge_day(spark: SparkSession, lake: Lakehouse, per_day: DataFrame, sizes: dict, day) -> LedgerWrite | None:
+    batch = per_day.filter(F.col("batch_day") == F.lit(day)).select(*LEDGER_COLUMNS)
+    return merge_batch(spark, lake, batch, source_rows=sizes[day])
+
+
+def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily batches applied newest day first, then all replayed; returns the ledger.
+
+    Each step merges one day into the written ledger, so the plan never
+    grows with the number of batches.  The replay finds nothing newer and
+    writes nothing.
+    """
+    lake, (records,) = _landed(spark, tables_dir, "late_change_replay")
+    with _daily_batches(spark, lake, records) as (per_day, sizes):
+        for day in 2 * sorted(sizes, reverse=True):
+            _merge_day(spark, lake, per_day, sizes, day)
     return _ledger(spark, lake)
 
 
+def ledger_change_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that each daily batch created or replaced in the ledger, as readers can follow them."""
+    lake, (records,) = _landed(spark, tables_dir, "ledger_change_sets")
+    sets = [spark.createDataFrame([], LEDGER_SCHEMA).select(F.lit(None).cast("date").alias("batch_date"), F.lit("").alias(CHANGE_TYPE), "*")]
+    with _daily_batches(spark, lake, records, quarantine=True) as (per_day, sizes):
+        for day in sorted(sizes):
+            if written := _merge_day(spark, lake, per_day, sizes, day):
+                sets.append(lake.ledger.changes(spark, written.version).select(F.lit(day).alias("batch_date"), CHANGE_TYPE, *LEDGER_COLUMNS))
+    return reduce(DataFrame.unionByName, sets)
+
+
+def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary kept current over daily batches, and when each group last changed."""
+    lake, (records,) = _landed(spark, tables_dir, "incremental_gold")
+    with _daily_batches(spark, lake, records, quarantine=True) as (per_day, sizes):
+        for day in sorted(sizes):
+            _merge_day(spark, lake, per_day, sizes, day)
+            update_gold(spark, lake, changed_on=day)
+    return read_incremental_gold(spark, lake)
+
+
+def deleted_data_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw log after the contents of deleted transactions were erased from it."""
+    lake, (records,) = _landed(spark, tables_dir, "deleted_data_erasure")
+    ingest_raw_log(spark, lake, records)
+    erase_deleted(spark, lake)
+    return read_erased_log(spark, lake)
+
+
 def _stream_land(spark: SparkSession, tables_dir: str, lake: Lakehouse, records_filter=None) -> None:
     table = f"{tables_dir}/{CHANGE_MESSAGES}.parquet"
     one = spark.read.parquet(table).select("_metadata.file_name").first()

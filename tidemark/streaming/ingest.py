@@ -8,7 +8,9 @@ leave one row per record, and the query keeps no state but its read position.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.jobs import ingest_raw_log
@@ -30,7 +32,11 @@ def start_ingest(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        ingest_raw_log(batch.sparkSession, lake, batch)
+        taken = batch.filter(F.col("topic") == lake.spec.topic).persist(StorageLevel.MEMORY_AND_DISK)  # the ingest looks at it more than once
+        try:
+            ingest_raw_log(batch.sparkSession, lake, taken)
+        finally:
+            taken.unpersist()
 
     w = (
         records.writeStream.foreachBatch(append)
