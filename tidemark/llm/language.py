@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.sampling import in_sample
@@ -86,13 +86,16 @@ def fit_languages(texts: DataFrame, text_col: str = "text", language_col: str =
                   max_grams: int = 200_000) -> LanguageModel:
     """Letter-triple model from a bounded sample: about ``max_texts`` labelled texts, chosen by hash.
 
-    Of the sample's triples the ``max_grams`` most frequent are kept.
+    Of the sample's triples the most frequent are kept, as many for each
+    language and ``max_grams`` in all.
     """
     known = texts.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
     sample = known.filter(in_sample(max_texts / max(known.select("language").count(), 1), "text"))
     counts = defaultdict(dict)
+    share = max_grams // max(sample.select("language").distinct().count(), 1)
     rows = sample.mapInArrow(_count_grams, "language string, gram string, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    for language, gram, n in rows.orderBy(F.desc("n"), "language", "gram").limit(max_grams).collect():
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))
+    for language, gram, n in rows.withColumn("place", place).filter(F.col("place") <= share).drop("place").collect():
         counts[language][gram] = n
     return LanguageModel(counts)
 
@@ -139,11 +142,13 @@ def page_languages(pages: DataFrame, model: LanguageModel, id_col: str = "page_i
     worth ``strength`` pages.  All shares are sums of the text's language
     probabilities over all pages.
 
-    Pages without text, markup or address are judged by what is left.
+    Pages without text, markup or address are judged by what is left.  A model
+    without languages, from an empty table, gives NULL for all of them.
     """
     n = len(model.languages)
     if not n:
-        raise ValueError("the model knows no language")
+        return pages.select(F.col(id_col).cast("long").alias("id"), url_host(F.col(url_col)).alias("host"), *[
+            F.lit(None).cast(kind).alias(c) for c, kind in (("language", "string"), ("probability", "double"), ("by_text", "string"), ("declared", "string"))])
     shared = pages.sparkSession.sparkContext.broadcast(model)
     scored = materialize(pages.select(F.col(id_col).cast("long").alias("id"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(
         partial(_score_pages, model=shared), "id long, host string, declared string, text array<double>"), "page-texts")

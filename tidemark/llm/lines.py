@@ -124,7 +124,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text and tells rows with one id but different texts apart.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna().withColumn("copy", F.xxhash64("text"))
-    lines = rows.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("line", "content")).filter(F.trim("content") != "")
+    lines = rows.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("line", "content")).filter(F.col("content").rlike(r"(?U)\S"))
     spots = materialize(lines.select(
         "id", "copy", "line", F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
         _half_keys("content", min_words).alias("halves")), "lines")

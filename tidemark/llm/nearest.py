@@ -41,9 +41,9 @@ class OneBitCodes:
         self.error = length * np.sqrt(1 - kept**2) / (kept * np.sqrt(max(self.dim - 1, 1)))
 
     def estimate(self, queries: np.ndarray) -> np.ndarray:
-        """Estimated inner products, one row per query."""
+        """Estimated inner products with queries of unit length, one row per query."""
         signs = np.unpackbits(self.bits, axis=1, count=self.dim).astype(np.float32) * 2 - 1
-        return ((queries @ self.turn).astype(np.float32) @ signs.T) * self.correction.astype(np.float32)
+        return ((queries @ self.turn).astype(np.float32) @ signs.T) * self.correction
 
 
 def _exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -57,12 +57,14 @@ def search_block(query_ids, queries, ids, vectors, k: int, deviations: float):
     any other vector's estimate plus error bound must reach to be scored too.
     """
     codes = OneBitCodes(vectors)
+    top = np.abs(queries).max(axis=1, keepdims=True)
+    unit = queries / top / np.linalg.norm(queries / top, axis=1, keepdims=True)  # a query's own length changes no order
     out = []
     for at in range(0, len(queries), QUERIES_AT_ONCE):
-        part = queries[at:at + QUERIES_AT_ONCE]
+        part = unit[at:at + QUERIES_AT_ONCE]
         guess = codes.estimate(part)
         guess[query_ids[at:at + QUERIES_AT_ONCE, None] == ids[None, :]] = -np.inf
-        reach = guess + np.linalg.norm(part, axis=1).astype(np.float32)[:, None] * (deviations * codes.error).astype(np.float32)
+        reach = guess + deviations * codes.error
         first = min(2 * k, len(ids))
         for row, q in enumerate(part):
             best = np.argpartition(-guess[row], first - 1)[:first]
@@ -70,7 +72,7 @@ def search_block(query_ids, queries, ids, vectors, k: int, deviations: float):
             mark = np.partition(scores, -k)[-k] if first > k else -np.inf
             near = np.flatnonzero((reach[row] >= mark - 1e-5 * abs(mark) if np.isfinite(mark) else True) & np.isfinite(guess[row]))
             near = np.union1d(near, best[np.isfinite(scores)])
-            scores = _exact(vectors[near], q)
+            scores = _exact(vectors[near], queries[at + row])
             top = np.lexsort((ids[near], -scores))[:k]
             out.append((np.full(len(top), at + row), near[top], scores[top]))
     return [np.concatenate(x) for x in zip(*out)]
@@ -80,6 +82,16 @@ def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
     return np.asarray(pa.concat_arrays([c.flatten() for c in column.chunks]).to_numpy(zero_copy_only=False), np.float64).reshape(rows, -1)
 
 
+def _one_of_each(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors; of rows that repeat an id only the smallest vector, component by component."""
+    ids, vectors = table["id"].to_numpy(), _matrix(table["vector"], len(table))
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        first = order[np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))]
+        ids, vectors = ids[first], vectors[first]
+    return ids, vectors
+
+
 SCHEMA = "query_id long, id long, score double"
 
 
@@ -87,9 +99,8 @@ def _search_cell(queries: pa.Table, vectors: pa.Table, k: int, deviations: float
     names = [x.split()[0] for x in SCHEMA.split(", ")]
     if not len(queries) or not len(vectors):
         return pa.table({n: pa.array([], t) for n, t in zip(names, (pa.int64(), pa.int64(), pa.float64()))})
-    query_ids, ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
-    q, v, score = search_block(query_ids, _matrix(queries["vector"], len(queries)), ids,
-                               _matrix(vectors["vector"], len(vectors)), k, deviations)
+    (query_ids, wanted), (ids, held) = _one_of_each(queries), _one_of_each(vectors)
+    q, v, score = search_block(query_ids, wanted, ids, held, k, deviations)
     return pa.table(dict(zip(names, (query_ids[q], ids[v], score))))
 
 
@@ -105,7 +116,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, id_col: str = "vec_i
     decides which are computed exactly from the original vectors, in double
     precision.  A vector is missed only if its estimate is off by more.
 
-    A query doesn't find its own id.  Ties go to the smaller id.  Unusable
+    A query doesn't find its own id.  Ties go to the smaller id.  Of rows that
+    repeat an id, the one with the smallest components counts.  Unusable
     vectors take no part, and vectors of different lengths don't meet.
     """
     pick = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).filter(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import materialize
 
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 def _places(counts: DataFrame, bucket: str, *within: str) -> DataFrame:

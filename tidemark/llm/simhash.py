@@ -44,14 +44,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def _fingerprint_batches(batches, shingle_words: int):
     for batch in batches:
-        prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["id", "print"])
+        prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints, pa.int64())], ["id", "copy", "print"])
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id, print`` per row of ``docs``; a NULL text counts as empty."""
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        partial(_fingerprint_batches, shingle_words=shingle_words), "id long, print long")
+    """``id, copy, print`` per row of ``docs``; a NULL text counts as empty.
+
+    ``copy`` is a hash of the text and tells rows with one id but different texts apart.
+    """
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text")).mapInArrow(
+        partial(_fingerprint_batches, shingle_words=shingle_words), "id long, copy long, print long")
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -76,7 +79,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``id, print, group`` per document: near-duplicates share the group, its smallest id.
+    """``id, copy, print, group`` per document: near-duplicates share the group, its smallest id.
 
     Documents are in one group when a chain of fingerprints, each at most
     ``max_bits`` from the next, joins them.  Texts without words have the
@@ -90,7 +93,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = first.join(linked, first["print"] == linked["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("first").alias("group"))
-    return prints.join(classes.join(smallest, "component").select("print", "group"), "print").select("id", "print", "group")
+    return prints.join(classes.join(smallest, "component").select("print", "group"), "print").select("id", "copy", "print", "group")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,5 +103,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that repeat that id all stay, and so do rows with a NULL id.
     """
     groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-    extra = groups.filter("id != group").select(F.col("id").alias("_extra_id"))
-    return docs.join(extra, docs[id_col] == extra["_extra_id"], "left_anti")
+    extra = groups.filter("id != group").select(F.col("id").alias("_extra_id"), F.col("copy").alias("_extra_copy"))
+    return docs.join(extra, (docs[id_col] == extra["_extra_id"]) & (F.xxhash64(docs[text_col]) == extra["_extra_copy"]), "left_anti")
