@@ -9,13 +9,13 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.batches import text_slices
 from tidemark.llm.storage import materialize
 
 # How byte-level vocabularies split text before merging, and the characters that stand for bytes in them.
@@ -23,6 +23,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 AS_THEMSELVES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 LONG_WHITE = re.compile(r"\s{1000}")  # more than the split above can look back over
 TEXT_PER_STEP = 1 << 20
+ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 REMEMBERED_WINDOWS = 200_000
 BROADCAST_MAX_PAIRS = 2_000_000
 B_IDS = 1 << 24  # a linked pair of ids is the number a * B_IDS + b
@@ -68,18 +69,24 @@ class PieceTokens:
         return [np.array(ids, np.int64) for ids in self._model.encode(texts, num_threads=1)]
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], bytes_a: list[bytes], bytes_b: list[bytes]) -> list[tuple[tuple, tuple]]:
-    """Groups of ids of ``a`` and ``b``, cut wherever tokens of both end at the same byte."""
-    groups, i, j, end_a, end_b, from_a, from_b = [], 0, 0, 0, 0, 0, 0
-    while i < len(a) or j < len(b):
-        if end_a <= end_b:
-            end_a, i = end_a + len(bytes_a[a[i]]), i + 1
-        else:
-            end_b, j = end_b + len(bytes_b[b[j]]), j + 1
-        if end_a == end_b:
-            groups.append((a[from_a:i], b[from_b:j]))
-            from_a, from_b = i, j
-    return groups
+def _runs(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``first, first + 1, ...`` of runs of the given sizes, end to end."""
+    ends = np.cumsum(size)
+    return np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class Vocabulary:
+    """A tokenizer with its tokens' bytes in one array."""
+
+    def __init__(self, tokens: ByteTokens | PieceTokens):
+        self.encode, self.bytes = tokens.encode, tokens.bytes
+        self.length = np.array([len(t) for t in self.bytes])
+        self.spaced = np.array([t[:1] == b" " for t in self.bytes])
+        self._first = np.cumsum(self.length) - self.length
+        self._all = np.frombuffer(b"".join(self.bytes), np.uint8)
+
+    def joined(self, ids: np.ndarray) -> bytes:
+        return self._all[_runs(self._first[ids], self.length[ids])].tobytes()
 
 
 class Aligner:
@@ -90,71 +97,105 @@ class Aligner:
     """
 
     def __init__(self, file_a: bytes, file_b: bytes):
-        self.a, self.b = ByteTokens(file_a), PieceTokens(file_b)
-        self.length = [np.array([len(t) for t in side.bytes]) for side in (self.a, self.b)]
-        self.spaced = [np.array([t[:1] == b" " for t in side.bytes]) for side in (self.a, self.b)]
+        self.sides = [Vocabulary(ByteTokens(file_a)), Vocabulary(PieceTokens(file_b))]
+        self.signs = [f"{i}{sign}" for i in range(max(len(side.bytes) for side in self.sides)) for sign in ",|;"]
+        self.sign_sizes = np.array([len(x) for x in self.signs])
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.text: list[str] = []
-        self.size: list[int] = []
-        self.links: list[int] = []
-
-    def _learn(self, key: bytes) -> int:
-        ids = np.frombuffer(key, np.int32)
-        cut = int(np.flatnonzero(ids < 0)[0])
-        groups = align_window(tuple(ids[:cut].tolist()), tuple(ids[cut + 1:].tolist()), self.a.bytes, self.b.bytes)
-        self.text.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        self.size.append(len(groups))
-        self.links.extend(x[-1] * B_IDS + y[-1] for x, y in groups)
-        self.known[key] = len(self.text) - 1
-        return self.known[key]
+        self.size = self.links = np.zeros(0, np.int64)
+
+    def _learn(self, ids: list[np.ndarray], cuts: list[np.ndarray], new: np.ndarray) -> None:
+        """Aligns windows seen for the first time, all in one go.
+
+        They are laid end to end, so that a byte where tokens of both
+        tokenizers end is the same number on both sides.
+        """
+        sizes = [np.diff(c)[new] for c in cuts]
+        a, b = (x[_runs(c[:-1][new], size)] for x, c, size in zip(ids, cuts, sizes))
+        ends = [np.cumsum(side.length[x]) for side, x in zip(self.sides, (a, b))]
+        shared = np.intersect1d(*ends, assume_unique=True)
+        last_a, last_b = (np.searchsorted(e, shared) for e in ends)
+        in_a, in_b = (np.diff(last, prepend=-1) for last in (last_a, last_b))
+        groups = np.searchsorted(last_a, np.cumsum(sizes[0]) - 1) + 1  # up to each window's end
+
+        # The written form: each group's A ids, then its B ids, every id with the sign that follows it.
+        at_a = np.arange(len(a)) + np.repeat(np.cumsum(in_b) - in_b, in_a)
+        at_b = np.arange(len(b)) + np.repeat(np.cumsum(in_a), in_b)
+        written = np.empty(len(a) + len(b), np.int64)
+        written[at_a], written[at_b] = 3 * a, 3 * b
+        written[at_a[last_a]] += 1
+        written[at_b[last_b]] += 2
+        text = "".join(map(self.signs.__getitem__, written.tolist()))
+        stops = np.cumsum(self.sign_sizes[written])[at_b[last_b]][groups - 1].tolist()
+        self.text += [text[i:j - 1] for i, j in zip([0, *stops], stops)]
+        self.size = np.append(self.size, np.diff(groups, prepend=0))
+        self.links = np.append(self.links, a[last_a].astype(np.int64) * B_IDS + b[last_b])
+
+    def _windows(self, ids: list[np.ndarray], cuts: list[np.ndarray], which: np.ndarray) -> np.ndarray:
+        """Numbers of some of the windows between ``cuts``, looked up by their ids."""
+        data_a, data_b = (x.tobytes() for x in ids)
+        found, new, known = [], [], self.known
+        for n, i, i2, j, j2 in zip(which.tolist(), *((4 * c[which + more]).tolist() for c in cuts for more in (0, 1))):
+            key = data_a[i:i2] + b"|" + data_b[j:j2]
+            at = known.get(key)
+            if at is None:
+                at = known[key] = len(self.text) + len(new)
+                new.append(n)
+            found.append(at)
+        if new:
+            self._learn(ids, cuts, np.array(new))
+        return np.array(found, np.int64)
 
     def _tokens(self, texts: list[str]) -> list[list[np.ndarray]]:
         """Both tokenizers' ids per text; none where they don't give the text back."""
         spaced = [" " + t for t in texts]
-        both = [[], []]
-        for text, a, b in zip(spaced, self.a.encode(spaced), self.b.encode(texts)):
-            data = text.encode()
-            same = len(text) > 1 and all(b"".join(map(side.bytes.__getitem__, ids.tolist())) == data for side, ids in ((self.a, a), (self.b, b)))
-            both[0].append(a if same else a[:0])
-            both[1].append(b if same else b[:0])
-        return both
-
-    def align(self, texts: list[str]):
+        data = [t.encode() for t in spaced]
+        found = [side.encode(x) for side, x in zip(self.sides, (spaced, texts))]
+        if "" in texts or any(side.joined(np.concatenate(ids)) != b"".join(data) for side, ids in zip(self.sides, found)):
+            same = [bool(t) and all(side.joined(ids[i]) == data[i] for side, ids in zip(self.sides, found)) for i, t in enumerate(texts)]
+            found = [[x if ok else x[:0] for x, ok in zip(ids, same)] for ids in found]
+        return found
+
+    def _classes(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For each window, a number that windows with equal ids share, and the first window with each number."""
+        sizes = [np.diff(c) for c in cuts]
+        mixed = sum(size.astype(np.uint64) * odd for size, odd in zip(sizes, ODD))
+        for x, c, odd in zip(ids, cuts, ODD):
+            place = np.arange(len(x)) - np.repeat(c[:-1], np.diff(c)) + 1
+            value = (x.astype(np.uint64) + odd) * (place.astype(np.uint64) * odd | np.uint64(1))
+            total = np.append(np.uint64(0), np.cumsum(value ^ (value >> np.uint64(29)), dtype=np.uint64))
+            mixed = mixed * odd + total[c[1:]] - total[c[:-1]]
+        _, first, number = np.unique(mixed, return_index=True, return_inverse=True)
+        example = first[number]
+        for x, c, size in zip(ids, cuts, sizes):  # equal hashes count only with equal ids
+            if (size != size[example]).any() or (x != x[_runs(c[:-1][example], size)]).any():
+                return np.arange(len(mixed)), np.arange(len(mixed))
+        return number, first
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, str, np.ndarray]]:
         """``n_a, n_b, groups, links`` per text: the groups as text, and the ids of the two tokens at each group's end as one number."""
         if len(self.known) > REMEMBERED_WINDOWS:
             self._forget()
         tokens = self._tokens(texts)
         counts = [np.array([len(x) for x in side]) for side in tokens]
-        ids = [np.concatenate(side) for side in tokens]
-        starts = [np.cumsum(length[x]) - length[x] for length, x in zip(self.length, ids)]
-        shared = np.intersect1d(*(s[spaced[x]] for s, spaced, x in zip(starts, self.spaced, ids)), assume_unique=True)
-        cuts_a, cuts_b = (np.searchsorted(s, shared) for s in starts)
-
-        a, b, mark = ids[0].astype(np.int32).tobytes(), ids[1].astype(np.int32).tobytes(), np.int32(-1).tobytes()
-        ends_a, ends_b = (4 * np.append(c, len(x)) for c, x in zip((cuts_a, cuts_b), ids))
-        ends_a, ends_b, known = ends_a.tolist(), ends_b.tolist(), self.known
-        windows = []
-        for i, i2, j, j2 in zip(ends_a, ends_a[1:], ends_b, ends_b[1:]):
-            key = a[i:i2] + mark + b[j:j2]
-            at = known.get(key)
-            windows.append(self._learn(key) if at is None else at)
-
-        # All links of all windows in one go: from where each window's links start, as many as it has.
-        size = np.array(self.size, np.int64)
-        first, at = np.cumsum(size) - size, np.array(windows, np.int64)
-        sizes = size[at]
-        places = np.repeat(first[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        links = np.array(self.links, np.int64)[places]
-
-        text_ends = np.searchsorted(cuts_a, np.cumsum(counts[0]))
+        ids = [np.concatenate(side).astype(np.int32) for side in tokens]
+        starts = [np.cumsum(side.length[x]) - side.length[x] for side, x in zip(self.sides, ids)]
+        shared = np.intersect1d(*(s[side.spaced[x]] for s, side, x in zip(starts, self.sides, ids)), assume_unique=True)
+        cuts = [np.append(np.searchsorted(s, shared), len(x)) for s, x in zip(starts, ids)]
+        number, first = self._classes(ids, cuts)
+        windows = self._windows(ids, cuts, first)[number]
+
+        sizes = self.size[windows]
+        links = self.links[_runs((np.cumsum(self.size) - self.size)[windows], sizes)]
+        text_ends = np.searchsorted(cuts[0][:-1], np.cumsum(counts[0]))
         link_ends = np.append(0, np.cumsum(sizes))[text_ends]
-        begin = 0
-        out, last = [], 0
+        written = list(map(self.text.__getitem__, windows.tolist()))
+        out, begin, last = [], 0, 0
         for n_a, n_b, end, stop in zip(*(c.tolist() for c in counts), text_ends.tolist(), link_ends.tolist()):
-            out.append((n_a, n_b, ";".join(map(self.text.__getitem__, windows[begin:end])), links[last:stop]))
+            out.append((n_a, n_b, ";".join(written[begin:end]), links[last:stop]))
             begin, last = end, stop
         return out
 
@@ -169,7 +210,7 @@ def _align_batches(batches, files, keep_groups: bool):
         _aligners[key] = Aligner(*files.value)
     aligner = _aligners[key]
     for batch in batches:
-        for rows in _steps(batch):
+        for rows in text_slices(batch, 1, TEXT_PER_STEP):
             found = aligner.align([t.as_py() or "" for t in rows.column(1)])
             n_a, n_b, groups, links = zip(*found)
             ends = np.cumsum([0, *map(len, links)]).astype(np.int32)
@@ -181,17 +222,6 @@ def _align_batches(batches, files, keep_groups: bool):
                 ["id", "n_a", "n_b", "groups_sha256", "groups", "links"])
 
 
-def _steps(batch: pa.RecordBatch):
-    """A batch in slices of about ``TEXT_PER_STEP`` bytes of text."""
-    if not batch.num_rows:
-        return
-    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0))
-    step = (np.cumsum(sizes) - sizes) // TEXT_PER_STEP
-    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts, cuts[1:]):
-        yield batch.slice(a, b - a)
-
-
 def align_tokens(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: str, id_col: str = "doc_id", text_col: str = "text",
                  keep_groups: bool = False) -> DataFrame:
     """How the tokens of a byte-level tokenizer (A) and of a SentencePiece model (B) line up in each text.
