@@ -10,14 +10,15 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tidemark.llm.decontamination import benchmark_overlaps
+from tidemark.llm import passages
+from tidemark.llm.decontamination import benchmark_overlaps, drop_contaminated
 from tidemark.llm.language import fit_languages, page_languages
 from tidemark.llm.lines import dedup_lines, within_one_word
 from tidemark.llm.nearest import nearest_vectors
 from tidemark.llm.passages import cut_repeated_passages
-from tidemark.llm.personal_data import KINDS, _fit, personal_data, strict_spans
+from tidemark.llm.personal_data import KINDS, _fit, overlapping, personal_data, strict_spans
 from tidemark.llm.pieces import PieceCodec, decode_texts, encode_texts
-from tidemark.llm.simhash import fingerprint, simhash_groups
+from tidemark.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 from tidemark.llm.url_reputation import judge_urls
 
@@ -35,10 +36,16 @@ def texts():
     made = ["\n".join(" ".join(rng.choice(words, rng.integers(3, 14))) for _ in range(rng.integers(1, 9))) for _ in range(50)]
     near = [t.replace("gamma", "GAMMA", 1) for t in made[:12]]
     joined = [made[i][30:] + "\n" + made[i + 1][:90] for i in range(12)]
-    return [None, "", " ", *made, *near, *joined, made[0], made[0], "one line " * 4000]
+    return [None, "", " ", *made, *near, *joined, made[0], made[0], "one line " * 4000,
+            "first\r\n\r\nsecond\r\n\r\nthird\r\n\t\r\nfourth"]
 
 
-def test_passages_match_brute_force(spark, texts):
+@pytest.mark.parametrize("few", [4096, 2], ids=["sorted suffixes", "common seeds"])
+def test_passages_match_brute_force(spark, texts, monkeypatch, few):
+    monkeypatch.setattr(passages, "HOT", few)
+    monkeypatch.setattr(passages, "COMMON_FROM", few)
+    monkeypatch.setattr(passages, "SAMPLED_SHARE", 1)
+    monkeypatch.setattr(passages, "TEXT_PER_STEP", 5000)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -48,8 +55,9 @@ def test_passages_match_brute_force(spark, texts):
             own.add(data[p:p + 50])
         seen |= own
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-        expected[i] = (len(data), int(gone.sum()), hashlib.sha256(kept).hexdigest())
-    found = {r["id"]: (r["n_bytes"], r["n_removed"], r["kept_sha256"]) for r in cut_repeated_passages(docs(spark, texts)).collect()}
+        runs = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
+        expected[i] = (len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+    found = {r["id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in cut_repeated_passages(docs(spark, texts)).collect()}
     assert found == expected
 
 
@@ -97,6 +105,41 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.98 * 400
 
 
+@pytest.mark.parametrize("size", [1e-30, 1e20, 3e37])
+def test_vectors_of_any_size_are_found_once(spark, size):
+    rng = np.random.default_rng(6)
+    vectors = (rng.standard_normal((60, 8)) * size).astype(np.float32).astype(np.float64)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(i, [9 * size] * 8) for i in (20, 21, 21)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(df.filter("vec_id % 20 = 0"), df, k=100).orderBy("query_id", "rank").collect()
+    kept = {i: min(v for j, v in rows if i == j) for i, _ in rows}
+    for q in (0, 20, 40):
+        scores = {i: float((np.array(v) * kept[q]).sum()) for i, v in kept.items() if i != q}
+        assert [r["id"] for r in found if r["query_id"] == q] == sorted(scores, key=lambda i: (-scores[i], i))
+
+
+def test_near_duplicates_go_and_other_texts_with_their_id_stay(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    df = spark.createDataFrame([(1, text), (2, text), (2, "something else altogether"), (3, None), (4, "")], "doc_id long, text string")
+    kept = drop_near_duplicates(df).orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(1, text), (2, "something else altogether"), (3, None)]
+
+
+def test_contaminated_documents_go(spark):
+    item = " ".join(f"word{i}" for i in range(30))
+    df = docs(spark, [f"before {item} after", "clean", None, item, item])
+    kept = drop_contaminated(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert (sorted(r["doc_id"] for r in kept.collect()), kept.columns) == ([1, 2], df.columns)
+
+
+def test_overlaps_are_those_of_checking_every_span():
+    rng = np.random.default_rng(8)
+    spans = sorted((int(a), int(k), int(a + n)) for a, k, n in zip(rng.integers(0, 300, 60), rng.integers(0, 4, 60), rng.integers(1, 30, 60)))
+    met = overlapping(spans)
+    for start in range(0, 330, 3):
+        assert met(start, start + 7) == {k for s, k, e in spans if s < start + 7 and start < e}
+
+
 def test_pieces_equal_the_library_and_round_trip(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     odd = [*texts, "a  b\t\n c", "x▁y", "☃" * 70, "abcabd" * 300, "4² m²."]
@@ -190,6 +233,16 @@ def test_page_language(spark):
     assert (found[1], found[3], len(found)) == ("de", "en", 3)
 
 
+def test_each_language_keeps_its_share_of_triples(spark):
+    rows = [(f"alpha{i} beta{i} gamma{i}", "en") for i in range(300)] + [("żółw ślimak", "pl")]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_grams=40)
+    assert model.languages == ["en", "pl"]
+    pages = spark.createDataFrame([(1, "http://a.b/", "<p>żółw"), (2, None, None)], "page_id long, url string, html string")
+    assert page_languages(pages, model).filter("id = 1").first().language == "pl"
+    unknown = page_languages(pages, fit_languages(spark.createDataFrame([], "text string, lang string")))
+    assert [r.language for r in unknown.collect()] == [None, None] and unknown.columns == page_languages(pages, model).columns
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).limit(0)
     assert simhash_groups(none).count() == cut_repeated_passages(none).count() == dedup_lines(none).count() == personal_data(none).count() == 0

@@ -10,13 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import text_slices
+from tidemark.llm.sampling import in_sample
 from tidemark.llm.storage import materialize
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that every power has an inverse
 POSITION_BITS = 20
 CHUNK = (1 << POSITION_BITS) - 1
-ENTRY = np.dtype([("seed", "<i8"), ("span", "<i8"), ("id", "<i8"), ("start", "<i4"), ("count", "<u2"), ("anchor", "<u2")])
+ENTRY = np.dtype([("seed", "<i4"), ("span", "<i8"), ("check", "<i4"), ("id", "<i8"), ("start", "<i4"), ("count", "<u2"), ("anchor", "<u2")])
+RUN = ("span", "check", "seed")  # what runs that are equal as a whole share: 96 bits of two hashes of all bytes, and the seed
 HOT = 4096  # entries of one seed from which its windows are compared in a shuffle of their own
+TEXT_PER_STEP = 1 << 23
+COMMON_FROM = 1 << 18  # entries of one seed that one task can well take
+COMMON_SEEDS = 100_000
+SAMPLED_SHARE = 1 / 64
 PIECES = "bucket int, seed long, id long, start int, count int, anchor int, piece binary, h1 long, h2 long"
 
 
@@ -124,7 +131,7 @@ def earlier_windows(data: np.ndarray, first: np.ndarray, count: np.ndarray, anch
 
 
 def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
-    """``document, start, count, seed place, seed hash, span hash`` of runs of windows that share their least seed.
+    """``document, start, count, seed place, seed hash, span hash, second span hash`` of runs of windows that share their least seed.
 
     A window is a string of ``length`` bytes inside one document, documents
     ending at ``ends``.  Its least seed, by hash, depends on its bytes alone,
@@ -132,7 +139,7 @@ def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) ->
     """
     n, width = len(data), length - seed + 1
     if n < length:
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 3
     hashes = PrefixHashes(data)
     seeds = _mixed(hashes(np.arange(n - seed + 1), seed))
     low = np.uint64(CHUNK)
@@ -151,7 +158,8 @@ def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) ->
     change, count = change[inside[change]], count[inside[change]]
     anchor = at[change]
     span = _mixed(hashes(change, count + length - 1) + (anchor - change).astype(np.uint64) * np.uint64(BASES[1]) + count.astype(np.uint64))
-    return doc[change], change, count, anchor, seeds[anchor], span
+    check = _mixed(PrefixHashes(data, BASES[1])(change, count + length - 1))
+    return doc[change], change, count, anchor, seeds[anchor], span, check
 
 
 def _blocks(texts: list[bytes], length: int):
@@ -186,23 +194,55 @@ def _earliest(classes: list[np.ndarray], ids: np.ndarray, places: bool = False):
     return (ids[at], at) if places else ids[at]
 
 
-def _entry_batches(batches, length: int, seed: int, buckets: int):
-    """Packed entries by bucket, and the intervals that an earlier document of the batch already covers (bucket NULL)."""
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        texts = [(t.as_py() or "").encode("utf-8", "replace") for t in batch.column(1)]
-        found = []
-        for data, ends, origin in _blocks(texts, length):
-            doc, start, count, anchor, seeds, spans = seed_entries(data, ends, length, seed)
-            entries = np.empty(len(doc), ENTRY)
-            entries["seed"], entries["span"], entries["count"] = seeds.view(np.int64), spans.view(np.int64), count
-            entries["id"], entries["anchor"] = ids[origin[doc, 0]], anchor - start
-            entries["start"] = start - np.concatenate([[0], ends[:-1]])[doc] + origin[doc, 1]
-            found.append(entries)
-        entries = np.concatenate(found) if found else np.empty(0, ENTRY)
-        repeated = _earliest([entries["span"], entries["seed"]], entries["id"]) < entries["id"]
+def _slices(batches):
+    return (part for batch in batches for part in text_slices(batch, batch.schema.get_field_index("text"), TEXT_PER_STEP))
+
+
+def _entries(rows: pa.RecordBatch, length: int, seed: int) -> np.ndarray:
+    """All runs of windows of some documents (``id, text``)."""
+    ids = rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    texts = [(t.as_py() or "").encode("utf-8", "replace") for t in rows.column(1)]
+    found = [np.empty(0, ENTRY)]
+    for data, ends, origin in _blocks(texts, length):
+        doc, start, count, anchor, seeds, spans, checks = seed_entries(data, ends, length, seed)
+        entries = np.empty(len(doc), ENTRY)
+        entries["seed"], entries["check"] = (x.astype(np.uint32).view(np.int32) for x in (seeds, checks))  # the low halves
+        entries["span"], entries["count"] = spans.view(np.int64), count
+        entries["id"], entries["anchor"] = ids[origin[doc, 0]], anchor - start
+        entries["start"] = start - np.concatenate([[0], ends[:-1]])[doc] + origin[doc, 1]
+        found.append(entries)
+    return np.concatenate(found)
+
+
+def _seed_batches(batches, length: int, seed: int):
+    for rows in _slices(batches):
+        seeds, n = np.unique(_entries(rows, length, seed)["seed"], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(n)], ["seed", "n"])
+
+
+def _common_seeds(docs: DataFrame, length: int, seed: int) -> np.ndarray:
+    """Seeds with so many entries that one task shouldn't get them all, judged by a sample of the documents.
+
+    Which seeds these are only decides how they are spread: their windows are
+    compared all the same, so it is enough to know the most common ones.
+    """
+    sample = docs.filter(in_sample(SAMPLED_SHARE, "id")).mapInArrow(partial(_seed_batches, length=length, seed=seed), "seed int, n long")
+    counts = sample.groupBy("seed").agg(F.sum("n").alias("n")).filter(F.col("n") >= COMMON_FROM * SAMPLED_SHARE)
+    return np.array(sorted(r["seed"] for r in counts.orderBy(F.desc("n"), "seed").limit(COMMON_SEEDS).collect()), np.int32)
+
+
+def _entry_batches(batches, length: int, seed: int, buckets: int, common: np.ndarray):
+    """Packed entries by bucket, and the intervals that an earlier document of the batch already covers (bucket NULL).
+
+    A seed's entries share a bucket, but those of common seeds are dealt by
+    their whole run.
+    """
+    for rows in _slices(batches):
+        entries = _entries(rows, length, seed)
+        repeated = _earliest([entries[n] for n in RUN], entries["id"]) < entries["id"]
         gone, entries = entries[repeated], entries[~repeated]
-        bucket = (entries["seed"].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
+        dealt = np.where(np.isin(entries["seed"], common), entries["span"], entries["seed"].astype(np.int64) * 0x9E3779B1)
+        bucket = (dealt.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         numbers, at = np.unique(bucket[order], return_index=True)
         packed = [b"".join(part[n].tobytes() for n in ENTRY.names) for part in np.split(entries[order], at[1:])] if len(at) else []
@@ -224,13 +264,16 @@ def _unpacked(payload: bytes) -> np.ndarray:
     return out
 
 
-def _judge_bucket(table: pa.Table) -> pa.Table:
-    """Entries with an equal earlier one are gone; those whose seed has other surroundings elsewhere stay open."""
+def _judge_bucket(table: pa.Table, common: np.ndarray) -> pa.Table:
+    """Entries with an equal earlier one are gone; those whose seed has other surroundings elsewhere stay open.
+
+    Common seeds have entries in other buckets too, so all of theirs that are left stay open.
+    """
     entries = np.concatenate([_unpacked(p.as_py()) for p in table["entries"]])
     if table["bucket"][0].as_py() < 0:
         gone, hot = np.ones(len(entries), bool), np.zeros(len(entries), bool)
     else:
-        gone = _earliest([entries["span"], entries["seed"]], entries["id"]) < entries["id"]
+        gone = _earliest([entries[n] for n in RUN], entries["id"]) < entries["id"]
         order = np.argsort(entries["seed"], kind="stable")
         seeds, spans, ids = (entries[n][order] for n in ("seed", "span", "id"))
         first = np.flatnonzero(np.concatenate([[True], seeds[1:] != seeds[:-1]]))
@@ -238,6 +281,8 @@ def _judge_bucket(table: pa.Table) -> pa.Table:
         mixed = (np.minimum.reduceat(spans, first) != np.maximum.reduceat(spans, first)) & (np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first))
         open_, hot = np.empty(len(entries), bool), np.empty(len(entries), bool)
         open_[order], hot[order] = np.repeat(mixed, size), np.repeat(size > HOT, size)
+        spread = np.isin(entries["seed"], common)
+        open_, hot = open_ | spread, hot | spread
         keep = gone | open_
         gone, hot, entries = gone[keep], hot[keep], entries[keep]
     return pa.table({n: pa.array(entries[n].astype(np.int64 if n in ("id", "seed") else np.int32)) for n in ("id", "start", "count", "anchor", "seed")}
@@ -248,7 +293,7 @@ def _open_batches(batches, length: int, buckets: int):
     """Open entries with their bytes, by bucket of their seed; of hot seeds, every window's 128-bit hash instead."""
     kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
     names = [x.split()[0] for x in PIECES.split(", ")]
-    for batch in batches:
+    for batch in _slices(batches):
         at, rows, hot, own = {n: i for i, n in enumerate(batch.schema.names)}, [], [], []
         for id_, text, spots in zip(*(batch.column(at[n]) for n in ("id", "text", "spots"))):
             text = text.as_py().encode("utf-8", "replace")
@@ -287,7 +332,7 @@ def _compare_bucket(table: pa.Table, length: int) -> pa.Table:
 
 
 def _cut_batches(batches):
-    for batch in batches:
+    for batch in _slices(batches):
         at, rows = {n: i for i, n in enumerate(batch.schema.names)}, []
         spots = batch.column(at["spots"])
         starts, stops = (np.asarray(x) for x in spots.flatten().flatten())
@@ -317,10 +362,11 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 20) -> Data
     with very many different surroundings are compared by a shuffle on their
     hashes instead, so that no task gets them all.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = docs.mapInArrow(partial(_entry_batches, length=length, seed=seed, buckets=buckets), "bucket int, entries binary")
+    buckets = 4 * max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
+    common = _common_seeds(docs, length, seed)
+    entries = docs.mapInArrow(partial(_entry_batches, length=length, seed=seed, buckets=buckets, common=common), "bucket int, entries binary")
     spots = materialize(entries.groupBy("bucket").applyInArrow(
-        _judge_bucket, "id long, start int, count int, anchor int, seed long, gone boolean, hot boolean"), "passage-runs")
+        lambda t: _judge_bucket(t, common), "id long, start int, count int, anchor int, seed long, gone boolean, hot boolean"), "passage-runs")
     opened = spots.filter("not gone").groupBy("id").agg(F.collect_list(F.struct("start", "count", "anchor", "seed", "hot")).alias("spots"))
     pieces = materialize(docs.join(opened, "id").mapInArrow(partial(_open_batches, length=length, buckets=buckets), PIECES), "passage-pieces")
     compared = pieces.filter("bucket is not null").groupBy("bucket").applyInArrow(lambda t: _compare_bucket(t, length), "id long, start int, count int")
