@@ -117,14 +117,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     an earlier line equals it or, if the longer of both has ``min_words`` or
     more words, is one word inserted, removed or replaced away; what else
     becomes of that earlier line doesn't matter.  Words are what single spaces
-    separate.  Blank lines stay.
+    separate.  Blank lines (only ASCII white space) stay.
 
     Only lines that share a half with another emit their variants: one edit
     always leaves a half whole, so no pair is lost.  ``copy`` is a hash of the
     text and tells rows with one id but different texts apart.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna().withColumn("copy", F.xxhash64("text"))
-    lines = rows.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("line", "content")).filter(F.col("content").rlike(r"(?U)\S"))
+    written = (F.col("content") >= "!") | F.col("content").rlike(r"\S")  # most lines start with a character after the white ones
+    lines = rows.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("line", "content")).filter(written)
     spots = materialize(lines.select(
         "id", "copy", "line", F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
         _half_keys("content", min_words).alias("halves")), "lines")
