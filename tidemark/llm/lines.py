@@ -82,8 +82,9 @@ def _near_lines(classes: DataFrame, lines: DataFrame, min_words: int) -> DataFra
     chosen = halves.join(shared, "half").groupBy("h1").agg(
         F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last"))
     chosen = classes.select("h1", "own.*").join(chosen, "h1").drop("h1")
-    texts = materialize(lines.join(chosen, ["id", "copy", "line"]).select(
-        F.struct("id", "copy", "line").alias("own"), "content", "first", "last").distinct(), "near-lines")
+    place = ["id", "copy", "line"]
+    texts = materialize(lines.join(chosen, place).dropDuplicates(place).select(  # repeated rows meet where the join put them
+        F.struct(*place).alias("own"), "content", "first", "last"), "near-lines")
     variants = materialize(texts.mapInArrow(lambda b: _variant_batches(b, min_words), f"own {WHERE}, variant long, gap int"), "variants")
 
     # Lines that differ in the word at one place leave the same words and the

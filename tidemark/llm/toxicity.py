@@ -163,22 +163,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fits on a bounded sample of labelled documents.
 
     ``labels`` holds ``id, toxic`` (0 or 1).  Of them the ``max_examples``
-    with the smallest hashes are used, and of those that share their longest
-    sentence, as near copies do, only the one with the smallest id.  The
-    terms are those whose share of toxic examples differs from the overall one
+    with the smallest hashes are used, and equal texts with one label count as
+    one.  The terms are those whose share of toxic examples differs from the overall one
     by ``min_z`` standard errors.
     Without labelled documents every text scores one half.
     """
     chosen = labels.select(F.col("id").cast("long").alias("_id"), F.col("toxic").cast("int").alias("toxic")).dropna().orderBy(
         F.xxhash64("_id"), "_id", "toxic").limit(max_examples).dropDuplicates(["_id"])
-    sentences = F.filter(F.split("text", r"[.\n]"), lambda x: x.rlike(r"(?U)\w"))
-    longest = F.array_max(F.transform(sentences, lambda x: F.struct(F.length(x).alias("size"), F.xxhash64(x).alias("print"))))
-    alone = F.struct(F.lit(0).alias("size"), F.col("id").alias("print"))  # a text without words is nobody's copy
     sample = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(
-        F.broadcast(chosen), F.col("id") == F.col("_id")).select(
-        "id", "text", "toxic", F.coalesce(longest, alone).alias("sign"))
-    sample = materialize(sample.groupBy("sign").agg(F.min(F.struct("id", "toxic", "text")).alias("kept")).select(
-        "kept.id", "kept.text", "kept.toxic"), "labelled")
+        F.broadcast(chosen), F.col("id") == F.col("_id")).groupBy(F.sha2("text", 256), "toxic").agg(F.min(F.struct("id", "text")).alias("kept"))
+    sample = materialize(sample.select("kept.id", "kept.text", "toxic"), "labelled")
     n, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return ToxicityModel(Vectorizer({}), [], k)
