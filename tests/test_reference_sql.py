@@ -53,6 +53,9 @@ CASES = {
     "delivery_quality_daily": (reports.delivery_quality_daily, R.DELIVERY_QUALITY_SQL),
     "captured_tables_refresh": (runs.captured_tables_refresh, R.CAPTURED_TABLES_SQL),
     "rule_change_reprocess": (runs.rule_change_reprocess, R.NULL_MERCHANT_EFFECTS_SQL),
+    "inactive_merchant_transactions": (reports.inactive_merchant_transactions, R.INACTIVE_MERCHANT_SQL),
+    "ledger_version_diff": (runs.ledger_version_diff, R.VERSION_DIFF_SQL),
+    "transaction_lifecycle": (runs.transaction_lifecycle, R.LIFECYCLE_SQL),
     "image_schema_drift": (reports.image_schema_drift, R.IMAGE_SCHEMA_DRIFT_SQL),
 }
 

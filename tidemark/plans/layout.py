@@ -45,6 +45,26 @@ SUMMARY_CHANGES_SCHEMA = T.StructType(
     ]
 )
 
+SALES_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_date", T.DateType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("transactions", T.LongType()),
+        T.StructField("merchants", T.BinaryType()),
+        T.StructField("amounts", T.BinaryType()),
+    ]
+)
+
+LIFECYCLE_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("is_deleted", T.BooleanType()),
+        T.StructField("changes", T.LongType()),
+        *[T.StructField(f"first_{event}_at", T.TimestampType()) for event in ("seen", "pending", "settled", "refunded", "deleted")],
+    ]
+)
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -145,6 +165,20 @@ class Lakehouse:
         """Those changes added up to a ledger version."""
         return VersionedTable(self._p("gold/merchant_daily_totals"), SUMMARY_CHANGES_SCHEMA)
 
+    @property
+    def lifecycles(self) -> AppendedTable:
+        """States of each transaction, of which the one with the most changes is current."""
+        return AppendedTable(self._p("silver/transaction_lifecycles"), LIFECYCLE_SCHEMA)
+
+    @property
+    def lifecycles_checkpoint(self) -> str:
+        return self._p("_checkpoints/transaction_lifecycles")
+
+    @property
+    def daily_sales(self) -> VersionedTable:
+        """Sketches of each date's sale amounts and merchants, per currency."""
+        return VersionedTable(self._p("gold/daily_sales"), SALES_SCHEMA)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.

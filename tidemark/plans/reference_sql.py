@@ -557,3 +557,46 @@ SELECT kafka_key, cdc_operation, source_ts_ms, CASE WHEN e.source_offset IS NULL
   CASE WHEN e.source_offset IS NULL THEN after_image END AS after_image, CASE WHEN e.source_offset IS NULL THEN raw_json END AS raw_json,
   ingested_at, ingest_date, source_partition, source_offset, e.source_offset IS NOT NULL AS erased
 FROM ({RAW_LOG_SQL}) LEFT JOIN erased_ids e USING (source_partition, source_offset)"""
+
+INACTIVE_MERCHANT_SQL = TRANSACTION_LAYERS + f""", choices AS (
+  SELECT l.*, h.status AS merchant_status, h.is_deleted AS gone, h.source_ts_ms AS version_ms, s.created_at AS since,
+    h.source_ts_ms IS NULL OR CAST(h.source_ts_ms AS HUGEINT) * 1000 <= epoch_us(l.created_at) AS in_effect
+  FROM live l JOIN ({MERCHANT_STATE_SQL}) s USING (merchant_id) JOIN ({MERCHANT_STATUS_HISTORY_SQL}) h USING (merchant_id)
+  WHERE l.created_at IS NOT NULL
+),
+chosen AS (
+  SELECT *, CASE WHEN created_at < since THEN 'BEFORE_MERCHANT' WHEN in_effect AND gone THEN 'DELETED'
+    WHEN merchant_status <> 'ACTIVE' THEN 'NOT_ACTIVE' END AS reason
+  FROM choices QUALIFY row_number() OVER (PARTITION BY transaction_id
+    ORDER BY in_effect DESC, CASE WHEN in_effect THEN -version_ms ELSE version_ms END NULLS LAST) = 1
+)
+SELECT transaction_id, merchant_id, created_at, amount, currency, status, reason, merchant_status FROM chosen WHERE reason IS NOT NULL"""
+
+_COMPARED = ("merchant_id", "amount", "currency", "status", "created_at", "updated_at", "is_deleted")
+_CHANGED = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)
+VERSION_DIFF_SQL = TRANSACTION_LAYERS + f""", earlier AS (
+  SELECT t.* FROM tagged t JOIN (SELECT DISTINCT "partition", "offset" FROM records WHERE "timestamp" < TIMESTAMPTZ '2026-04-16 00:00:00+00') r
+    ON r."partition" = source_partition AND r."offset" = source_offset
+  WHERE rejection_reason IS NULL QUALIFY row_number() OVER (PARTITION BY transaction_id {_NEWEST}) = 1
+),
+compared AS (
+  SELECT transaction_id, CASE WHEN o.source_offset IS NULL THEN 'ADDED' WHEN n.source_offset IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS difference,
+    list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS columns, o.amount AS old_amount, n.amount AS new_amount,
+    o.status AS old_status, n.status AS new_status, o.is_deleted AS old_is_deleted, n.is_deleted AS new_is_deleted
+  FROM earlier o FULL JOIN ledger n USING (transaction_id)
+)
+SELECT transaction_id, difference, CASE WHEN difference = 'CHANGED' THEN columns END AS changed_columns, * EXCLUDE (transaction_id, difference, columns)
+FROM compared WHERE len(columns) > 0"""
+
+
+def _first(event: str, when: str) -> str:
+    return f"make_timestamptz(CASE WHEN min(source_ts_ms) FILTER ({when}) BETWEEN -62135596800000 AND 253402300799999 " \
+           f"THEN min(source_ts_ms) FILTER ({when}) * 1000 END) AS first_{event}_at"
+
+
+_FIRSTS = ",\n  ".join(
+    [_first("seen", "true"), *[_first(s.lower(), f"NOT t.is_deleted AND t.status = '{s}'") for s in ("PENDING", "SETTLED", "REFUNDED")],
+     _first("deleted", "t.is_deleted")]).replace("source_ts_ms", "t.source_ts_ms")
+LIFECYCLE_SQL = TRANSACTION_LAYERS + f"""SELECT transaction_id, any_value(l.status) AS status, any_value(l.is_deleted) AS is_deleted, count(*) AS changes,
+  {_FIRSTS}
+FROM tagged t JOIN ledger l USING (transaction_id) WHERE rejection_reason IS NULL GROUP BY transaction_id"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, TRANSACTIONS
+from tidemark.operators.activity import made_while_inactive
 from tidemark.operators.changes import conform, inspect_raw_log, raw_log
 from tidemark.operators.fees import fee_intervals, fee_revenue
 from tidemark.operators.history import settlement_journal as journal_of, version_history
@@ -284,6 +285,12 @@ def merchant_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_history(changes, MERCHANTS.key, ["status", "fee_percentage"])
 
 
+def inactive_merchant_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live transactions made before their merchant existed, or while it was deleted or not active."""
+    return made_while_inactive(ledger_of(topic_records(spark, tables_dir)), merchant_status_history(spark, tables_dir),
+                               merchant_state(spark, tables_dir))
+
+
 def settlement_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales and refunds booked on the day each was captured, per merchant and currency."""
     return journal_of(valid_of(topic_records(spark, tables_dir)), TRANSACTIONS.key)

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.conversions import utc_date, utc_timestamp_literal
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, NULL_MERCHANT_RULE, TRANSACTIONS, with_rules
+from tidemark.operators.amounts import rolling_sales, summarize_sales
 from tidemark.operators.changes import META_COLUMNS, conform
+from tidemark.operators.clustering import cluster
 from tidemark.operators.quality import tag_rejections, valid_changes
 from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, delete_stale_files, stale_files
 from tidemark.operators.upsert import CHANGE_TYPE, latest_per_key
+from tidemark.operators.version_diff import version_diff
 from tidemark.plans.changefeed import CHANGE_MESSAGES, split_records, topic_records
 from tidemark.plans.erasure import erase_deleted, read_erased_log
 from tidemark.plans.incremental_gold import read_incremental_gold, update_gold
@@ -44,6 +47,7 @@ from tidemark.plans.layout import LEDGER_SCHEMA, SUMMARY_SCHEMA, Lakehouse, scra
 from tidemark.sources.broker import stream_records
 from tidemark.spec import Constraint, Rule
 from tidemark.streaming.ingest import start_ingest
+from tidemark.streaming.lifecycle import read_lifecycles, start_lifecycles
 from tidemark.streaming.refresh import refresh, start_ledger_stream
 
 SPLIT_AT = "2026-04-16T00:00:00Z"
@@ -176,6 +180,32 @@ def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clustered_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger stored so that filters on merchant or creation date read few files, with each row's file."""
+    lake = _full_refresh(spark, tables_dir, "clustered_ledger")
+    version = cluster(spark, lake.ledger, F.col("merchant_id"), F.unix_micros("created_at"), TRANSACTIONS.key,
+                      constraints=TRANSACTIONS.constraints)
+    rows = lake.ledger.read(spark)
+    append_history(spark, lake, version, "OPTIMIZE", {"numOutputRows": str(rows.count())})
+    return rows.select(*LEDGER_COLUMNS, F.col("_metadata.file_name").alias("data_file"))
+
+
+def ledger_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that differ between the ledger before the split and the one after it."""
+    lake = _two_runs(spark, tables_dir, "ledger_version_diff")
+    versions = lake.ledger.versions(spark)
+    return version_diff(
+        *(lake.ledger.read(spark, v) for v in (versions[0], versions[-1])), TRANSACTIONS.key,
+        ("merchant_id", "amount", "currency", "status", "created_at", "updated_at", "is_deleted"), ("amount", "status", "is_deleted"))
+
+
+def rolling_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale amounts of every seven days per currency, answered from stored daily summaries."""
+    lake = _full_refresh(spark, tables_dir, "rolling_amount_percentiles")
+    lake.daily_sales.write(summarize_sales(_ledger(spark, lake)), lake.daily_sales.next_version(spark))
+    return rolling_sales(lake.daily_sales.read(spark))
+
+
 @contextmanager
 def _daily_batches(spark: SparkSession, lake: Lakehouse, records: DataFrame, quarantine: bool = False):
     """The newest valid change per key of each UTC day of the broker timestamp, and the rows of each day.
@@ -282,6 +312,15 @@ def streaming_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ledger(spark, lake)
 
 
+def transaction_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each transaction first had each status, kept by a stream that stops and resumes once."""
+    lake, parts = _landed(spark, tables_dir, "transaction_lifecycle", SPLIT_AT)
+    for landed in parts:
+        ingest_raw_log(spark, lake, landed)
+        start_lifecycles(spark, lake).awaitTermination()
+    return read_lifecycles(spark, lake)
+
+
 def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three scheduled runs: after each raw-log landing, and one with nothing new.
 
