@@ -15,6 +15,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so dividing by it is exact modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 ITSELF = -1
 WHERE = "struct<id:long,copy:long,line:int>"
+BROADCAST_ROWS = 500_000  # of less than 100 bytes each; more are shuffled
 
 
 def within_one_word(a: list[str], b: list[str]) -> bool:
@@ -81,9 +82,9 @@ def _near_lines(classes: DataFrame, lines: DataFrame, min_words: int) -> DataFra
     shared = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).filter("a != b").select("half")
     chosen = halves.join(shared, "half").groupBy("h1").agg(
         F.max(F.col("side") % 2 == 0).alias("first"), F.max(F.col("side") % 2 == 1).alias("last"))
-    chosen = classes.select("h1", "own.*").join(chosen, "h1").drop("h1")
+    chosen = materialize(classes.select("h1", "own.*").join(chosen, "h1").drop("h1"), "half-alike")
     place = ["id", "copy", "line"]
-    texts = materialize(lines.join(chosen, place).dropDuplicates(place).select(  # repeated rows meet where the join put them
+    texts = materialize(lines.join(_broadcast_if_small(chosen), place).dropDuplicates(place).select(
         F.struct(*place).alias("own"), "content", "first", "last"), "near-lines")
     variants = materialize(texts.mapInArrow(lambda b: _variant_batches(b, min_words), f"own {WHERE}, variant long, gap int"), "variants")
 
@@ -96,9 +97,15 @@ def _near_lines(classes: DataFrame, lines: DataFrame, min_words: int) -> DataFra
     added = variants.filter(F.col("gap") != ITSELF).join(whole, "variant").select("own", F.col("shorter").alias("other"))
     removed = variants.filter(F.col("gap") == ITSELF).join(longer, "variant").select("own", F.col("longer").alias("other"))
     pairs = replaced.union(added).union(removed).filter(F.col("other") < F.col("own")).distinct()
-    other = texts.select(F.col("own").alias("other"), F.col("content").alias("other_content"))
-    return pairs.join(texts, "own").join(other, "other").select("own", "content", "other_content").mapInArrow(
-        _verified, f"own {WHERE}").distinct()
+    ends = materialize(pairs.select("own", "other", F.explode(F.array("own", "other")).alias("end")), "line-pairs")
+    at_end = texts.select(F.col("own").alias("end"), "content").join(_broadcast_if_small(ends), "end")
+    both = at_end.groupBy("own", "other").agg(F.min_by("content", "end").alias("a"), F.max_by("content", "end").alias("b"))
+    return both.select("own", "a", "b").mapInArrow(_verified, f"own {WHERE}").distinct()
+
+
+def _broadcast_if_small(places: DataFrame) -> DataFrame:
+    """Few rows go to every task, so that the texts they are joined with aren't shuffled."""
+    return F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
 
 
 def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
