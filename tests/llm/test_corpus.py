@@ -185,13 +185,13 @@ def test_toxicity_generalises_to_held_out_texts(spark):
 def test_short_labelled_texts_all_become_examples(spark):
     texts = [f"Sentence number{i} stands alone." for i in range(60)]
     ended = [f"Letter{i} has something of its own to say.\n\nKind regards." for i in range(60)]
-    copies = ["One long sentence that both copies share. First.", "One long sentence that both copies share. Second."]
-    df = docs(spark, [*texts, *ended, "", None, "...", *copies])
+    licensed = ["One long licence line that both texts share. First.", "One long licence line that both texts share. Second."]
+    df = docs(spark, [*texts, *ended, "", None, "...", *licensed])
     labels = df.select(F.col("doc_id").alias("id"), (F.col("doc_id") % 2).cast("int").alias("toxic"))
     model = fit_toxicity(df, labels, min_z=0)
-    n = len(texts) + len(ended) + 3 + 1
+    n = len(texts) + len(ended) + 3 + len(licensed)
     assert model.rate == pytest.approx((n // 2 + 1) / (n + 2))
-    assert set(model.index.ids.tolist()) == {*range(120), 123}
+    assert set(model.index.ids.tolist()) == {*range(120), 123, 124}
 
 
 def test_samples_keep_their_size_when_rows_are_many(spark):
