@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import random
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from data_dirs import tables_dir
-from feed import change, edge_case_records, record, records_df
+from feed import change, edge_case_records, envelope, image, record, records_df
 from rows import assert_same_rows
 from tidemark.operators.offsets import offset_runs
 from tidemark.operators.summary import daily_summary
 from tidemark.plans import incremental_gold, runs
 from tidemark.plans import reference_sql as R
+from tidemark.plans.added_columns import add_columns
 from tidemark.plans.erasure import erase_deleted, read_erased_log
 from tidemark.plans.incremental_gold import read_incremental_gold, update_gold
 from tidemark.plans.jobs import ingest_raw_log, read_ledger, read_quarantine, read_raw_log, run_ledger
@@ -38,6 +41,33 @@ def test_incremental_gold_matches_reference_sql(spark, monkeypatch):
     assert_same_rows(runs.incremental_gold(spark, d), R.INCREMENTAL_GOLD_SQL, d)
 
 
+def test_added_column_is_filled_once_and_old_readers_keep_working(spark, lake):
+    def noted(offset, op, ts_ms, tid, **memo):
+        return record(offset, envelope(op, ts_ms, image(tid, 5.0, "SETTLED") | memo), key=tid)
+
+    def memos(table):
+        return {r.transaction_id: r.memo for r in read_ledger(spark, table).collect()}
+
+    early = [noted(1, "c", 1, "a", memo="first"), noted(2, "c", 1, "b"), noted(3, "c", 1, "c", memo=7), noted(4, "d", 1, "d", memo=" kept "),
+             noted(5, "c", 1, "e", memo="old"), noted(6, "c", 1, "f", memo="stays")]
+    both = json.loads(envelope("u", 2, image("e", 5.0, "SETTLED") | {"memo": None}, wrapped=False))
+    early.append(record(7, json.dumps(both | {"before": image("e", 5.0, "SETTLED") | {"memo": "old"}}), key="e"))
+    ingest_raw_log(spark, lake, records_df(spark, early))
+    run_ledger(spark, lake, read_raw_log(spark, lake))
+    before = sorted(read_ledger(spark, lake).collect())
+
+    memo = T.StructField("memo", T.StringType())
+    wider = add_columns(spark, lake, memo)
+    filled = {"a": "first", "b": None, "c": None, "d": " kept ", "e": None, "f": "stays"}
+    assert memos(wider) == filled and sorted(read_ledger(spark, lake).collect()) == before
+    version = wider.ledger.current_version(spark)
+    assert add_columns(spark, lake, memo) == add_columns(spark, wider, memo) == wider and wider.ledger.current_version(spark) == version
+
+    ingest_raw_log(spark, wider, records_df(spark, [noted(8, "u", 3, "a", memo="second"), noted(9, "c", 3, "g", memo="new")]))
+    run_ledger(spark, wider, read_raw_log(spark, wider))
+    assert memos(wider) == filled | {"a": "second", "g": "new"} and len(read_ledger(spark, lake).columns) == len(before[0])
+
+
 def test_summary_follows_moves_deletes_and_replays(spark, lake):
     batches = [
         [change(1, "c", 1, "a", 5.0, "SETTLED"), change(2, "c", 1, "b", 7.0, "SETTLED", merchant="m2"), change(3, "c", 1, "c", 1.0, "PENDING")],

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from data_dirs import tables_dir
 from feed import change, records_df
 from rows import assert_same_rows
 from tidemark.operators.as_of import version_in_effect
+from tidemark.operators.balances import pending_balances
 from tidemark.operators.version_diff import version_diff
 from tidemark.plans import reference_sql as R
 from tidemark.plans import reports, runs
@@ -34,6 +36,29 @@ def test_version_in_effect_matches_looking_it_up(spark):
     assert {r.id: r.version and r.version.name for r in found.collect()} == expected
 
 
+def test_pending_balances_match_looking_at_every_date(spark):
+    rng, day, epoch = random.Random(3), 86_400_000, dt.date(1970, 1, 1)
+    times = [None, -10**17, -719_163 * day, -719_162 * day, -1, *(rng.randrange(70 * day) for _ in range(40)), 2_932_896 * day + 5, 2_932_897 * day]
+    rows = [(f"t{rng.randrange(60)}", rng.choice(["m1", "m2", None]), rng.choice(["USD", None]), rng.choice(["PENDING", "PENDING", "SETTLED", None]),
+             rng.random() < 0.1, Decimal(rng.randrange(1, 900)) / 100, rng.choice([None, dt.datetime(2026, 1, rng.randrange(1, 29))]),
+             rng.choice(times), n, 0) for n in range(500)]
+    changes = spark.createDataFrame(rows, "transaction_id string, merchant_id string, currency string, status string, is_deleted boolean, "
+                                          "amount decimal(18,2), created_at timestamp, source_ts_ms long, source_offset long, source_partition int")
+    expected = {}
+    for date in {r[7] // day for r in rows if r[7] is not None and -719_162 <= r[7] // day <= 2_932_896}:
+        standing = {}
+        for r in sorted((r for r in rows if r[7] is None or r[7] // day <= date), key=lambda r: (r[7] is not None, r[7] or 0, r[8])):
+            standing[r[0]] = r
+        groups = defaultdict(list)
+        for r in standing.values():
+            if r[3] == "PENDING" and not r[4]:
+                groups[r[1], r[2]].append(r)
+        for g, held in groups.items():
+            expected[epoch + dt.timedelta(date), *g] = (len(held), sum(r[5] for r in held), min((r[6] for r in held if r[6]), default=None))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in pending_balances(changes, "transaction_id").collect()} == expected
+    assert pending_balances(changes.limit(0), "transaction_id").isEmpty()
+
+
 def test_equal_versions_have_no_difference_and_swapping_turns_it_round(spark):
     a = spark.createDataFrame([(i, i % 7, None if i % 5 else "x") for i in range(200)], "k int, v int, w string")
     b = a.filter("k != 3").withColumn("w", F.when(F.col("k") == 10, None).otherwise(F.col("w"))).union(spark.createDataFrame([(900, 1, "y")], a.schema))

@@ -56,6 +56,8 @@ CASES = {
     "inactive_merchant_transactions": (reports.inactive_merchant_transactions, R.INACTIVE_MERCHANT_SQL),
     "ledger_version_diff": (runs.ledger_version_diff, R.VERSION_DIFF_SQL),
     "transaction_lifecycle": (runs.transaction_lifecycle, R.LIFECYCLE_SQL),
+    "ledger_added_column": (runs.ledger_added_column, R.LEDGER_WITH_MEMO_SQL),
+    "pending_balance_daily": (reports.pending_balance_daily, R.PENDING_BALANCE_SQL),
     "image_schema_drift": (reports.image_schema_drift, R.IMAGE_SCHEMA_DRIFT_SQL),
 }
 

@@ -57,6 +57,12 @@ def with_rules(spec: ChangeTableSpec, *rules: Rule) -> ChangeTableSpec:
     return replace(spec, rules=spec.rules + tuple(rules))
 
 
+def with_added_fields(spec: ChangeTableSpec, *fields: T.StructField) -> ChangeTableSpec:
+    """The spec with fields that the source has since added to its rows; those it knows already stay as they are."""
+    new = [f for f in fields if f.name not in spec.fields]
+    return replace(spec, image=T.StructType([*spec.image.fields, *new]), added=(*spec.added, *(f.name for f in new)))
+
+
 MERCHANTS = ChangeTableSpec(
     name="merchants",
     topic="paycore.public.merchants",

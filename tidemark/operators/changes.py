@@ -57,15 +57,22 @@ def conformed_schema(spec: ChangeTableSpec) -> T.StructType:
         [
             T.StructField("cdc_operation", T.StringType()),
             T.StructField("source_ts_ms", T.LongType()),
-            *[T.StructField(name, spec.conformed_type(name)) for name in spec.fields],
+            *[T.StructField(name, spec.conformed_type(name)) for name in spec.fields if name not in spec.added],
             T.StructField("is_deleted", T.BooleanType()),
             T.StructField("ingested_at", T.TimestampType()),
             T.StructField("source_partition", T.IntegerType()),
             T.StructField("source_offset", T.LongType()),
+            *[T.StructField(name, spec.conformed_type(name)) for name in spec.added],
         ]
     )
 
 
+def _with_envelope(rows: DataFrame, spec: ChangeTableSpec) -> DataFrame:
+    """Adds ``_env``, parsed from ``raw_json`` once per row."""
+    message = evaluate_once(rows, _message=parse_message(F.col("raw_json"), spec.image))
+    return evaluate_once(message, _env=choose_envelope(F.col("_message"), spec.image))
+
+
 def raw_log(records: DataFrame, spec: ChangeTableSpec, clock: Column | None = None) -> DataFrame:
     """Decodes and parses broker records into raw-log rows.
 
@@ -80,9 +87,7 @@ def raw_log(records: DataFrame, spec: ChangeTableSpec, clock: Column | None = No
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
-    message = evaluate_once(decoded, _message=parse_message(F.col("raw_json"), spec.image))
-    parsed = evaluate_once(message, _env=choose_envelope(F.col("_message"), spec.image))
-    return parsed.select(
+    return _with_envelope(decoded, spec).select(
         "kafka_key",
         F.col("_env.op").alias("cdc_operation"),
         F.col("_env.ts_ms").alias("source_ts_ms"),
@@ -96,6 +101,12 @@ def raw_log(records: DataFrame, spec: ChangeTableSpec, clock: Column | None = No
     )
 
 
+def read_images_again(raw: DataFrame, spec: ChangeTableSpec) -> DataFrame:
+    """Raw-log rows with both images as ``spec`` has them, for rows that were ingested under an earlier one."""
+    images = {"before_image": F.col("_env.before"), "after_image": F.col("_env.after")}
+    return _with_envelope(raw, spec).select(*[images.get(c, F.col(c)).alias(c) for c in raw.columns])
+
+
 def resolve_image_field(name: str) -> Column:
     """The after-image value, else the before-image value, field by field."""
     return F.coalesce(F.col(f"after_image.{name}"), F.col(f"before_image.{name}"))
@@ -118,22 +129,22 @@ def conform(raw: DataFrame, spec: ChangeTableSpec, meta: tuple[str, ...] = META_
 
     By default each field comes from the after image, else the before image,
     so a delete (which carries its values in the before image) keeps them;
-    ``whole_image`` takes one image whole instead.  ``is_deleted`` is true
-    exactly when the operation is ``d``; a NULL operation is an upsert.
-    Text columns are kept verbatim.
+    ``whole_image`` takes one image whole instead, as the spec's added fields
+    always do.  ``is_deleted`` is true exactly when the operation is ``d``; a
+    NULL operation is an upsert.  Text columns are kept verbatim.
     """
-    resolve = resolve_whole_image if whole_image else resolve_image_field
-    cols: list[Column] = [F.col("cdc_operation"), F.col("source_ts_ms")]
-    for name in spec.fields:
-        v = resolve(name)
+
+    def typed(name: str) -> Column:
+        v = resolve_whole_image(name) if whole_image or name in spec.added else resolve_image_field(name)
         if name in spec.money:
             v = to_money(v, spec.money[name])
         elif name in spec.timestamps:
             v = parse_instant(v)
-        cols.append(v.alias(name))
-    cols.append(F.col("cdc_operation").eqNullSafe("d").alias("is_deleted"))
-    cols.extend(F.col(m) for m in meta)
-    return raw.select(*cols)
+        return v.alias(name)
+
+    return raw.select(
+        "cdc_operation", "source_ts_ms", *[typed(name) for name in spec.fields if name not in spec.added],
+        F.col("cdc_operation").eqNullSafe("d").alias("is_deleted"), *meta, *[typed(name) for name in spec.added])
 
 
 def inspect_raw_log(raw: DataFrame, spec: ChangeTableSpec) -> DataFrame:

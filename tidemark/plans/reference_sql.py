@@ -600,3 +600,19 @@ _FIRSTS = ",\n  ".join(
 LIFECYCLE_SQL = TRANSACTION_LAYERS + f"""SELECT transaction_id, any_value(l.status) AS status, any_value(l.is_deleted) AS is_deleted, count(*) AS changes,
   {_FIRSTS}
 FROM tagged t JOIN ledger l USING (transaction_id) WHERE rejection_reason IS NULL GROUP BY transaction_id"""
+
+PENDING_BALANCE_SQL = TRANSACTION_LAYERS + f""", changes AS (SELECT * FROM tagged WHERE rejection_reason IS NULL),
+dates AS (
+  SELECT DISTINCT {_utc_date_of_millis('source_ts_ms')} AS balance_date, floor(source_ts_ms / 86400000.0) AS day
+  FROM changes WHERE source_ts_ms BETWEEN -62135596800000 AND 253402300799999
+),
+standing AS (
+  SELECT d.balance_date, c.* FROM dates d JOIN changes c ON c.source_ts_ms IS NULL OR floor(c.source_ts_ms / 86400000.0) <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.balance_date, transaction_id {_NEWEST}) = 1
+)
+SELECT balance_date, merchant_id, currency, count(*) AS pending_count, CAST(sum(amount) AS DECIMAL(28,2)) AS pending_amount, min(created_at) AS oldest_created_at
+FROM standing WHERE status = 'PENDING' AND NOT is_deleted GROUP BY balance_date, merchant_id, currency"""
+
+LEDGER_WITH_MEMO_SQL = TRANSACTION_LAYERS + f"""SELECT l.*, CASE WHEN json_type(e, '$.after') = 'OBJECT' THEN {_member('e', '$.after.memo', T.StringType())}
+  ELSE {_member('e', '$.before.memo', T.StringType())} END AS memo
+FROM ledger l JOIN envelopes r ON r."partition" = source_partition AND r."offset" = source_offset"""

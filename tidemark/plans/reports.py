@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, TRANSACTIONS
 from tidemark.operators.activity import made_while_inactive
+from tidemark.operators.balances import pending_balances
 from tidemark.operators.changes import conform, inspect_raw_log, raw_log
 from tidemark.operators.fees import fee_intervals, fee_revenue
 from tidemark.operators.history import settlement_journal as journal_of, version_history
@@ -296,6 +297,11 @@ def settlement_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journal_of(valid_of(topic_records(spark, tables_dir)), TRANSACTIONS.key)
 
 
+def pending_balance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money still pending at the end of each day, per merchant and currency."""
+    return pending_balances(valid_of(topic_records(spark, tables_dir)), TRANSACTIONS.key)
+
+
 def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchants and accounts rebuilt from their changes against the source's exports."""
     compared = [reconcile(state_of(topic_records(spark, tables_dir, spec), spec), read_table(spark, tables_dir, spec.name), spec)

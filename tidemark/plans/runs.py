@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.conversions import utc_date, utc_timestamp_literal
 from tidemark.ledger import ACCOUNTS, LEDGER_COLUMNS, MERCHANTS, NULL_MERCHANT_RULE, TRANSACTIONS, with_rules
@@ -26,6 +27,7 @@ from tidemark.operators.quality import tag_rejections, valid_changes
 from tidemark.operators.upkeep import DEFAULT_RETENTION_HOURS, compact, delete_stale_files, stale_files
 from tidemark.operators.upsert import CHANGE_TYPE, latest_per_key
 from tidemark.operators.version_diff import version_diff
+from tidemark.plans.added_columns import add_columns
 from tidemark.plans.changefeed import CHANGE_MESSAGES, split_records, topic_records
 from tidemark.plans.erasure import erase_deleted, read_erased_log
 from tidemark.plans.incremental_gold import read_incremental_gold, update_gold
@@ -278,6 +280,17 @@ def deleted_data_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_erased_log(spark, lake)
 
 
+def ledger_added_column(spark: SparkSession, tables_dir: str, added: str = "memo", rollout: str = "2026-04-24T00:00:00Z") -> DataFrame:
+    """The ledger with a text column that the source added later, also filled for changes merged before the rollout."""
+    lake, (early, late) = _landed(spark, tables_dir, "ledger_added_column", rollout)
+    ingest_raw_log(spark, lake, early)
+    run_ledger(spark, lake, read_raw_log(spark, lake))
+    lake = add_columns(spark, lake, T.StructField(added, T.StringType()))
+    ingest_raw_log(spark, lake, late)
+    run_ledger(spark, lake, read_raw_log(spark, lake))
+    return read_ledger(spark, lake)
+
+
 def _stream_land(spark: SparkSession, tables_dir: str, lake: Lakehouse, records_filter=None) -> None:
     table = f"{tables_dir}/{CHANGE_MESSAGES}.parquet"
     one = spark.read.parquet(table).select("_metadata.file_name").first()

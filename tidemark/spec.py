@@ -48,6 +48,9 @@ class ChangeTableSpec:
     timestamps: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
     constraints: tuple[Constraint, ...] = ()
+    #: Image fields that the source added after the table was first kept.  They
+    #: come last in its rows, and NULL in the newest image is their value.
+    added: tuple[str, ...] = ()
 
     @property
     def fields(self) -> list[str]:
