@@ -103,9 +103,12 @@ def _near_lines(classes: DataFrame, lines: DataFrame, min_words: int) -> DataFra
     return both.select("own", "a", "b").mapInArrow(_verified, f"own {WHERE}").distinct()
 
 
-def _broadcast_if_small(places: DataFrame) -> DataFrame:
-    """Few rows go to every task, so that the texts they are joined with aren't shuffled."""
-    return F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
+def _broadcast_if_small(places: DataFrame, rows: str = "1") -> DataFrame:
+    """Few rows go to every task, so that what they are joined with isn't shuffled.
+
+    ``rows`` is SQL for how many rows of usual size one counts for.
+    """
+    return F.broadcast(places) if (places.agg(F.sum(F.expr(rows))).first()[0] or 0) <= BROADCAST_ROWS else places
 
 
 def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
@@ -138,10 +141,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "copy", "line", F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
         _half_keys("content", min_words).alias("halves")), "lines")
     classes = materialize(spots.groupBy("h1", "h2").agg(
-        F.min(F.struct("id", "copy", "line")).alias("own"), F.any_value("halves").alias("halves")), "line-classes")
-    near = _near_lines(classes, lines, min_words).withColumn("near", F.lit(True))
-    known = classes.select("h1", "h2", "own").join(near, "own", "left")
-    return (spots.select("id", "copy", "line", "h1", "h2").join(known, ["h1", "h2"])
+        F.min(F.struct("id", "copy", "line")).alias("own"), F.any_value("halves").alias("halves"),
+        (F.count("*") > 1).alias("repeated")), "line-classes")
+    near = materialize(_near_lines(classes, lines, min_words), "lines-near-others").withColumn("near", F.lit(True))
+    cut = materialize(classes.select("h1", "h2", "own", "repeated").join(_broadcast_if_small(near), "own", "left")
+                      .filter("repeated OR near").drop("repeated"), "classes-to-cut")
+    return (spots.select("id", "copy", "line", "h1", "h2").join(_broadcast_if_small(cut), ["h1", "h2"])
             .filter(F.col("near") | (F.struct("id", "copy", "line") != F.col("own")))
             .groupBy("id", "copy").agg(F.sort_array(F.collect_set("line")).alias("gone")))
 
@@ -153,8 +158,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``removed_col`` names a further column for the numbers of the lines taken
     out.  Rows with a NULL id or text stay as they are.
     """
-    gone = repeated_lines(docs, id_col, text_col, min_words).select(
-        F.col("id").alias("_own_id"), F.col("copy").alias("_own_copy"), F.col("gone").alias("_gone"))
+    gone = materialize(repeated_lines(docs, id_col, text_col, min_words).select(
+        F.col("id").alias("_own_id"), F.col("copy").alias("_own_copy"), F.col("gone").alias("_gone")), "lines-to-cut")
+    gone = _broadcast_if_small(gone, "1 + size(_gone) / 10")
     joined = docs.join(gone, (docs[id_col] == gone["_own_id"]) & (F.xxhash64(docs[text_col]) == gone["_own_copy"]), "left")
     without = F.pandas_udf(_without_lines, "string")
     columns = [without(docs[c], F.col("_gone")).alias(c) if c == text_col else docs[c] for c in docs.columns]
