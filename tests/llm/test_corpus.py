@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tidemark.llm import passages
+from tidemark.llm import passages, personal_data as personal_data_module
 from tidemark.llm.decontamination import benchmark_overlaps, drop_contaminated
 from tidemark.llm.language import fit_languages, page_languages
 from tidemark.llm.lines import dedup_lines, within_one_word
@@ -19,6 +19,7 @@ from tidemark.llm.passages import cut_repeated_passages
 from tidemark.llm.personal_data import KINDS, _fit, overlapping, personal_data, strict_spans
 from tidemark.llm.pieces import PieceCodec, decode_texts, encode_texts
 from tidemark.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
+from tidemark.llm.storage import materialize
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 from tidemark.llm.url_reputation import judge_urls
 
@@ -61,6 +62,22 @@ def test_passages_match_brute_force(spark, texts, monkeypatch, few):
     assert found == expected
 
 
+def test_a_common_phrase_alone_opens_no_passages(spark, monkeypatch):
+    rng, runs = np.random.default_rng(5), {}
+
+    def kept(df, label):
+        runs[label] = materialize(df, label)
+        return runs[label]
+
+    monkeypatch.setattr(passages, "materialize", kept)
+    alone = ["".join(rng.choice(list("abcdefgh"), 60)) for _ in range(80)]
+    texts = [a + "one phrase of twenty-four" + b for a, b in zip(alone[::2], alone[1::2])]
+    assert not cut_repeated_passages(docs(spark, texts)).filter("n_removed > 0").count()
+    assert runs["passage-runs"].count() == 0
+    half = [texts[0], texts[0][20:100]]
+    assert [r["n_removed"] for r in cut_repeated_passages(docs(spark, half + texts[1:])).orderBy("id").collect()][:3] == [0, 80, 0]
+
+
 def test_simhash_groups_match_all_pairs(spark, texts):
     prints = [fingerprint(t) % 2**64 for t in texts]
     group = list(range(len(texts)))

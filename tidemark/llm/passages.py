@@ -17,9 +17,11 @@ from tidemark.llm.storage import materialize
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that every power has an inverse
 POSITION_BITS = 20
 CHUNK = (1 << POSITION_BITS) - 1
-ENTRY = np.dtype([("seed", "<i4"), ("span", "<i8"), ("check", "<i4"), ("id", "<i8"), ("start", "<i4"), ("count", "<u2"), ("anchor", "<u2")])
+ENTRY = np.dtype([("seed", "<i4"), ("span", "<i8"), ("check", "<i4"), ("id", "<i8"), ("start", "<i4"), ("count", "<u2"), ("anchor", "<u2"),
+                  ("before", "<u2"), ("after", "<u2")])
 RUN = ("span", "check", "seed")  # what runs that are equal as a whole share: 96 bits of two hashes of all bytes, and the seed
-HOT = 4096  # entries of one seed from which its windows are compared in a shuffle of their own
+HOT = 1 << 17  # entries of one seed from which its windows are compared in a shuffle of their own
+HASHED_PER_STEP = 4096
 TEXT_PER_STEP = 1 << 23
 COMMON_FROM = 1 << 18  # entries of one seed that one task can well take
 COMMON_SEEDS = 100_000
@@ -55,44 +57,20 @@ class PrefixHashes:
         return (self.sums[start + length] - self.sums[start]) * self.inverses[start]
 
 
-def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """Length, up to ``most``, that the suffixes at ``a`` and ``b`` have in common, by binary search."""
-    found = np.zeros(len(a), np.int64)
-    step = 1 << (most.bit_length() - 1)
-    while step:
-        longer = np.minimum(found + step, most)
-        found = np.where(hashes(a, longer) == hashes(b, longer), longer, found)
-        step >>= 1
-    return found
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at ``starts`` by their first ``most`` bytes, and how many of these each shares with the next.
 
+    Suffixes are compared eight bytes at a time, so ``data`` goes on for up to seven bytes after the last one.
+    """
+    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, _whole_words(most))[starts])
+    order = np.lexsort(suffixes.view(">u8").astype(np.uint64).T[::-1])
+    suffixes = suffixes[order, :most]
+    differ = suffixes[1:] != suffixes[:-1]
+    return order, np.where(differ.any(axis=1), differ.argmax(axis=1), most)
 
-def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, most: int) -> np.ndarray:
-    """``starts`` in the order of their suffixes' first ``most`` bytes.
 
-    A bottom-up mergesort that merges all runs of a round at once: each
-    suffix finds its place in the neighbouring run by binary search, and every
-    comparison looks only at the byte after the common extension.
-    """
-    order, run = starts.copy(), 1
-    n = len(order)
-    place = np.arange(n)
-    while run < n:
-        own = place // run
-        low = np.minimum((own ^ 1) * run, n)
-        first, high = low.copy(), np.minimum(low + run, n)
-        second = own % 2 == 1  # equal suffixes of the first run go before those of the second
-        while (open_ := np.flatnonzero(low < high)).size:
-            middle = (low[open_] + high[open_]) // 2
-            a, b = order[middle], order[open_]
-            same = common_extension(hashes, a, b, most)
-            at = np.minimum(same, most - 1)
-            before = np.where(same == most, second[open_], data[a + at] < data[b + at])
-            low[open_[before]] = middle[before] + 1
-            high[open_[~before]] = middle[~before]
-        merged = np.empty_like(order)
-        merged[own // 2 * 2 * run + place % run + low - first] = order
-        order, run = merged, 2 * run
-    return order
+def _whole_words(length: int) -> int:
+    return -(-length // 8) * 8
 
 
 def earlier_windows(data: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.ndarray, ids: np.ndarray,
@@ -107,13 +85,8 @@ def earlier_windows(data: np.ndarray, first: np.ndarray, count: np.ndarray, anch
     checked byte by byte.
     """
     hashes = PrefixHashes(data)
-    order = np.argsort(anchor, kind="stable")
-    ranked = sort_suffixes(data, hashes, anchor[order], length)
-    order = order[np.searchsorted(anchor[order], ranked)]
-    shared = common_extension(hashes, ranked[:-1], ranked[1:], length)
-    for i in range(length):
-        differ = (shared > i) & (data[np.minimum(ranked[:-1] + i, len(data) - 1)] != data[np.minimum(ranked[1:] + i, len(data) - 1)])
-        shared[differ] = i
+    order, shared = sort_suffixes(data, anchor, length)
+    ranked = anchor[order]
     first, count, ids = first[order], count[order], ids[order]
     reach = ranked - first
     entries, windows = [], []
@@ -130,8 +103,16 @@ def earlier_windows(data: np.ndarray, first: np.ndarray, count: np.ndarray, anch
     return (np.concatenate(entries), np.concatenate(windows)) if entries else (np.zeros(0, np.int64),) * 2
 
 
+def _half(length: int, seed: int) -> int:
+    """Bytes that every window has on one side of its seed at least."""
+    return -(-(length - seed) // 2)
+
+
 def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
-    """``document, start, count, seed place, seed hash, span hash, second span hash`` of runs of windows that share their least seed.
+    """``document, start, count, seed place`` of runs of windows that share their least seed, and five hashes.
+
+    The hashes are those of the seed, twice of the whole run, and of the seed
+    with the bytes before it and with those after it that half of the windows have.
 
     A window is a string of ``length`` bytes inside one document, documents
     ending at ``ends``.  Its least seed, by hash, depends on its bytes alone,
@@ -139,7 +120,7 @@ def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) ->
     """
     n, width = len(data), length - seed + 1
     if n < length:
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 3
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 5
     hashes = PrefixHashes(data)
     seeds = _mixed(hashes(np.arange(n - seed + 1), seed))
     low = np.uint64(CHUNK)
@@ -159,7 +140,9 @@ def seed_entries(data: np.ndarray, ends: np.ndarray, length: int, seed: int) ->
     anchor = at[change]
     span = _mixed(hashes(change, count + length - 1) + (anchor - change).astype(np.uint64) * np.uint64(BASES[1]) + count.astype(np.uint64))
     check = _mixed(PrefixHashes(data, BASES[1])(change, count + length - 1))
-    return doc[change], change, count, anchor, seeds[anchor], span, check
+    half = _half(length, seed)
+    before, after = (_mixed(hashes(np.clip(at, 0, n - seed - half), seed + half)) for at in (anchor - half, anchor))
+    return doc[change], change, count, anchor, seeds[anchor], span, check, before, after
 
 
 def _blocks(texts: list[bytes], length: int):
@@ -194,6 +177,17 @@ def _earliest(classes: list[np.ndarray], ids: np.ndarray, places: bool = False):
     return (ids[at], at) if places else ids[at]
 
 
+def _several_ids(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether rows with another id have a row's key too."""
+    order = np.argsort(keys, kind="stable")
+    keys, ids = keys[order], ids[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    several = np.empty(len(keys), bool)
+    if len(keys):
+        several[order] = np.repeat(np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first), np.diff(np.append(first, len(keys))))
+    return several
+
+
 def _slices(batches):
     return (part for batch in batches for part in text_slices(batch, batch.schema.get_field_index("text"), TEXT_PER_STEP))
 
@@ -204,9 +198,10 @@ def _entries(rows: pa.RecordBatch, length: int, seed: int) -> np.ndarray:
     texts = [(t.as_py() or "").encode("utf-8", "replace") for t in rows.column(1)]
     found = [np.empty(0, ENTRY)]
     for data, ends, origin in _blocks(texts, length):
-        doc, start, count, anchor, seeds, spans, checks = seed_entries(data, ends, length, seed)
+        doc, start, count, anchor, seeds, spans, checks, before, after = seed_entries(data, ends, length, seed)
         entries = np.empty(len(doc), ENTRY)
         entries["seed"], entries["check"] = (x.astype(np.uint32).view(np.int32) for x in (seeds, checks))  # the low halves
+        entries["before"], entries["after"] = (x.astype(np.uint16) for x in (before, after))
         entries["span"], entries["count"] = spans.view(np.int64), count
         entries["id"], entries["anchor"] = ids[origin[doc, 0]], anchor - start
         entries["start"] = start - np.concatenate([[0], ends[:-1]])[doc] + origin[doc, 1]
@@ -264,25 +259,29 @@ def _unpacked(payload: bytes) -> np.ndarray:
     return out
 
 
-def _judge_bucket(table: pa.Table, common: np.ndarray) -> pa.Table:
-    """Entries with an equal earlier one are gone; those whose seed has other surroundings elsewhere stay open.
+def _judge_bucket(table: pa.Table, length: int, seed: int, common: np.ndarray) -> pa.Table:
+    """Entries with an equal earlier one are gone; those that may share single windows with another document stay open.
 
-    Common seeds have entries in other buckets too, so all of theirs that are left stay open.
+    Equal windows have equal bytes around their seed, and on one side of it
+    half of the rest at least.  So an entry is only opened if another document
+    has its seed together with that many bytes before or after it.  Common
+    seeds have entries in other buckets too, so all of theirs that are left stay open.
     """
     entries = np.concatenate([_unpacked(p.as_py()) for p in table["entries"]])
     if table["bucket"][0].as_py() < 0:
         gone, hot = np.ones(len(entries), bool), np.zeros(len(entries), bool)
     else:
         gone = _earliest([entries[n] for n in RUN], entries["id"]) < entries["id"]
-        order = np.argsort(entries["seed"], kind="stable")
-        seeds, spans, ids = (entries[n][order] for n in ("seed", "span", "id"))
-        first = np.flatnonzero(np.concatenate([[True], seeds[1:] != seeds[:-1]]))
-        size = np.diff(np.append(first, len(seeds)))
-        mixed = (np.minimum.reduceat(spans, first) != np.maximum.reduceat(spans, first)) & (np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first))
-        open_, hot = np.empty(len(entries), bool), np.empty(len(entries), bool)
-        open_[order], hot[order] = np.repeat(mixed, size), np.repeat(size > HOT, size)
-        spread = np.isin(entries["seed"], common)
-        open_, hot = open_ | spread, hot | spread
+        open_ = ~gone & np.isin(entries["seed"], common)
+        hot, half = open_.copy(), _half(length, seed)
+        most = entries["anchor"].astype(np.int64)  # bytes before the seed in the first window, and in the last
+        least = most - entries["count"] + 1
+        for side, reached in (("before", most >= half), ("after", least <= length - seed - half)):
+            own = np.flatnonzero(~gone & ~hot & reached)
+            keys = (entries["seed"][own].astype(np.int64) << 16) + entries[side][own]
+            open_[own] |= _several_ids(keys, entries["id"][own])
+        _, kind, size = np.unique(entries["seed"][open_], return_inverse=True, return_counts=True)
+        hot[open_] |= size[kind] > HOT
         keep = gone | open_
         gone, hot, entries = gone[keep], hot[keep], entries[keep]
     return pa.table({n: pa.array(entries[n].astype(np.int64 if n in ("id", "seed") else np.int32)) for n in ("id", "start", "count", "anchor", "seed")}
@@ -306,9 +305,9 @@ def _open_batches(batches, length: int, buckets: int):
                     rows.append((s["seed"] % buckets, s["seed"], id_.as_py(), s["start"], s["count"], s["anchor"], piece, None, None))
         columns = zip(*rows) if rows else [()] * len(kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-        for n in range(0, len(hot), HOT):
-            data = np.frombuffer(b"".join(hot[n:n + HOT]), np.uint8)
-            ids, starts, counts = (np.array(x) for x in zip(*own[n:n + HOT]))
+        for n in range(0, len(hot), HASHED_PER_STEP):
+            data = np.frombuffer(b"".join(hot[n:n + HASHED_PER_STEP]), np.uint8)
+            ids, starts, counts = (np.array(x) for x in zip(*own[n:n + HASHED_PER_STEP]))
             inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             places = inner + np.repeat(np.cumsum(counts + length - 1) - (counts + length - 1), counts)
             hashes = [_mixed(PrefixHashes(data, base)(places, length)).view(np.int64) for base in BASES]
@@ -319,7 +318,7 @@ def _open_batches(batches, length: int, buckets: int):
 def _compare_bucket(table: pa.Table, length: int) -> pa.Table:
     """Runs of windows of a bucket's entries that an earlier document has, as ``id, start, count``."""
     pieces = table["piece"].to_pylist()
-    data = np.frombuffer(b"".join([*pieces, bytes(length)]), np.uint8)  # so that the last suffixes are long enough
+    data = np.frombuffer(b"".join([*pieces, bytes(_whole_words(length))]), np.uint8)  # so that the last suffixes are long enough
     ends = np.cumsum([len(p) for p in pieces])
     first = np.concatenate([[0], ends[:-1]])
     ids, start, count, anchor = (table[n].to_numpy() for n in ("id", "start", "count", "anchor"))
@@ -357,8 +356,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 20) -> Data
 
     Windows of ``length`` bytes are found by their least seed of ``seed``
     bytes.  A run of windows that is equal in an earlier document goes at
-    once.  Runs whose seed also stands in other surroundings are opened: their
-    suffixes are sorted to compare window by window.  The windows of a seed
+    once.  Runs whose seed another document has with some of the bytes beside
+    it are opened: their suffixes are sorted to compare window by window.  The windows of a seed
     with very many different surroundings are compared by a shuffle on their
     hashes instead, so that no task gets them all.
     """
@@ -366,7 +365,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, seed: int = 20) -> Data
     common = _common_seeds(docs, length, seed)
     entries = docs.mapInArrow(partial(_entry_batches, length=length, seed=seed, buckets=buckets, common=common), "bucket int, entries binary")
     spots = materialize(entries.groupBy("bucket").applyInArrow(
-        lambda t: _judge_bucket(t, common), "id long, start int, count int, anchor int, seed long, gone boolean, hot boolean"), "passage-runs")
+        lambda t: _judge_bucket(t, length, seed, common), "id long, start int, count int, anchor int, seed long, gone boolean, hot boolean"), "passage-runs")
     opened = spots.filter("not gone").groupBy("id").agg(F.collect_list(F.struct("start", "count", "anchor", "seed", "hot")).alias("spots"))
     pieces = materialize(docs.join(opened, "id").mapInArrow(partial(_open_batches, length=length, buckets=buckets), PIECES), "passage-pieces")
     compared = pieces.filter("bucket is not null").groupBy("bucket").applyInArrow(lambda t: _compare_bucket(t, length), "id long, start int, count int")
