@@ -216,7 +216,7 @@ def test_samples_keep_their_size_when_rows_are_many(spark):
     known = many.selectExpr("concat('text ', id) AS text", "'en' AS lang")
     assert fit_languages(known, max_texts=30).languages == ["en"]
     spans = many.selectExpr("id", "0 AS start", "0 AS kind", "int(id % 2) AS strict", "array(double(id % 2)) AS features")
-    assert _fit(spans, 30, 0.95) is not None
+    assert _fit(spans, 0.95) is not None
 
 
 def test_strict_personal_data():
@@ -226,6 +226,20 @@ def test_strict_personal_data():
     assert strict_spans("a" * 200_000 + "1" * 200_000) == []
 
 
+def test_personal_data_learns_from_every_proposal(spark, monkeypatch):
+    fitted = []
+
+    class Trees(personal_data_module.GBTClassifier):
+        def fit(self, rows):
+            fitted.append(rows.agg(F.sum(self.getWeightCol())).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data_module, "GBTClassifier", Trees)
+    spans = spark.range(40_000).selectExpr("id", "0 AS start", "0 AS kind", "int(id % 2) AS strict", "array(double(id % 2)) AS features")
+    _, least = _fit(spans, 0.95)
+    assert fitted == [spans.filter("pmod(xxhash64(start, id), 4) > 0").count()] and set(least) == {0}
+
+
 def test_personal_data_without_candidates(spark):
     rows = personal_data(docs(spark, [None, "", "nothing here", "x@example.com"])).orderBy("id").collect()
     assert [len(r["strict"]) for r in rows] == [0, 0, 0, 1]

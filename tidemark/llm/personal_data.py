@@ -13,7 +13,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.sampling import in_sample
 from tidemark.llm.storage import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -130,22 +129,22 @@ def _span_batches(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(strict, FOUND), pa.array(proposed, PROPOSED)], ["id", "strict", "proposed"])
 
 
-def _fit(candidates: DataFrame, max_candidates: int, min_precision: float):
+def _fit(candidates: DataFrame, min_precision: float):
     """Boosted trees and each kind's least accepted probability, or None if all candidates are alike.
 
-    They learn from strict matches against the other proposals.  A kind's
-    threshold is the lowest one that reaches ``min_precision`` among a quarter
-    of the sample that the trees didn't see.
+    They learn from all strict matches against all other proposals.  Those
+    with equal features count as one row that weighs as much, so the trees
+    don't go through every span again.  A kind's threshold is the lowest one
+    that reaches ``min_precision`` among the quarter that the trees didn't see.
     """
-    n = candidates.count()
-    sample = materialize(candidates.filter(in_sample(max_candidates / max(n, 1), "id", "start", "kind")).select(
-        array_to_vector("features").alias("features"), "kind", F.col("strict").cast("double").alias("label"),
-        F.pmod(F.xxhash64("start", "id"), F.lit(4)).alias("fold")).repartition(4), "span-sample")
-    if sample.filter("fold > 0").select("label").distinct().count() < 2:
+    unseen = F.pmod(F.xxhash64("start", "id"), F.lit(4)) == 0
+    spans = materialize(candidates.groupBy("features", "kind", F.col("strict").cast("double").alias("label"), unseen.alias("unseen")).agg(
+        F.count("*").cast("double").alias("n")).sortWithinPartitions("features", "label"), "span-features").withColumn("features", array_to_vector("features"))
+    if spans.filter("not unseen").select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=15, maxDepth=4, seed=1).fit(sample.filter("fold > 0"))
-    rows = model.transform(sample.filter("fold = 0")).select("kind", F.round(vector_to_array("probability")[1], 3).alias("p"), "label")
-    counts = rows.groupBy("kind", "p").agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy("kind", F.desc("p")).collect()
+    model = GBTClassifier(maxIter=15, maxDepth=4, seed=1, weightCol="n").fit(spans.filter("not unseen"))
+    rows = model.transform(spans.filter("unseen")).select("kind", F.round(vector_to_array("probability")[1], 3).alias("p"), "label", "n")
+    counts = rows.groupBy("kind", "p").agg(F.sum("n"), F.sum(F.col("label") * F.col("n"))).orderBy("kind", F.desc("p")).collect()
     least, seen = {}, {}
     for kind, p, n, good in counts:
         a, b = seen.get(kind, (0, 0))
@@ -155,14 +154,13 @@ def _fit(candidates: DataFrame, max_candidates: int, min_precision: float):
     return model, least
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_candidates: int = 20_000,
-                  min_precision: float = 0.95) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_precision: float = 0.95) -> DataFrame:
     """``id, strict, added`` per document: arrays of ``start, kind, end`` in code points.
 
     ``kind`` is a position in :data:`KINDS`.  ``strict`` spans have a kind's
     exact format.  ``added`` ones only look like it: wide patterns propose
-    them, and boosted trees, fitted on a bounded sample of about
-    ``max_candidates`` proposals, accept them by format and context.  Added
+    them, and boosted trees, fitted on all proposals, accept them by format
+    and context.  Added
     spans overlap neither strict ones nor each other; the likeliest is kept.
     NULL texts are empty.  Rows with one id and text give equal rows.
     """
@@ -171,7 +169,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         _span_batches, f"id long, strict array<struct<{SPAN}>>, proposed array<struct<{SPAN},strict:int,features:array<double>>>"), "spans")
     spans = spans.withColumn("row", F.xxhash64("id", "strict", "proposed.start", "proposed.end"))
     candidates = spans.select("id", "row", F.explode("proposed").alias("c")).select("id", "row", "c.*")
-    fitted = _fit(candidates, max_candidates, min_precision)
+    fitted = _fit(candidates, min_precision)
     if fitted is None or not fitted[1]:
         return spans.select("id", "strict", F.expr(f"cast(array() as array<struct<{SPAN}>>)").alias("added"))
     model, least = fitted
