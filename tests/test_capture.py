@@ -11,7 +11,7 @@ from test_plans import formatted
 from tidemark.ledger import ACCOUNTS, MERCHANTS, NULL_MERCHANT_RULE, TRANSACTIONS, with_rules
 from tidemark.operators.changes import raw_log
 from tidemark.operators.fees import fee_intervals, fee_revenue
-from tidemark.operators.profiling import shape_census, late_changes
+from tidemark.operators.profiling import late_changes, recovered_rejections, shape_census, stale_rows
 from tidemark.plans.changefeed import conformed_changes, ledger_of
 from tidemark.plans.jobs import ingest_raw_log, read_ledger, read_quarantine, read_raw_log, run_ledger
 from tidemark.plans.layout import Lakehouse
@@ -106,6 +106,15 @@ def test_late_changes_split_a_hot_key(spark):
     assert any("hashpartitioning(transaction_id" in line and "_chunk" in line for line in plan.splitlines())
 
 
+def test_rejections_meet_the_ledger_without_a_broadcast(spark):
+    ledger = spark.createDataFrame([("a", 5, 5), ("b", 1, 1)], "transaction_id string, source_ts_ms long, source_offset long")
+    tagged = spark.createDataFrame([("a", 4, 4, "r"), ("b", 2, 2, "r"), ("a", 5, 5, None)],
+                                   "transaction_id string, source_ts_ms long, source_offset long, rejection_reason string")
+    recovered, stale = recovered_rejections(ledger, tagged, "transaction_id"), stale_rows(ledger, tagged, "transaction_id")
+    assert [r["rejected_offset"] for r in recovered.collect()] == [4] and [r["ledger_offset"] for r in stale.collect()] == [1]
+    assert "Broadcast" not in formatted(recovered) + formatted(stale)
+
+
 def test_fee_revenue_accounts_for_all_settled_volume(spark):
     feed = [
         change(1, "c", 1, "a", 10.0, "SETTLED"),

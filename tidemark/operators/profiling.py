@@ -226,7 +226,7 @@ def stale_rows(ledger: DataFrame, tagged: DataFrame, key: str) -> DataFrame:
 
     The greatest rejected change per key is found with a partial aggregate
     before joining, so both join sides are unique on the key and a hot key
-    costs one row.  If that greatest rejected change is above the ledger
+    costs one row; neither side is broadcast, as both grow with the feed.  If that greatest rejected change is above the ledger
     row, it is also the greatest of those above it.
     """
     rejected = (
@@ -237,7 +237,7 @@ def stale_rows(ledger: DataFrame, tagged: DataFrame, key: str) -> DataFrame:
         )
     )
     held = ledger.select(key, F.struct("source_ts_ms", "source_offset").alias("_l"))
-    j = held.join(rejected, key)
+    j = held.join(rejected.hint("merge"), key)
     above = F.struct(F.col("_r.source_ts_ms"), F.col("_r.source_offset")) > F.struct(
         F.col("_l.source_ts_ms"), F.col("_l.source_offset")
     )
@@ -297,8 +297,9 @@ def recovered_rejections(ledger: DataFrame, tagged: DataFrame, key: str) -> Data
     """Rejected changes the ledger has moved past: a newer valid change won.
 
     One row per rejected record of a key whose ledger row is above it in the
-    change order.  The ledger side is unique per key; a hot key's rejects
-    are spread by adaptive execution's skew-join split.
+    change order.  Both sides grow with the feed, so neither is broadcast,
+    however small Spark judges it.  The ledger side is unique per key; a hot
+    key's rejects are spread by adaptive execution's skew-join split.
     """
     rejected = tagged.filter(F.col(REASON).isNotNull() & F.col(key).isNotNull()).select(
         key,
@@ -309,7 +310,7 @@ def recovered_rejections(ledger: DataFrame, tagged: DataFrame, key: str) -> Data
     held = ledger.select(
         key, F.col("source_offset").alias("recovered_by_offset"), F.col("source_ts_ms").alias("recovered_by_ts_ms")
     )
-    j = rejected.join(held, key)
+    j = rejected.join(held.hint("merge"), key)
     newer = F.struct(F.col("recovered_by_ts_ms"), F.col("recovered_by_offset")) > F.struct(
         F.col("rejected_ts_ms"), F.col("rejected_offset")
     )
