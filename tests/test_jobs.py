@@ -344,3 +344,24 @@ def test_dates_of_impossible_times_are_null(spark):
 def test_row_checksum_sees_a_moved_value(spark):
     a, b = (spark.createDataFrame([r], "x string, y string") for r in (("a", None), (None, "a")))
     assert row_checksum(a).first() != row_checksum(b).first()
+
+
+@pytest.mark.parametrize("open_partitions", [2, 32])
+def test_a_rewrite_does_not_sort_whole_rows_by_partition(spark, tmp_path, monkeypatch, open_partitions):
+    import tidemark.sources.tables as tables
+
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], tables.VersionedTable.write
+
+    def watched(table, df, *args):
+        seen.append(df.sparkSession.conf.get(setting))
+        return write(table, df, *args)
+
+    monkeypatch.setattr(tables, "OPEN_PARTITIONS", open_partitions)
+    monkeypatch.setattr(tables.VersionedTable, "write", watched)
+    before = spark.conf.get(setting, None)
+    table = tables.AppendedTable(str(tmp_path / "log"), spark.range(0).selectExpr("id", "id AS day").schema, ("day",))
+    table.append(spark.range(70).selectExpr("id", "id % 7 AS day"))
+    table.rewrite(table.read(spark).coalesce(1).orderBy("id"))
+    assert seen == [str(open_partitions)] and spark.conf.get(setting, None) == before
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(i, i % 7) for i in range(70)]
+    assert table.read(spark).select("_metadata.file_path").distinct().count() >= 7

@@ -16,6 +16,7 @@ list directories and test markers, never read data.
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +26,10 @@ from pyspark.sql import types as T
 VERSION_DIR = re.compile(r"^v(\d{8})$")
 SUCCESS_MARKER = "_SUCCESS"
 
+# Partitions that a task of a rewrite writes side by side.  A scan packs at most
+# 32 files into a task by default, and each file lies in one partition.
+OPEN_PARTITIONS = 32
+
 # Version directories this process wrote, fully qualified.  Deletion is
 # limited to these, so no path from an argument, a setting or the data can
 # be removed.
@@ -68,6 +73,22 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession):
+    """Lets partitioned writes keep several files open instead of sorting each task's rows by partition first.
+
+    The sort would hold all rows of a task in memory, or spill them.  Only
+    rows of partitions beyond ``OPEN_PARTITIONS`` are still sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table whose every write is a new, immutable version directory."""
@@ -164,7 +185,8 @@ class AppendedTable:
 
     def rewrite(self, df: DataFrame) -> None:
         """Replaces all rows by ``df``, which may be computed from them."""
-        self.rewrites.write(df, self.rewrites.next_version(df.sparkSession), list(self.partition_by))
+        with unsorted_partitions(df.sparkSession):
+            self.rewrites.write(df, self.rewrites.next_version(df.sparkSession), list(self.partition_by))
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
