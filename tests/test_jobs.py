@@ -236,6 +236,18 @@ def test_a_small_batch_writes_only_its_own_rows(spark, lake):
     assert lake.ledger.layers(spark) == (2, [])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_change_set_files_follow_the_batch(spark, lake, monkeypatch, broadcast_rows):
+    import tidemark.plans.jobs as jobs
+
+    monkeypatch.setattr(jobs, "MERGE_BROADCAST_MAX_ROWS", broadcast_rows)
+    first, second = ([change(i, "c", i, f"t{i % 80}", 1.0, "SETTLED") for i in ids] for ids in (range(1, 41), range(41, 121)))
+    merge_batch(spark, lake, ledger_of(records_df(spark, first)))
+    merge_batch(spark, lake, ledger_of(records_df(spark, second)).repartition(8), source_rows=80)
+    written = lake.ledger.change_sets.read(spark, 1)
+    assert written.count() == 80 and written.select("_metadata.file_name").distinct().count() == 1
+
+
 def test_cleanup_deletes_only_listed_files_and_keeps_the_current_version(spark, lake):
     recs = edge_case_records()
     ingest_raw_log(spark, lake, records_df(spark, recs[:12]))

@@ -14,6 +14,7 @@ at any point and converges to the same tables:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.ledger import TRANSACTIONS
 from tidemark.operators.changes import conform, raw_log
+from tidemark.operators.joins import BROADCAST_MAX_KEYS
 from tidemark.operators.quality import (
     enforce_constraints,
     rejected_changes,
@@ -121,8 +123,10 @@ class LedgerWrite:
     metrics: dict[str, str]
 
 
-# Largest batch (rows, one per key) looked up in the ledger without shuffling it.
-MERGE_BROADCAST_MAX_ROWS = 500_000
+# Largest batch (rows, one per key) looked up in the ledger without shuffling it; only its keys are broadcast.
+MERGE_BROADCAST_MAX_ROWS = BROADCAST_MAX_KEYS
+# Rows of a batch for each file of its change set.
+CHANGE_SET_FILE_ROWS = 50_000
 # Share of the ledger's rows that its change sets may hold before they are folded in.
 FOLD_SHARE = 0.2
 
@@ -165,7 +169,10 @@ def merge_batch(spark: SparkSession, lake: Lakehouse, latest: DataFrame, source_
         return _written(spark, lake, version, "CREATE", obs.get["rows"], obs.get["rows"], 0)
 
     small = source_rows is not None and source_rows <= MERGE_BROADCAST_MAX_ROWS
-    changed = changed_rows(latest, lake.ledger.read(spark), lake.spec.key, small).persist(StorageLevel.MEMORY_AND_DISK)
+    changed = changed_rows(latest, lake.ledger.read(spark), lake.spec.key, small)
+    if source_rows is not None:  # files follow the size of the batch, not the session's number of shuffle partitions
+        changed = changed.coalesce(math.ceil(source_rows / CHANGE_SET_FILE_ROWS) or 1)
+    changed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n, new = changed.agg(F.count(F.lit(1)), F.count_if(F.col(CHANGE_TYPE) == INSERT)).first()
         if not n:

@@ -146,6 +146,12 @@ class Lakehouse:
         name = self.spec.name
         return LayeredTable(self._p(f"silver/{name}"), self.ledger_schema, self.spec.key, self._p(f"changes/{name}"))
 
+    @property
+    def daily_batches(self) -> VersionedTable:
+        """Each day's newest valid change per key, stored by day until it is merged."""
+        day = T.StructField("batch_day", T.DateType())
+        return VersionedTable(self._p(f"batches/{self.spec.name}"), T.StructType([*self.ledger_schema.fields, day]))
+
     @property
     def gold_source(self) -> VersionedTable:
         """The ledger version that Gold was last built from."""

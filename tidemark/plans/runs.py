@@ -9,7 +9,7 @@ deployment runs, and returns the resulting table read back from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
@@ -208,11 +208,11 @@ def rolling_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return rolling_sales(lake.daily_sales.read(spark))
 
 
-@contextmanager
-def _daily_batches(spark: SparkSession, lake: Lakehouse, records: DataFrame, quarantine: bool = False):
+def _daily_batches(spark: SparkSession, lake: Lakehouse, records: DataFrame, quarantine: bool = False) -> tuple[DataFrame, dict]:
     """The newest valid change per key of each UTC day of the broker timestamp, and the rows of each day.
 
-    All days are computed in one windowed pass and persisted while in use.
+    All days are computed in one windowed pass and stored by day, so that a
+    merge reads the files of its own day only, however many days there are.
     With ``quarantine``, rejected changes are set aside as well.
     """
     ingest_raw_log(spark, lake, records)
@@ -225,11 +225,10 @@ def _daily_batches(spark: SparkSession, lake: Lakehouse, records: DataFrame, qua
     tagged = tag_rejections(conform(raw, TRANSACTIONS, meta=(*META_COLUMNS, "batch_day")), TRANSACTIONS)
     if quarantine:
         quarantine_rejects(spark, lake, tagged)
-    per_day = latest_per_key(valid_changes(tagged), TRANSACTIONS.key, within=("batch_day",)).persist()
-    try:
-        yield per_day, {r["batch_day"]: r["n"] for r in per_day.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    finally:
-        per_day.unpersist()
+    latest = latest_per_key(valid_changes(tagged), TRANSACTIONS.key, within=("batch_day",))
+    lake.daily_batches.write(latest.hint("rebalance", "batch_day"), lake.daily_batches.next_version(spark), ["batch_day"])
+    per_day = lake.daily_batches.read(spark)
+    return per_day, {r["batch_day"]: r["n"] for r in per_day.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def _merge_day(spark: SparkSession, lake: Lakehouse, per_day: DataFrame, sizes: dict, day) -> LedgerWrite | None:
@@ -245,9 +244,9 @@ def late_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     writes nothing.
     """
     lake, (records,) = _landed(spark, tables_dir, "late_change_replay")
-    with _daily_batches(spark, lake, records) as (per_day, sizes):
-        for day in 2 * sorted(sizes, reverse=True):
-            _merge_day(spark, lake, per_day, sizes, day)
+    per_day, sizes = _daily_batches(spark, lake, records)
+    for day in 2 * sorted(sizes, reverse=True):
+        _merge_day(spark, lake, per_day, sizes, day)
     return _ledger(spark, lake)
 
 
@@ -255,20 +254,20 @@ def ledger_change_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows that each daily batch created or replaced in the ledger, as readers can follow them."""
     lake, (records,) = _landed(spark, tables_dir, "ledger_change_sets")
     sets = [spark.createDataFrame([], LEDGER_SCHEMA).select(F.lit(None).cast("date").alias("batch_date"), F.lit("").alias(CHANGE_TYPE), "*")]
-    with _daily_batches(spark, lake, records, quarantine=True) as (per_day, sizes):
-        for day in sorted(sizes):
-            if written := _merge_day(spark, lake, per_day, sizes, day):
-                sets.append(lake.ledger.changes(spark, written.version).select(F.lit(day).alias("batch_date"), CHANGE_TYPE, *LEDGER_COLUMNS))
+    per_day, sizes = _daily_batches(spark, lake, records, quarantine=True)
+    for day in sorted(sizes):
+        if written := _merge_day(spark, lake, per_day, sizes, day):
+            sets.append(lake.ledger.changes(spark, written.version).select(F.lit(day).alias("batch_date"), CHANGE_TYPE, *LEDGER_COLUMNS))
     return reduce(DataFrame.unionByName, sets)
 
 
 def incremental_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary kept current over daily batches, and when each group last changed."""
     lake, (records,) = _landed(spark, tables_dir, "incremental_gold")
-    with _daily_batches(spark, lake, records, quarantine=True) as (per_day, sizes):
-        for day in sorted(sizes):
-            _merge_day(spark, lake, per_day, sizes, day)
-            update_gold(spark, lake, changed_on=day)
+    per_day, sizes = _daily_batches(spark, lake, records, quarantine=True)
+    for day in sorted(sizes):
+        _merge_day(spark, lake, per_day, sizes, day)
+        update_gold(spark, lake, changed_on=day)
     return read_incremental_gold(spark, lake)
 
 
